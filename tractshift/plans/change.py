@@ -139,3 +139,16 @@ def label_counts(labels: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.struct(F.lit(c).alias("classifier"), F.col(c).alias("label")) for c in LABEL_COLUMNS]))
     return (labels.select(*by, stacked.alias("_s")).select(*by, "_s.classifier", "_s.label")
             .groupBy(*by, "classifier", "label").agg(F.count(F.lit(1)).alias("n_tracts")))
+
+
+def panel_keys(t: Tables) -> DataFrame:
+    """The ``geoid10`` of every national panel tract, without computing measures:
+    end-period tracts with a needed cell, and targets of base tracts with one."""
+    end = (t.acs.where((F.col("year") == SURVEY_YEAR) & F.col("variable").isin(list(SURVEY_CODES.values())))
+           .select(F.col("GEOID").alias("geoid10")))
+    base = (t.decennial.where((F.col("year") == DECENNIAL_YEAR)
+                              & F.col("variable").isin(list(DECENNIAL_CODES.values())))
+            .select("GEOID").distinct())
+    moved = (t.crosswalk.join(base, t.crosswalk["trtid00"] == base["GEOID"], "left_semi")
+             .select(F.col("trtid10").alias("geoid10")))
+    return end.unionByName(moved).distinct()
