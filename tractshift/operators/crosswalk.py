@@ -29,12 +29,11 @@ def join_crosswalk(base: DataFrame, crosswalk: DataFrame, source_key: str = "GEO
 
 
 def apply_weights(df: DataFrame, measures: Iterable[str], weight: str = "weight",
-                  rename: dict[str, str] | None = None) -> DataFrame:
-    """Multiply each measure by the weight (one projection)."""
+                  rename: dict[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
+    """``keep`` columns and each measure multiplied by the weight (one projection)."""
     rename = rename or {}
-    measures = list(measures)
-    keep = [F.col(f"`{c}`") for c in df.columns if c not in measures and c != weight]
-    return df.select(*keep, *[(F.col(f"`{m}`") * F.col(weight)).alias(rename.get(m, m)) for m in measures])
+    return df.select(*keep, *[(F.col(f"`{m}`") * F.col(weight)).alias(rename.get(m, m))
+                              for m in measures])
 
 
 def sum_by_target(df: DataFrame, target_keys: Iterable[str], measures: Iterable[str],
@@ -57,6 +56,7 @@ def reallocate(df: DataFrame, crosswalk: DataFrame, measures: Iterable[str],
     """
     measures = list(measures)
     rename = rename or {}
-    weighted = apply_weights(join_crosswalk(df, crosswalk, source_key), measures, rename=rename)
+    weighted = apply_weights(join_crosswalk(df, crosswalk, source_key), measures, rename=rename,
+                             keep=(*keys, "trtid10"))
     out = sum_by_target(weighted, (*keys, "trtid10"), [rename.get(m, m) for m in measures], skip_nulls)
     return out.withColumnRenamed("trtid10", target_key)

@@ -13,16 +13,16 @@ from tractshift.functions.codes import pad_code, trim_ws
 def build_fips_key(counties: DataFrame, state: str = "fipsstatecode",
                    county: str = "fipscountycode") -> DataFrame:
     """Add ``state_pad`` (2), ``county_pad`` (3) and ``countyfips`` = both joined."""
-    return (counties
-            .withColumn("state_pad", pad_code(state, 2))
-            .withColumn("county_pad", pad_code(county, 3))
-            .withColumn("countyfips", F.concat("state_pad", "county_pad")))
+    sp, cp = pad_code(state, 2), pad_code(county, 3)
+    return counties.withColumns({"state_pad": sp, "county_pad": cp, "countyfips": F.concat(sp, cp)})
 
 
 def select_metro_counties(counties: DataFrame, cbsa_codes: Iterable[str] | None) -> DataFrame:
     """County rows of the given metro codes (compared as trimmed strings), with padded
     codes; every county of every metro when ``cbsa_codes`` is None."""
-    out = build_fips_key(counties).withColumn("cbsacode", trim_ws("cbsacode"))
+    sp, cp = pad_code("fipsstatecode", 2), pad_code("fipscountycode", 3)
+    out = counties.withColumns({"cbsacode": trim_ws("cbsacode"), "state_pad": sp,
+                                "county_pad": cp, "countyfips": F.concat(sp, cp)})
     if cbsa_codes is not None:
         out = out.where(F.col("cbsacode").isin([str(c).strip() for c in cbsa_codes]))
     return out

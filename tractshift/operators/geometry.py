@@ -8,9 +8,11 @@ decodes each one in an Arrow-batched pandas UDF (Spark has no built-in WKB reade
 from __future__ import annotations
 
 import struct
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -74,6 +76,11 @@ _STATS_TYPE = StructType([
 ])
 
 
+# Ship this module's decoding helpers with the UDF, so Python workers need no copy of
+# the library on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(_STATS_TYPE)
 def wkb_polygon_stats(geometry: pd.Series) -> pd.DataFrame:
     rows = [_wkb_stats(None if g is None else bytes(g)) for g in geometry]

@@ -7,8 +7,8 @@ Four formulas, generated from the measure families of ``tractshift.config``:
 * share change    ``c_<m> = s_<m>19 - s_<m>00``
 * relative change ``p_<m> = a_<m> / n_<m>00`` (a fraction, not times 100)
 
-All divisions are IEEE (see ``functions.arith.ratio``).  Each family is one
-projection layered on the last, so the plan stays a short chain of Project nodes.
+All divisions are IEEE (see ``functions.arith.ratio``).  All families together are
+one projection, which keeps plan analysis cheap on this wide table.
 ``corrected=False`` reproduces the published formulas, slips included:
 ``s_nlso19`` divides the base-period count, ``p_blklat`` divides the change by
 itself and ``p_huten`` divides by the base housing units.
@@ -31,83 +31,67 @@ def n(stem: str, t: str) -> Column:
     return F.col(f"n_{stem}{t}")
 
 
-def share_cols(stems, universe: str) -> dict[str, Column]:
-    out = {}
-    for m in stems:
-        for t in (B, E):
-            out[f"s_{m}{t}"] = ratio(n(m, t), n(universe, t))
-    return out
-
-
-def abs_change_cols(stems) -> dict[str, Column]:
-    return {f"a_{m}": n(m, E) - n(m, B) for m in stems}
+def _share(m: str, t: str, universe: str) -> Column:
+    return ratio(n(m, t), n(universe, t))
 
 
-def share_change_cols(stems) -> dict[str, Column]:
-    return {f"c_{m}": F.col(f"s_{m}{E}") - F.col(f"s_{m}{B}") for m in stems}
+def _abs(m: str) -> Column:
+    return n(m, E) - n(m, B)
 
 
-def rel_change_cols(stems) -> dict[str, Column]:
-    return {f"p_{m}": ratio(F.col(f"a_{m}"), n(m, B)) for m in stems}
-
-
-def poverty_shares(df: DataFrame) -> DataFrame:
-    return df.withColumns(share_cols(POVERTY_STEMS, POVERTY_UNIVERSE))
-
-
-def poverty_change(df: DataFrame) -> DataFrame:
-    df = df.withColumns(abs_change_cols(POVERTY_STEMS))
-    df = df.withColumns(share_change_cols(POVERTY_STEMS))
-    return df.withColumns(rel_change_cols(POVERTY_STEMS))
+def poverty_columns() -> dict[str, Column]:
+    """Shares of the poverty universe, and their absolute, share and relative changes."""
+    out = {f"s_{m}{t}": _share(m, t, POVERTY_UNIVERSE) for m in POVERTY_STEMS for t in (B, E)}
+    out.update({f"a_{m}": _abs(m) for m in POVERTY_STEMS})
+    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in POVERTY_STEMS})
+    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in POVERTY_STEMS})
+    return out
 
 
-def race_shares(df: DataFrame, corrected: bool = False) -> DataFrame:
-    cols = share_cols(RACE_STEMS, RACE_UNIVERSE)
+def race_columns(corrected: bool = False) -> dict[str, Column]:
+    """Race and ethnicity shares, and changes of the five tracked groups."""
+    out = {f"s_{m}{t}": _share(m, t, RACE_UNIVERSE) for m in RACE_STEMS for t in (B, E)}
     if not corrected:
-        cols[f"s_nlso{E}"] = ratio(n("nlso", B), n(RACE_UNIVERSE, E))
-    return df.withColumns(cols)
-
-
-def race_change(df: DataFrame, corrected: bool = False) -> DataFrame:
-    df = df.withColumns(abs_change_cols(RACE_CHANGE_STEMS))
-    df = df.withColumns(share_change_cols(RACE_CHANGE_STEMS))
-    cols = rel_change_cols(RACE_CHANGE_STEMS)
+        out[f"s_nlso{E}"] = ratio(n("nlso", B), n(RACE_UNIVERSE, E))
+    out.update({f"a_{m}": _abs(m) for m in RACE_CHANGE_STEMS})
+    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in RACE_CHANGE_STEMS})
+    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in RACE_CHANGE_STEMS})
     if not corrected:
-        cols["p_blklat"] = ratio(F.col("a_blklat"), F.col("a_blklat"))
-    return df.withColumns(cols)
+        out["p_blklat"] = ratio(_abs("blklat"), _abs("blklat"))
+    return out
 
 
-def per_capita_income(df: DataFrame) -> DataFrame:
+def per_capita_columns() -> dict[str, Column]:
     """``n_pci<t> = n_agginc<t> / n_totpop<t>`` and ``a_pci``; no inflation adjustment."""
-    df = df.withColumns({f"n_pci{t}": ratio(n("agginc", t), n("totpop", t)) for t in (B, E)})
-    return df.withColumn("a_pci", F.col(f"n_pci{E}") - F.col(f"n_pci{B}"))
+    pci = {f"n_pci{t}": ratio(n("agginc", t), n("totpop", t)) for t in (B, E)}
+    pci["a_pci"] = pci[f"n_pci{E}"] - pci[f"n_pci{B}"]
+    return pci
 
 
-def relative_income_index(df: DataFrame, reg_pci00: Column | str, reg_pci19: Column | str) -> DataFrame:
-    """``x_pci<t> = n_pci<t> / regional value`` and ``y_pci = x_pci19 - x_pci00``."""
-    df = df.withColumns({
-        f"x_pci{B}": ratio(F.col(f"n_pci{B}"), reg_pci00),
-        f"x_pci{E}": ratio(F.col(f"n_pci{E}"), reg_pci19),
-    })
-    return df.withColumn("y_pci", F.col(f"x_pci{E}") - F.col(f"x_pci{B}"))
+def population_housing_columns(corrected: bool = False) -> dict[str, Column]:
+    """Population, housing-unit and tenure change."""
+    out = {f"a_{m}": _abs(m) for m in (*POPULATION_STEMS, *HOUSING_STEMS)}
+    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in (*POPULATION_STEMS[1:], *HOUSING_STEMS)})
+    if not corrected:
+        out["p_huten"] = ratio(_abs("huten"), n("hu", B))
+    out.update({f"s_{m}{t}": _share(m, t, TENURE_UNIVERSE) for m in TENURE_STEMS for t in (B, E)})
+    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in TENURE_STEMS})
+    return out
 
 
-def population_change(df: DataFrame) -> DataFrame:
-    df = df.withColumns(abs_change_cols(POPULATION_STEMS))
-    return df.withColumns(rel_change_cols(POPULATION_STEMS[1:]))
+def relative_income_index(df: DataFrame, reg_pci00: Column | str, reg_pci19: Column | str) -> DataFrame:
+    """``x_pci<t> = n_pci<t> / regional value`` and ``y_pci = x_pci19 - x_pci00``."""
+    x00 = ratio(F.col(f"n_pci{B}"), reg_pci00)
+    x19 = ratio(F.col(f"n_pci{E}"), reg_pci19)
+    return df.withColumns({f"x_pci{B}": x00, f"x_pci{E}": x19, "y_pci": x19 - x00})
 
 
-def housing_change(df: DataFrame, corrected: bool = False) -> DataFrame:
-    df = df.withColumns(abs_change_cols(HOUSING_STEMS))
-    cols = rel_change_cols(HOUSING_STEMS)
-    if not corrected:
-        cols["p_huten"] = ratio(F.col("a_huten"), n("hu", B))
-    return df.withColumns(cols)
+def poverty_shares(df: DataFrame) -> DataFrame:
+    return df.withColumns(poverty_columns())
 
 
-def tenure_shares(df: DataFrame) -> DataFrame:
-    df = df.withColumns(share_cols(TENURE_STEMS, TENURE_UNIVERSE))
-    return df.withColumns(share_change_cols(TENURE_STEMS))
+def per_capita_income(df: DataFrame) -> DataFrame:
+    return df.withColumns(per_capita_columns())
 
 
 # Output column orders of the measure families.
@@ -138,10 +122,11 @@ RESULT_DERIVED_COLUMNS = (
 
 
 def row_measures(df: DataFrame, corrected: bool = False) -> DataFrame:
-    """All per-tract measures that need no regional value."""
-    df = poverty_change(poverty_shares(df))
-    df = race_change(race_shares(df, corrected), corrected)
-    df = per_capita_income(df)
-    df = population_change(df)
-    df = housing_change(df, corrected)
-    return tenure_shares(df)
+    """All per-tract measures that need no regional value, in one projection.
+
+    Every measure is written in terms of the panel columns, so no measure depends on
+    another derived column; repeated terms are shared by subexpression elimination.
+    """
+    cols = {**poverty_columns(), **race_columns(corrected), **per_capita_columns(),
+            **population_housing_columns(corrected)}
+    return df.select("*", *[c.alias(name) for name, c in cols.items()])

@@ -25,24 +25,27 @@ def _op(op: str, a: Column, b: Column) -> Column:
     return a + b if op == "+" else a - b
 
 
-def harmonize(wide: DataFrame, merge_bands: bool) -> DataFrame:
-    """Add the derived stems (and the merged 50-99% band for the base period).
+def harmonized_columns(merge_bands: bool, suffix: str | None = None) -> list[Column]:
+    """The 22 stems as expressions over a wide snapshot, in panel order.
 
-    Returns the key columns followed by the 22 stems in panel order.
+    The base period's two 50-99% bands are added first; the derived stems are then
+    built on the harmonized ones.  With ``suffix`` the outputs are named
+    ``n_<stem><suffix>``.
     """
-    out = wide
+    exprs: dict[str, Column] = {s: F.col(f"`{s}`") for s in STEMS}
     if merge_bands:
         target, a, b = BASE_MERGED_BANDS
-        out = out.withColumn(target, F.col(a) + F.col(b)).drop(a, b)
+        exprs[target] = F.col(a) + F.col(b)
     for target, op, a, b in DERIVED_MEASURES:
-        out = out.withColumn(target, _op(op, F.col(a), F.col(b)))
-    keys = [c for c in out.columns if c not in STEMS]
-    return out.select(*keys, *STEMS)
+        exprs[target] = _op(op, exprs[a], exprs[b])
+    name = (lambda s: f"n_{s}{suffix}") if suffix else (lambda s: s)
+    return [exprs[s].alias(name(s)) for s in STEMS]
 
 
-def suffixed(df: DataFrame, suffix: str, keys: tuple[str, ...]) -> DataFrame:
-    """Rename the 22 stems to ``n_<stem><suffix>``."""
-    return df.select(*keys, *[F.col(f"`{s}`").alias(f"n_{s}{suffix}") for s in STEMS])
+def harmonize(wide: DataFrame, keys: tuple[str, ...], merge_bands: bool,
+              suffix: str | None = None) -> DataFrame:
+    """Key columns followed by the 22 harmonized stems (one projection)."""
+    return wide.select(*keys, *harmonized_columns(merge_bands, suffix))
 
 
 def measure_columns(suffix: str) -> list[str]:

@@ -35,8 +35,9 @@ from tractshift.operators.measures import RESULT_DERIVED_COLUMNS, relative_incom
 from tractshift.operators.panel import exclude_tracts, join_periods
 from tractshift.operators.ranking import percent_rank_exact
 from tractshift.operators.regional import attach_regional, regional_per_capita
-from tractshift.operators.reshape import harmonize, measure_columns, suffixed
+from tractshift.operators.reshape import harmonize, measure_columns
 from tractshift.sources.extracts import wide_current
+from tractshift.session import materialize
 from tractshift.sources.tables import Tables
 
 DEFAULT_METROS = DEFAULT_CONFIG.metros
@@ -61,8 +62,8 @@ def snapshot_end(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
     """Wide 2015-2019 snapshot: one row per tract with the 22 ``n_<stem>19`` measures."""
     keys = _keys(per_metro)
     rows = scoped_extract(t, t.acs, metros, per_metro)
-    wide = harmonize(wide_current(rows, SURVEY_YEAR, SURVEY_CODES, keys), merge_bands=False)
-    return suffixed(wide.withColumnRenamed("GEOID", "geoid10"), E, (*keys, "geoid10"))
+    wide = wide_current(rows, SURVEY_YEAR, SURVEY_CODES, keys).withColumnRenamed("GEOID", "geoid10")
+    return harmonize(wide, (*keys, "geoid10"), merge_bands=False, suffix=E)
 
 
 def snapshot_base_unweighted(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
@@ -70,7 +71,8 @@ def snapshot_base_unweighted(t: Tables, metros: Iterable[str] | None = DEFAULT_M
     """Wide 2000 snapshot on 2000 tracts: one row per 2000 tract, 22 stems."""
     keys = _keys(per_metro)
     rows = scoped_extract(t, t.decennial, metros, per_metro)
-    return harmonize(wide_current(rows, DECENNIAL_YEAR, DECENNIAL_CODES, keys), merge_bands=True)
+    return harmonize(wide_current(rows, DECENNIAL_YEAR, DECENNIAL_CODES, keys), (*keys, "GEOID"),
+                     merge_bands=True)
 
 
 def snapshot_base(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
@@ -120,6 +122,9 @@ def neighborhood_change(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS
     """
     by = _keys(per_metro)
     measured = row_measures(retained_panel(t, metros, per_metro), corrected)
+    # The measured panel feeds the regional totals, both ranks and the output: write it
+    # once to the shared folder so those branches read it instead of the extracts.
+    measured = materialize(measured, "measured_panel")
     measured = with_income_measures(measured, by, cfg)
     labelled = classify(measured, cfg, corrected)
     return labelled.select(*by, *PANEL_COLUMNS, *RESULT_DERIVED_COLUMNS, *LABEL_COLUMNS)

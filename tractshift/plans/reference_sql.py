@@ -56,12 +56,15 @@ def metro_counties_cte(metros, tag: bool) -> str:
             f"{_pad('fipscountycode', 3)} AS county FROM county_metro {where})")
 
 
-def _snapshot_ctes(metros, tag: bool) -> str:
+def _snapshot_ctes(metros, tag: bool, cutoff: str | None = None) -> str:
     """CTEs e19 (end period, 2010 tracts) and b00 (base period reallocated)."""
     k = "cbsacode, " if tag else ""
     scoped = metros is not None or tag
     join_mc = "JOIN mc USING (state, county)" if scoped else ""
     mc = metro_counties_cte(metros, tag) + ",\n" if scoped else ""
+    until = f" WHERE fetched_at <= TIMESTAMP '{cutoff}'" if cutoff else ""
+    acs = f"(SELECT * FROM acs_estimates{until}) a" if cutoff else "acs_estimates"
+    dec = f"(SELECT * FROM decennial_counts{until}) d" if cutoff else "decennial_counts"
     s_codes = _in_list(SURVEY_CODES.values())
     d_codes = _in_list(DECENNIAL_CODES.values())
     e_piv = ",\n  ".join(
@@ -91,14 +94,14 @@ def _snapshot_ctes(metros, tag: bool) -> str:
         f"{_strict_sum(_q(s) + ' * x.weight')} AS n_{s}00" for s in STEMS)
     return f"""{mc}acs_cur AS (
   SELECT {k}GEOID, variable, arg_max_null(estimate, fetched_at) AS v
-  FROM acs_estimates {join_mc}
+  FROM {acs} {join_mc}
   WHERE year = 2019 AND variable IN ({s_codes})
   GROUP BY ALL),
 e_w AS (SELECT {k}GEOID, {e_piv} FROM acs_cur GROUP BY ALL),
 e19 AS ({harmonized('e_w', False, '19', k + 'GEOID AS geoid10, ')}),
 dec_cur AS (
   SELECT {k}GEOID, variable, arg_max_null(value, fetched_at) AS v
-  FROM decennial_counts {join_mc}
+  FROM {dec} {join_mc}
   WHERE year = 2000 AND variable IN ({d_codes})
   GROUP BY ALL),
 d_w AS (SELECT {k}GEOID, {d_piv} FROM dec_cur GROUP BY ALL),
@@ -115,10 +118,10 @@ def _panel_select(tag: bool) -> str:
     return f"SELECT {k}geoid10, " + ", ".join(_q(c) for c in cols)
 
 
-def panel_ctes(metros=("47900",), tag: bool = False) -> str:
+def panel_ctes(metros=("47900",), tag: bool = False, cutoff: str | None = None) -> str:
     """CTEs up to ``panel`` (full join) and ``retained`` (exclusions removed)."""
     using = "cbsacode, geoid10" if tag else "geoid10"
-    return f"""WITH {_snapshot_ctes(metros, tag)},
+    return f"""WITH {_snapshot_ctes(metros, tag, cutoff)},
 panel AS ({_panel_select(tag)} FROM e19 FULL JOIN b00 USING ({using})),
 excl AS (
   SELECT DISTINCT g AS geoid10 FROM (
@@ -217,9 +220,9 @@ def _labels_select(corrected: bool) -> str:
 
 
 def labels_sql(metros=("47900",), tag: bool = False, corrected: bool = False,
-               extra: str = "") -> str:
+               extra: str = "", cutoff: str | None = None) -> str:
     """Everything up to ``labelled``; ``extra`` is the final SELECT over it."""
-    return (panel_ctes(metros, tag) + ",\n" + measures_cte(tag, corrected)
+    return (panel_ctes(metros, tag, cutoff) + ",\n" + measures_cte(tag, corrected)
             + f",\nlabelled AS (SELECT *, {_labels_select(corrected)} FROM measured)\n" + extra)
 
 
@@ -306,3 +309,105 @@ SELECT CASE WHEN n_totpop19 IS NOT NULL AND n_totpop00 IS NOT NULL THEN 'both'
        geoid10 IN (SELECT geoid10 FROM excl) AS excluded,
        count(*) AS n_tracts
 FROM panel GROUP BY ALL"""
+
+CHANGE_LABELS_AS_OF_SQL = labels_sql(cutoff="2026-04-01 00:00:00", extra=f"SELECT {_LABELS} FROM labelled")
+INCREMENTAL_CHANGE_REFRESH_SQL = f"""
+SELECT f.*, (o.geoid10 IS NULL OR f.nc_cats IS DISTINCT FROM o.nc_cats
+             OR f.nc_cats_br IS DISTINCT FROM o.nc_cats_br OR f.catA_pci IS DISTINCT FROM o.catA_pci
+             OR f.catB_pci IS DISTINCT FROM o.catB_pci OR f.catC_pci IS DISTINCT FROM o.catC_pci) AS changed
+FROM ({CHANGE_LABELS_SQL}) f LEFT JOIN ({CHANGE_LABELS_AS_OF_SQL}) o USING (geoid10)"""
+
+_METRO_COUNTY_ROWS = f"""
+SELECT {_pad('fipsstatecode', 2)} || {_pad('fipscountycode', 3)} AS countyfips,
+       {_TRIM.format(c='cbsacode')} AS cbsacode, {_pad('fipsstatecode', 2)} AS state_pad,
+       {_pad('fipscountycode', 3)} AS county_pad, countycountyequivalent
+FROM county_metro WHERE {_TRIM.format(c='cbsacode')} IN ('47900')"""
+METRO_COUNTIES_SQL = _METRO_COUNTY_ROWS
+VARIABLE_LOOKUP_SQL = "SELECT name, label, concept FROM variable_catalog WHERE dataset = 'acs5' AND year = 2019"
+_BFS = f"""SELECT GEOID AS geoid10, STATEFP, COUNTYFP, TRACTCE, NAMELSAD, ALAND, AWATER, geometry
+FROM tract_boundaries WHERE STATEFP IN (SELECT state_pad FROM ({_METRO_COUNTY_ROWS}))"""
+BOUNDARIES_FOR_STATES_SQL = _BFS
+_POLY = "STATEFP, COUNTYFP, TRACTCE, NAMELSAD, ALAND, AWATER, geometry"
+ATTACH_GEOMETRY_SQL = labels_sql(extra=f"""
+SELECT {_LABELS}, {_POLY} FROM labelled LEFT JOIN ({_BFS}) b USING (geoid10)""")
+ATTACH_GEOMETRY_MATCHED_SQL = labels_sql(None, extra=f"""
+SELECT {_LABELS}, {_POLY} FROM labelled JOIN tract_boundaries b ON b.GEOID = labelled.geoid10""")
+TRACTS_WITHOUT_BOUNDARY_SQL = panel_ctes() + f""",
+bfs AS ({_BFS})
+SELECT geoid10, 'no_polygon' AS side FROM retained WHERE geoid10 NOT IN (SELECT geoid10 FROM bfs)
+UNION ALL
+SELECT geoid10, 'no_tract' FROM bfs
+WHERE geoid10 NOT IN (SELECT geoid10 FROM retained)
+  AND substr(geoid10, 1, 5) IN (SELECT substr(geoid10, 1, 5) FROM retained)"""
+CROSSWALK_WEIGHT_AUDIT_SQL = """
+SELECT trtid00, count(*) AS n_edges, sum(weight) AS weight_sum FROM tract_crosswalk
+GROUP BY trtid00 HAVING abs(sum(weight) - 1) > 0.0001"""
+DUPLICATE_CELL_CONFLICTS_SQL = """
+SELECT year, GEOID, variable, count(*) AS n_rows,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values,
+       arg_min_null(value, fetched_at) AS first_value, arg_max_null(value, fetched_at) AS last_value
+FROM (SELECT year, GEOID, variable, estimate AS value, fetched_at FROM acs_estimates
+      UNION ALL SELECT year, GEOID, variable, value, fetched_at FROM decennial_counts)
+GROUP BY ALL HAVING count(*) > 1"""
+
+
+def _completeness(table: str, value: str, year: int, codes) -> str:
+    return f"""
+SELECT {year} AS year, GEOID, count(*) FILTER (WHERE variable IN ({_in_list(codes)}) AND v IS NOT NULL) AS n_present,
+       {len(codes)} AS n_required
+FROM (SELECT GEOID, variable, arg_max_null({value}, fetched_at) AS v FROM {table}
+      WHERE year = {year} GROUP BY ALL)
+GROUP BY GEOID HAVING n_present < {len(codes)}"""
+
+
+EXTRACT_COMPLETENESS_SQL = (_completeness("acs_estimates", "estimate", 2019, list(SURVEY_CODES.values()))
+                            + "\nUNION ALL" + _completeness("decennial_counts", "value", 2000,
+                                                            list(DECENNIAL_CODES.values())))
+_BASE_TRACTS = """SELECT state, county, GEOID,
+       arg_max_null(value, fetched_at) FILTER (WHERE variable = 'P001001') AS totpop
+FROM decennial_counts WHERE year = 2000 GROUP BY ALL"""
+UNMATCHED_BASE_TRACTS_SQL = f"""
+SELECT GEOID, totpop FROM (SELECT GEOID, arg_max_null(value, fetched_at) FILTER (WHERE variable = 'P001001') AS totpop
+                          FROM decennial_counts WHERE year = 2000 GROUP BY GEOID)
+WHERE GEOID NOT IN (SELECT trtid00 FROM tract_crosswalk)"""
+REALLOCATION_CONSERVATION_SQL = f"""
+WITH t AS ({_BASE_TRACTS}),
+before AS (SELECT state, county, {_strict_sum('totpop')} AS pop_before,
+                  count(*) FILTER (WHERE GEOID NOT IN (SELECT trtid00 FROM tract_crosswalk)) AS n_unmatched
+           FROM t GROUP BY ALL),
+after AS (SELECT state, county, {_strict_sum('x.weight * t.totpop')} AS pop_after
+          FROM t JOIN tract_crosswalk x ON x.trtid00 = t.GEOID GROUP BY ALL)
+SELECT state, county, pop_before, pop_after, n_unmatched FROM before LEFT JOIN after USING (state, county)"""
+EXCLUSION_LIST_AUDIT_SQL = panel_ctes(None) + f"""
+SELECT g AS geoid10, count(*) AS n_listed, coalesce(g IN (SELECT geoid10 FROM panel), false) AS in_panel
+FROM (SELECT CASE WHEN {_TRIM.format(c='geoid10')} IN ('', 'NA') THEN NULL
+                  ELSE {_TRIM.format(c='geoid10')} END AS g FROM tract_exclusions)
+GROUP BY g"""
+REALLOCATE_VARIABLE_SQL = f"""
+WITH cur AS (SELECT GEOID, variable, arg_max_null(value, fetched_at) AS v
+             FROM decennial_counts WHERE year = 2000 GROUP BY ALL)
+SELECT x.trtid10 AS geoid10, variable, {_strict_sum('v * x.weight')} AS value,
+       count(DISTINCT GEOID) AS n_sources
+FROM cur JOIN tract_crosswalk x ON x.trtid00 = cur.GEOID GROUP BY ALL"""
+_GOOD_GEOID = "regexp_full_match(GEOID, '[0-9]{11}')"
+INGEST_SURVEY_EXTRACT_SQL = f"""
+SELECT GEOID, variable, arg_max_null(state, fetched_at) AS state, arg_max_null(county, fetched_at) AS county,
+       max(fetched_at) AS fetched_at, count(*) AS n_rows,
+       arg_max_null(estimate, fetched_at) AS estimate, arg_max_null(moe, fetched_at) AS moe
+FROM acs_estimates
+WHERE {_GOOD_GEOID} AND coalesce(estimate >= 0, true) AND year = 2019
+GROUP BY GEOID, variable"""
+INGEST_DECENNIAL_EXTRACT_SQL = f"""
+SELECT GEOID, variable, arg_max_null(state, fetched_at) AS state, arg_max_null(county, fetched_at) AS county,
+       max(fetched_at) AS fetched_at, count(*) AS n_rows, arg_max_null(value, fetched_at) AS value
+FROM decennial_counts
+WHERE {_GOOD_GEOID} AND coalesce(value >= 0, true) AND year = 2000
+GROUP BY GEOID, variable"""
+UPSERT_LATE_CELLS_SQL = """
+SELECT GEOID, variable, arg_max_null(estimate, fetched_at) AS estimate, max(fetched_at) AS fetched_at,
+       arg_max_null(estimate, fetched_at) IS DISTINCT FROM arg_min_null(estimate, fetched_at) AS revised
+FROM acs_estimates WHERE year = 2019 GROUP BY GEOID, variable"""
+STREAM_CURRENT_CELLS_SQL = """
+SELECT GEOID, variable, arg_max_null(estimate, fetched_at) AS estimate, max(fetched_at) AS fetched_at,
+       count(*) AS n_rows
+FROM acs_estimates WHERE year = 2019 GROUP BY GEOID, variable"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,25 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_path(spark: SparkSession, *parts: str) -> str:
+    """A new path under the shared checkpoint folder, unique to this call."""
+    base = checkpoint_dir(spark).rstrip("/")
+    return "/".join([base, "tables", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: the branches read
+    the written table instead of recomputing (or re-deciding) its lineage, and a lost
+    executor costs a re-read, not a rerun of the upstream stages.
+    """
+    spark = df.sparkSession
+    path = shared_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tractshift") -> SparkSession:
     """A session with the settings the analysis is tuned for.
@@ -40,6 +60,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """
     spark = (SparkSession.builder.master(master).appName(app_name)
              .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
              .config("spark.sql.adaptive.enabled", "true")
              .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
