@@ -9,27 +9,31 @@ into one task.  ``percent_rank_exact`` instead:
 
 1. collapses equal values per region into (value, weight) with a partially
    aggregated shuffle, so a value held by a third of all tracts is one row;
-2. fixes value ranges per region from ``percentile_approx`` (a small summary,
-   checkpointed so every consumer sees the same ranges);
+2. cuts the value line into ranges at approximate quantiles (``approxQuantile``, a
+   bounded list of split points), and places every value in its range with a binary
+   search (``Bucketizer``); the splits are literals of the plan, so every branch of
+   the plan sees the same ranges;
 3. ranks inside each (region, range) with a window, and adds the running count of
-   the lower ranges, taken from a table of one row per (region, range);
+   the lower ranges from a table of one row per (region, range), broadcast;
 4. joins the ranks back by value; AQE broadcasts the ranks or splits a hot value.
 
-Equal values always share a range, so the result is exact; the approximate ranges
-only decide how evenly the work is spread.
+Equal values always share a range, so the result is exact; the split points only
+decide how evenly the work is spread.
 
-``percent_rank_approx`` skips the value shuffle altogether for one huge region: it
-estimates each rank from exact per-range counts and interpolation inside the range,
+``percent_rank_approx`` skips the value shuffle for one huge region: it estimates
+each rank from exact per-range counts and linear interpolation inside the range,
 within a stated absolute error.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractshift.functions.arith import as_comparable, ratio
-from tractshift.session import reliable_checkpoint
+
+_INF = float("inf")
 
 
 def _long_values(df: DataFrame, value_cols: list[str], key: str, by: tuple[str, ...]) -> DataFrame:
@@ -40,20 +44,18 @@ def _long_values(df: DataFrame, value_cols: list[str], key: str, by: tuple[str,
     return df.select(key, *by, stacked.alias("_s")).select(key, *by, "_s._m", "_s._v")
 
 
-def _bounds(values: DataFrame, grp: list[str], buckets: int, accuracy: int,
-            weight: str | None) -> DataFrame:
+def range_splits(values: DataFrame, buckets: int, rel_error: float) -> list[float]:
+    """Strictly increasing split points: -inf, approximate quantiles, +inf."""
     probs = [i / buckets for i in range(1, buckets)]
-    n = F.sum(weight) if weight else F.count(F.lit(1))
-    agg = values.groupBy(*grp).agg(
-        F.percentile_approx("_v", probs, accuracy).alias("_b"), n.cast("long").alias("_n"),
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    return reliable_checkpoint(agg)
+    qs = values.approxQuantile("_v", probs, rel_error) if buckets > 1 else []
+    inner = sorted({q for q in qs if q is not None and q not in (_INF, -_INF)}) or [0.0]
+    return [-_INF, *inner, _INF]
 
 
-def _bucket_of(v: Column | str, bounds: Column | str) -> Column:
-    """Index of v's value range: the number of range bounds strictly below it."""
-    return F.size(F.filter(F.col(bounds) if isinstance(bounds, str) else bounds,
-                           lambda b: b < (F.col(v) if isinstance(v, str) else v)))
+def place(values: DataFrame, splits: list[float], out: str = "_k") -> DataFrame:
+    """Add the index of each value's range ``[splits[i], splits[i+1])`` (binary search)."""
+    b = Bucketizer(splits=splits, inputCol="_v", outputCol=out, handleInvalid="keep")
+    return b.transform(values).withColumn(out, F.col(out).cast("int"))
 
 
 def _pivot_ranks(long: DataFrame, key: str, by: tuple[str, ...], value_cols: list[str],
@@ -63,27 +65,24 @@ def _pivot_ranks(long: DataFrame, key: str, by: tuple[str, ...], value_cols: lis
 
 
 def percent_rank_exact(df: DataFrame, value_cols: list[str], by: tuple[str, ...] = (),
-                       key: str = "geoid10", buckets: int = 256, accuracy: int = 10000,
-                       prefix: str = "r_") -> DataFrame:
+                       key: str = "geoid10", buckets: int = 256, prefix: str = "r_") -> DataFrame:
     """Exact percent ranks of ``value_cols`` within each region ``by``.
 
     Returns one row per (``key``, ``by``) with a ``<prefix><column>`` per value column.
+    Computing the split points runs one small job over the distinct values.
     """
     long = _long_values(df, value_cols, key, by)
     grp = [*by, "_m"]
     values = (long.where(F.col("_v").isNotNull())
               .groupBy(*grp, "_v").agg(F.count(F.lit(1)).alias("_w")))
-    bounds = _bounds(values, grp, buckets, accuracy, weight="_w")
-    placed = (values.join(F.broadcast(bounds.select(*grp, "_b", "_n")), grp)
-              .withColumn("_k", _bucket_of("_v", "_b")).drop("_b"))
+    placed = place(values, range_splits(values, buckets, 0.25 / buckets))
     in_range = Window.partitionBy(*grp, "_k")
     below = in_range.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = (placed
-              .withColumn("_below", F.coalesce(F.sum("_w").over(below), F.lit(0)))
-              .withColumn("_kn", F.sum("_w").over(in_range)))
+    ranged = placed.withColumn("_below", F.coalesce(F.sum("_w").over(below), F.lit(0)))
     lower = Window.partitionBy(*grp).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(*grp, "_k").agg(F.max("_kn").alias("_kn"))
+    offsets = (placed.groupBy(*grp, "_k").agg(F.sum("_w").alias("_kn"))
                .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0)))
+               .withColumn("_n", F.sum("_kn").over(Window.partitionBy(*grp)))
                .drop("_kn"))
     ranks = (ranged.join(F.broadcast(offsets), [*grp, "_k"])
              .select(*grp, "_v", ratio((F.col("_off") + F.col("_below")).cast("double"),
@@ -96,7 +95,7 @@ def percent_rank_window(df: DataFrame, value_cols: list[str], by: tuple[str, ...
                         key: str = "geoid10", prefix: str = "r_") -> DataFrame:
     """The same ranks with one window per region: simple, but a region is one task.
 
-    Kept as the plain statement of the rank for small regions and for tests.
+    Kept as the plain statement of the rank, for small regions and for tests.
     """
     long = _long_values(df, value_cols, key, by)
     grp = [*by, "_m"]
@@ -107,46 +106,37 @@ def percent_rank_window(df: DataFrame, value_cols: list[str], by: tuple[str, ...
     return _pivot_ranks(long.withColumn("_r", r), key, by, value_cols, prefix)
 
 
-def percent_rank_approx(df: DataFrame, value_cols: list[str], by: tuple[str, ...] = (),
-                        key: str = "geoid10", buckets: int = 2048, accuracy: int = 100000,
-                        prefix: str = "r_") -> DataFrame:
-    """Estimated percent ranks with no shuffle of the rows themselves.
+def percent_rank_approx(df: DataFrame, value_cols: list[str], key: str = "geoid10",
+                        buckets: int = 4096, rel_error: float = 1e-5, prefix: str = "r_") -> DataFrame:
+    """Estimated percent ranks over one region, with no shuffle of the rows themselves.
 
-    Rows are placed in value ranges (upper bounds from ``percentile_approx``); exact
-    per-range counts, of all values and of those equal to the range's upper bound,
-    give the number of values below each bound exactly.  Inside a range the rank is
-    interpolated linearly, so the error is at most the share of the region strictly
-    inside one range: about ``1/buckets + 2/accuracy`` (0.0005 by default).  Values at
-    a bound, and every value of regions smaller than ``buckets``, are ranked exactly;
-    the estimate never decreases as the value grows.
+    Values are placed in ranges cut at approximate quantiles.  Exact per-range counts
+    (all values, and those equal to the range's smallest and largest value) rank the
+    ends of every range exactly; a value strictly inside a range is interpolated
+    linearly between them.  The error is at most the share of the region strictly
+    inside one range, about ``1/buckets + 2 * rel_error`` (below 0.0003 by default), a
+    region with few distinct values is ranked exactly, and the estimate never
+    decreases as the value grows.
     """
-    long = _long_values(df, value_cols, key, by)
-    grp = [*by, "_m"]
+    long = _long_values(df, value_cols, key, ())
     valid = long.where(F.col("_v").isNotNull())
-    bounds = _bounds(valid, grp, buckets, accuracy, weight=None)
-    # Distinct upper bounds, the last one being the exact maximum.
-    uppers = F.array_distinct(F.array_sort(F.concat(F.col("_b"), F.array(F.col("_hi")))))
-    bounds = bounds.select(*grp, "_n", "_lo", uppers.alias("_u"))
-    placed = (valid.join(F.broadcast(bounds), grp)
-              .withColumn("_k", _bucket_of("_v", "_u"))
-              .withColumn("_top", F.element_at("_u", F.col("_k") + 1))
-              .withColumn("_bot", F.when(F.col("_k") == 0, F.col("_lo"))
-                          .otherwise(F.element_at("_u", F.col("_k")))))
-    lower = Window.partitionBy(*grp).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    stats = (placed.groupBy(*grp, "_k").agg(
-                F.count(F.lit(1)).alias("_kn"),
-                F.sum(F.when(F.col("_v") == F.col("_top"), 1).otherwise(0)).alias("_eq"),
-                F.sum(F.when(F.col("_v") == F.col("_bot"), 1).otherwise(0)).alias("_at_bot"))
-             .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0))))
-    est = placed.join(F.broadcast(stats), [*grp, "_k"])
-    inside = (F.col("_kn") - F.col("_eq") - F.col("_at_bot")).cast("double")
-    span = F.col("_top") - F.col("_bot")
-    frac = F.when((span > 0) & ~F.isnan(span) & (span < F.lit(float("inf"))),
-                  (F.col("_v") - F.col("_bot")) / span).otherwise(F.lit(0.0))
-    frac = F.least(F.greatest(frac, F.lit(0.0)), F.lit(1.0))
-    below = (F.when(F.col("_v") == F.col("_top"), F.col("_off") + F.col("_kn") - F.col("_eq"))
-             .when(F.col("_v") == F.col("_bot"), F.col("_off"))
-             .otherwise(F.col("_off") + F.col("_at_bot") + frac * inside))
-    ranked = est.withColumn("_r", ratio(below.cast("double"), (F.col("_n") - 1).cast("double")))
-    ranked = long.join(ranked.select(key, *grp, "_r"), [key, *grp], "left")
-    return _pivot_ranks(ranked, key, by, value_cols, prefix)
+    placed = place(valid, range_splits(valid, buckets, rel_error))
+    grp = ["_m", "_k"]
+    lower = Window.partitionBy("_m").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    stats = (placed.groupBy(*grp).agg(
+                F.count(F.lit(1)).alias("_kn"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+             .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0)))
+             .withColumn("_n", F.sum("_kn").over(Window.partitionBy("_m"))))
+    ends = (placed.join(F.broadcast(stats.select(*grp, "_lo", "_hi")), grp)
+            .groupBy(*grp).agg(F.count(F.when(F.col("_v") == F.col("_lo"), 1)).alias("_at_lo"),
+                               F.count(F.when(F.col("_v") == F.col("_hi"), 1)).alias("_at_hi")))
+    est = placed.join(F.broadcast(stats.join(ends, grp)), grp)
+    inside = (F.col("_kn") - F.col("_at_lo") - F.col("_at_hi")).cast("double")
+    span = F.col("_hi") - F.col("_lo")
+    frac = F.when((span > 0) & (span < F.lit(_INF)), (F.col("_v") - F.col("_lo")) / span).otherwise(0.0)
+    below = (F.when(F.col("_v") == F.col("_lo"), F.col("_off").cast("double"))
+             .when(F.col("_v") == F.col("_hi"), (F.col("_off") + F.col("_kn") - F.col("_at_hi")).cast("double"))
+             .otherwise(F.col("_off") + F.col("_at_lo") + frac * inside))
+    ranked = est.withColumn("_r", ratio(below, (F.col("_n") - 1).cast("double")))
+    ranked = long.join(ranked.select(key, "_m", "_r"), [key, "_m"], "left")
+    return _pivot_ranks(ranked, key, (), value_cols, prefix)

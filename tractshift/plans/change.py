@@ -33,7 +33,7 @@ from tractshift.operators.crosswalk import reallocate
 from tractshift.operators.geography import metro_county_keys, restrict_to_counties
 from tractshift.operators.measures import RESULT_DERIVED_COLUMNS, relative_income_index, row_measures
 from tractshift.operators.panel import exclude_tracts, join_periods
-from tractshift.operators.ranking import percent_rank_exact
+from tractshift.operators.ranking import percent_rank_approx, percent_rank_exact
 from tractshift.operators.regional import attach_regional, regional_per_capita
 from tractshift.operators.reshape import harmonize, measure_columns
 from tractshift.sources.extracts import wide_current
@@ -107,8 +107,7 @@ def with_income_measures(retained: DataFrame, by: tuple[str, ...] = (),
     if exact_rank:
         ranks = percent_rank_exact(df, [f"n_pci{B}", f"n_pci{E}"], by=by, buckets=cfg.rank_buckets)
     else:
-        from tractshift.operators.ranking import percent_rank_approx
-        ranks = percent_rank_approx(df, [f"n_pci{B}", f"n_pci{E}"], by=by)
+        ranks = percent_rank_approx(df, [f"n_pci{B}", f"n_pci{E}"])
     return df.join(ranks, [*by, "geoid10"], "left")
 
 
