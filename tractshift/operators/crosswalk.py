@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractshift.functions.arith import strict_total
+from tractshift.functions.sqltext import q, strict_sum_sql
 
 
 def join_crosswalk(base: DataFrame, crosswalk: DataFrame, source_key: str = "GEOID") -> DataFrame:
@@ -32,15 +32,14 @@ def apply_weights(df: DataFrame, measures: Iterable[str], weight: str = "weight"
                   rename: dict[str, str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """``keep`` columns and each measure multiplied by the weight (one projection)."""
     rename = rename or {}
-    return df.select(*keep, *[(F.col(f"`{m}`") * F.col(weight)).alias(rename.get(m, m))
-                              for m in measures])
+    return df.select(*keep, *[F.expr(f"{q(m)} * {q(weight)} AS {q(rename.get(m, m))}") for m in measures])
 
 
 def sum_by_target(df: DataFrame, target_keys: Iterable[str], measures: Iterable[str],
                   skip_nulls: bool = False, count_sources: str | None = None,
                   source_key: str = "GEOID") -> DataFrame:
     """Grouped sum of the weighted measures per target tract, NULL-propagating."""
-    aggs = [strict_total(F.col(f"`{m}`"), skip_nulls).alias(m) for m in measures]
+    aggs = [F.expr(f"{f'sum({q(m)})' if skip_nulls else strict_sum_sql(q(m))} AS {q(m)}") for m in measures]
     if count_sources:
         aggs.append(F.count_distinct(source_key).alias(count_sources))
     return df.groupBy(*target_keys).agg(*aggs)

@@ -16,7 +16,7 @@ itself and ``p_huten`` divides by the base housing units.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractshift.config import (
@@ -24,74 +24,79 @@ from tractshift.config import (
     POVERTY_UNIVERSE, RACE_CHANGE_STEMS, RACE_STEMS, RACE_UNIVERSE, TENURE_STEMS,
     TENURE_UNIVERSE,
 )
-from tractshift.functions.arith import ratio
+from tractshift.functions.sqltext import q, ratio_sql
 
 
-def n(stem: str, t: str) -> Column:
-    return F.col(f"n_{stem}{t}")
+def n(stem: str, t: str) -> str:
+    return q(f"n_{stem}{t}")
 
 
-def _share(m: str, t: str, universe: str) -> Column:
-    return ratio(n(m, t), n(universe, t))
+def _share(m: str, t: str, universe: str) -> str:
+    return ratio_sql(n(m, t), n(universe, t))
 
 
-def _abs(m: str) -> Column:
-    return n(m, E) - n(m, B)
+def _abs(m: str) -> str:
+    return f"({n(m, E)} - {n(m, B)})"
 
 
-def poverty_columns() -> dict[str, Column]:
+def poverty_columns() -> dict[str, str]:
     """Shares of the poverty universe, and their absolute, share and relative changes."""
     out = {f"s_{m}{t}": _share(m, t, POVERTY_UNIVERSE) for m in POVERTY_STEMS for t in (B, E)}
     out.update({f"a_{m}": _abs(m) for m in POVERTY_STEMS})
-    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in POVERTY_STEMS})
-    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in POVERTY_STEMS})
+    out.update({f"c_{m}": f"({out[f's_{m}{E}']} - {out[f's_{m}{B}']})" for m in POVERTY_STEMS})
+    out.update({f"p_{m}": ratio_sql(_abs(m), n(m, B)) for m in POVERTY_STEMS})
     return out
 
 
-def race_columns(corrected: bool = False) -> dict[str, Column]:
+def race_columns(corrected: bool = False) -> dict[str, str]:
     """Race and ethnicity shares, and changes of the five tracked groups."""
     out = {f"s_{m}{t}": _share(m, t, RACE_UNIVERSE) for m in RACE_STEMS for t in (B, E)}
     if not corrected:
-        out[f"s_nlso{E}"] = ratio(n("nlso", B), n(RACE_UNIVERSE, E))
+        out[f"s_nlso{E}"] = ratio_sql(n("nlso", B), n(RACE_UNIVERSE, E))
     out.update({f"a_{m}": _abs(m) for m in RACE_CHANGE_STEMS})
-    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in RACE_CHANGE_STEMS})
-    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in RACE_CHANGE_STEMS})
+    out.update({f"c_{m}": f"({out[f's_{m}{E}']} - {out[f's_{m}{B}']})" for m in RACE_CHANGE_STEMS})
+    out.update({f"p_{m}": ratio_sql(_abs(m), n(m, B)) for m in RACE_CHANGE_STEMS})
     if not corrected:
-        out["p_blklat"] = ratio(_abs("blklat"), _abs("blklat"))
+        out["p_blklat"] = ratio_sql(_abs("blklat"), _abs("blklat"))
     return out
 
 
-def per_capita_columns() -> dict[str, Column]:
+def per_capita_columns() -> dict[str, str]:
     """``n_pci<t> = n_agginc<t> / n_totpop<t>`` and ``a_pci``; no inflation adjustment."""
-    pci = {f"n_pci{t}": ratio(n("agginc", t), n("totpop", t)) for t in (B, E)}
-    pci["a_pci"] = pci[f"n_pci{E}"] - pci[f"n_pci{B}"]
+    pci = {f"n_pci{t}": ratio_sql(n("agginc", t), n("totpop", t)) for t in (B, E)}
+    pci["a_pci"] = f"({pci[f'n_pci{E}']} - {pci[f'n_pci{B}']})"
     return pci
 
 
-def population_housing_columns(corrected: bool = False) -> dict[str, Column]:
+def population_housing_columns(corrected: bool = False) -> dict[str, str]:
     """Population, housing-unit and tenure change."""
     out = {f"a_{m}": _abs(m) for m in (*POPULATION_STEMS, *HOUSING_STEMS)}
-    out.update({f"p_{m}": ratio(_abs(m), n(m, B)) for m in (*POPULATION_STEMS[1:], *HOUSING_STEMS)})
+    out.update({f"p_{m}": ratio_sql(_abs(m), n(m, B)) for m in (*POPULATION_STEMS[1:], *HOUSING_STEMS)})
     if not corrected:
-        out["p_huten"] = ratio(_abs("huten"), n("hu", B))
+        out["p_huten"] = ratio_sql(_abs("huten"), n("hu", B))
     out.update({f"s_{m}{t}": _share(m, t, TENURE_UNIVERSE) for m in TENURE_STEMS for t in (B, E)})
-    out.update({f"c_{m}": out[f"s_{m}{E}"] - out[f"s_{m}{B}"] for m in TENURE_STEMS})
+    out.update({f"c_{m}": f"({out[f's_{m}{E}']} - {out[f's_{m}{B}']})" for m in TENURE_STEMS})
     return out
 
 
-def relative_income_index(df: DataFrame, reg_pci00: Column | str, reg_pci19: Column | str) -> DataFrame:
+def with_measures(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add measure columns given as expression text (one projection)."""
+    return df.select("*", *[F.expr(f"{text} AS {q(name)}") for name, text in columns.items()])
+
+
+def relative_income_index(df: DataFrame, reg_pci00: str, reg_pci19: str) -> DataFrame:
     """``x_pci<t> = n_pci<t> / regional value`` and ``y_pci = x_pci19 - x_pci00``."""
-    x00 = ratio(F.col(f"n_pci{B}"), reg_pci00)
-    x19 = ratio(F.col(f"n_pci{E}"), reg_pci19)
-    return df.withColumns({f"x_pci{B}": x00, f"x_pci{E}": x19, "y_pci": x19 - x00})
+    x00 = ratio_sql(q(f"n_pci{B}"), q(reg_pci00))
+    x19 = ratio_sql(q(f"n_pci{E}"), q(reg_pci19))
+    return with_measures(df, {f"x_pci{B}": x00, f"x_pci{E}": x19, "y_pci": f"({x19} - {x00})"})
 
 
 def poverty_shares(df: DataFrame) -> DataFrame:
-    return df.withColumns(poverty_columns())
+    return with_measures(df, poverty_columns())
 
 
 def per_capita_income(df: DataFrame) -> DataFrame:
-    return df.withColumns(per_capita_columns())
+    return with_measures(df, per_capita_columns())
 
 
 # Output column orders of the measure families.
@@ -127,6 +132,5 @@ def row_measures(df: DataFrame, corrected: bool = False) -> DataFrame:
     Every measure is written in terms of the panel columns, so no measure depends on
     another derived column; repeated terms are shared by subexpression elimination.
     """
-    cols = {**poverty_columns(), **race_columns(corrected), **per_capita_columns(),
-            **population_housing_columns(corrected)}
-    return df.select("*", *[c.alias(name) for name, c in cols.items()])
+    return with_measures(df, {**poverty_columns(), **race_columns(corrected), **per_capita_columns(),
+                              **population_housing_columns(corrected)})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractshift.config import BASE_MERGED_BANDS, DERIVED_MEASURES, STEMS
+from tractshift.functions.sqltext import q
 
 
 def alias_variables(long: DataFrame, aliases: dict[str, str], column: str = "variable") -> DataFrame:
@@ -21,10 +22,6 @@ def alias_variables(long: DataFrame, aliases: dict[str, str], column: str = "var
     return long.withColumn(column, F.try_element_at(F.create_map(*pairs), F.col(column)))
 
 
-def _op(op: str, a: Column, b: Column) -> Column:
-    return a + b if op == "+" else a - b
-
-
 def harmonized_columns(merge_bands: bool, suffix: str | None = None) -> list[Column]:
     """The 22 stems as expressions over a wide snapshot, in panel order.
 
@@ -32,14 +29,13 @@ def harmonized_columns(merge_bands: bool, suffix: str | None = None) -> list[Col
     built on the harmonized ones.  With ``suffix`` the outputs are named
     ``n_<stem><suffix>``.
     """
-    exprs: dict[str, Column] = {s: F.col(f"`{s}`") for s in STEMS}
+    exprs: dict[str, str] = {s: q(s) for s in STEMS}
     if merge_bands:
         target, a, b = BASE_MERGED_BANDS
-        exprs[target] = F.col(a) + F.col(b)
+        exprs[target] = f"({q(a)} + {q(b)})"
     for target, op, a, b in DERIVED_MEASURES:
-        exprs[target] = _op(op, exprs[a], exprs[b])
-    name = (lambda s: f"n_{s}{suffix}") if suffix else (lambda s: s)
-    return [exprs[s].alias(name(s)) for s in STEMS]
+        exprs[target] = f"({exprs[a]} {op} {exprs[b]})"
+    return [F.expr(f"{exprs[s]} AS {q(f'n_{s}{suffix}' if suffix else s)}") for s in STEMS]
 
 
 def harmonize(wide: DataFrame, keys: tuple[str, ...], merge_bands: bool,

@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractshift.functions.sqltext import q
+
 SURVEY_VALUE = "estimate"
 DECENNIAL_VALUE = "value"
 
@@ -63,5 +65,6 @@ def wide_current(extract: DataFrame, year: int, codes: dict[str, str],
     """
     value = value_column(extract)
     rows = scan_extract(extract, year, codes.values()).select(*keys, "GEOID", "variable", value, "fetched_at")
-    return rows.groupBy(*keys, "GEOID").agg(
-        *[latest_value_of(code, value).alias(stem) for stem, code in codes.items()])
+    return rows.groupBy(*keys, "GEOID").agg(*[
+        F.expr(f"max_by({q(value)}, CASE WHEN variable = '{code}' THEN fetched_at END) AS {q(stem)}")
+        for stem, code in codes.items()])
