@@ -11,18 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractshift.functions.codes import is_tract_id
 from tractshift.sources.extracts import value_column
 
 
-def geoid_ok(c: Column | str = "GEOID") -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce((F.length(c) == 11) & c.rlike("^[0-9]+$"), F.lit(False))
-
-
 def rejection_reason(extract: DataFrame) -> Column:
     """NULL for a good row, else why it is bad."""
     value = F.col(value_column(extract))
-    return (F.when(~geoid_ok("GEOID"), F.lit("geoid is not 11 ascii digits"))
+    return (F.when(~is_tract_id("GEOID"), F.lit("geoid is not 11 ascii digits"))
             .when(value < 0, F.lit("negative value")))
 
 
