@@ -1,7 +1,7 @@
 """Regional totals: income per head as a ratio of sums, per region.
 
-With no region columns the totals are one row, attached to every tract as scalar
-subqueries (evaluated once, no join).  With region columns (one metro per region)
+With no region columns the totals are one row, attached to every tract as one scalar
+subquery (evaluated once, no join).  With region columns (one metro per region)
 they are one row per region, and the lookup is broadcast: the number of metros is
 fixed by the county lookup, not by the data.
 """
@@ -33,4 +33,5 @@ def attach_regional(df: DataFrame, totals: DataFrame, columns: list[str],
     """Add the regional ``columns`` of ``totals`` to every row of its region."""
     if by:
         return df.join(F.broadcast(totals.select(*by, *columns)), list(by), "left")
-    return df.withColumns({c: totals.select(c).scalar() for c in columns})
+    row = totals.select(F.struct(*columns).alias("_t")).scalar()
+    return df.withColumns({c: row.getField(c) for c in columns})
