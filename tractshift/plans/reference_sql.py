@@ -411,3 +411,14 @@ STREAM_CURRENT_CELLS_SQL = """
 SELECT GEOID, variable, arg_max_null(estimate, fetched_at) AS estimate, max(fetched_at) AS fetched_at,
        count(*) AS n_rows
 FROM acs_estimates WHERE year = 2019 GROUP BY GEOID, variable"""
+
+
+def _result_columns() -> str:
+    from tractshift.operators.measures import RESULT_DERIVED_COLUMNS
+    panel = ["geoid10"] + [f"n_{s}19" for s in STEMS] + [f"n_{s}00" for s in STEMS]
+    return ", ".join(_q(c) for c in panel + RESULT_DERIVED_COLUMNS
+                     + ["nc_cats", "nc_cats_br", "catA_pci", "catB_pci", "catC_pci"])
+
+
+NEIGHBORHOOD_CHANGE_SQL = labels_sql(extra=f"SELECT {_result_columns()} FROM labelled")
+NEIGHBORHOOD_CHANGE_CORRECTED_SQL = labels_sql(corrected=True, extra=f"SELECT {_result_columns()} FROM labelled")
