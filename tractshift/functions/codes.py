@@ -36,3 +36,17 @@ def is_tract_id(c: Column | str) -> Column:
     """True when the value is exactly 11 ASCII digits (state 2, county 3, tract 6)."""
     c = _col(c)
     return F.coalesce((F.length(c) == 11) & c.rlike(r"^[0-9]+$"), F.lit(False))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone.
+
+    Fetch times are stored as UTC wall-clock values, so cutoffs given as text are
+    compared as UTC instants too.
+    """
+    from datetime import datetime, timezone
+
+    ts = datetime.fromisoformat(str(text))
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=timezone.utc)
+    return F.lit(ts)

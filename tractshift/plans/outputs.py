@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractshift.config import DECENNIAL_YEAR, SURVEY_YEAR
+from tractshift.functions.codes import utc_instant
 from tractshift.operators.classify import LABEL_COLUMNS
 from tractshift.plans import change as C
 from tractshift.plans import jobs
@@ -97,7 +98,7 @@ def upsert_late_cells(spark: SparkSession, tables_dir: str, out_dir: str | None
     stored table; ``revised`` marks cells whose value differs from their first fetch."""
     out = _out(spark, out_dir, "upsert_late_cells")
     acs = Tables.from_dir(spark, tables_dir).acs.where(F.col("year") == SURVEY_YEAR)
-    ts = F.lit(cutoff).cast("timestamp")
+    ts = utc_instant(cutoff)
     _cell_summary(acs.where(F.col("fetched_at") < ts)).write.mode("overwrite").parquet(f"{out}/v0")
     stored = spark.read.schema(CELL_SCHEMA).parquet(f"{out}/v0")
     merge_cells(stored, acs.where(F.col("fetched_at") >= ts)).write.mode("overwrite").parquet(f"{out}/v1")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tractshift.functions.codes import clean_entry
+from tractshift.functions.codes import clean_entry, utc_instant
 
 SCHEMAS: dict[str, str] = {
     "acs_estimates": (
@@ -101,7 +101,7 @@ class Tables:
 
     def fetched_until(self, cutoff) -> "Tables":
         """The same inputs as if the extracts held only rows fetched at or before ``cutoff``."""
-        ts = F.lit(cutoff).cast("timestamp")
+        ts = utc_instant(cutoff)
         return Tables(
             acs=self.acs.where(F.col("fetched_at") <= ts),
             decennial=self.decennial.where(F.col("fetched_at") <= ts),
