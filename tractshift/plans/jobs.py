@@ -99,6 +99,13 @@ def anomalous_tracts(spark: SparkSession, tables_dir: str, metros: Iterable[str]
     return flag_anomalous_tracts(panel, cfg.min_end_population, cfg.min_base_population)
 
 
+def metro_anomalous_tracts(spark: SparkSession, tables_dir: str, metros: Iterable[str] | None = None,
+                           cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The anomaly report of every metro at once, each metro's panel as if alone."""
+    panel = C.change_panel(_t(spark, tables_dir), metros, per_metro=True)
+    return flag_anomalous_tracts(panel, cfg.min_end_population, cfg.min_base_population, keys=("cbsacode",))
+
+
 def panel_period_coverage(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Panel tracts counted by the periods they have and whether they are excluded."""
     t = _t(spark, tables_dir)
@@ -271,6 +278,21 @@ def metro_class_counts(spark: SparkSession, tables_dir: str, metros: Iterable[st
                     (F.col("n_tracts") / F.col("_n")).alias("share")))
 
 
+def label_population_summary(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
+    """Per nine-class label of the metro: tracts, population, and the low-income
+    (under 200% of poverty) and higher-income populations in both periods.
+
+    Sums are NULL when any tract's value is.
+    """
+    from tractshift.functions.arith import strict_sum
+    df = _measured(spark, tables_dir, metros)
+    return df.groupBy("nc_cats").agg(
+        F.count(F.lit(1)).alias("n_tracts"),
+        *[strict_sum(f"n_{m}{t}").alias(f"{alias}{t}")
+          for m, alias in (("totpop", "pop"), ("u200pctpov", "low_income"), ("ov200pctpov", "higher_income"))
+          for t in ("00", "19")])
+
+
 def class_transition_matrix(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Income-rank persistence against broad economic change over the retained tracts."""
     labels = change_labels(spark, tables_dir, metros)

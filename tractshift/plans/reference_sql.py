@@ -422,3 +422,14 @@ def _result_columns() -> str:
 
 NEIGHBORHOOD_CHANGE_SQL = labels_sql(extra=f"SELECT {_result_columns()} FROM labelled")
 NEIGHBORHOOD_CHANGE_CORRECTED_SQL = labels_sql(corrected=True, extra=f"SELECT {_result_columns()} FROM labelled")
+
+METRO_ANOMALOUS_TRACTS_SQL = panel_ctes(None, tag=True) + """
+SELECT cbsacode, geoid10, n_totpop19, n_totpop00 FROM panel
+WHERE n_totpop19 IS NULL OR n_totpop00 IS NULL OR isnan(n_totpop19) OR isnan(n_totpop00)
+   OR n_totpop19 < 1000 OR n_totpop00 < 10"""
+LABEL_POPULATION_SUMMARY_SQL = labels_sql(extra=f"""
+SELECT nc_cats, count(*) AS n_tracts,
+       {_strict_sum('n_totpop00')} AS pop00, {_strict_sum('n_totpop19')} AS pop19,
+       {_strict_sum('n_u200pctpov00')} AS low_income00, {_strict_sum('n_u200pctpov19')} AS low_income19,
+       {_strict_sum('n_ov200pctpov00')} AS higher_income00, {_strict_sum('n_ov200pctpov19')} AS higher_income19
+FROM labelled GROUP BY nc_cats""")
