@@ -54,3 +54,32 @@ def arrange_columns(df: DataFrame, first: list[str], drop: tuple[str, ...] = (),
     rest = [c for c in df.columns if c not in first and c not in drop]
     out = df.select(*first, *rest)
     return out.withColumnsRenamed(rename) if rename else out
+
+
+def pivot_wide(long: DataFrame, id_col: str, names: dict[str, str], names_from: str = "variable",
+               values_from: str = "value", strict: bool = True) -> DataFrame:
+    """One row per ``id_col``, one column per alias of ``names`` (alias -> code).
+
+    The column list is given, so the pivot is one aggregation and one shuffle; absent
+    cells are NULL.  With ``strict``, a cell present more than once raises an error
+    instead of silently keeping one value (extracts with repeated fetches should use
+    ``sources.extracts.wide_current``, which keeps the latest).
+    """
+    aggs = []
+    for alias, code in names.items():
+        hit = F.col(names_from) == F.lit(code)
+        value = F.max(F.when(hit, F.col(values_from)))
+        if strict:
+            n = F.count(F.when(hit, F.lit(1)))
+            value = F.when(n > 1, F.raise_error(F.concat(
+                F.lit(f"duplicate cell {code} for "), F.col(id_col).cast("string")))).otherwise(value)
+        aggs.append(value.alias(alias))
+    return long.groupBy(id_col).agg(*aggs)
+
+
+def union_tables(*dfs: DataFrame) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; absent columns become NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
