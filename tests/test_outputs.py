@@ -77,6 +77,7 @@ def test_incremental_refresh_rerun_is_a_no_op(spark, root):
     first = outputs.incremental_change_refresh(spark, d, out)
     from tractshift.sources.tables import Tables
     again = outputs.refresh_labels(spark, Tables.from_dir(spark, d), f"{out}/refreshed", f"{out}/again")
+    assert_same_rows(first, duck_for(d).sql(R.INCREMENTAL_CHANGE_REFRESH_SQL))
     a = first.collect()
     b = again.select(*first.columns).collect()
     assert sorted(a) == sorted(b)

@@ -156,3 +156,37 @@ def panel_keys(t: Tables) -> DataFrame:
     moved = (t.crosswalk.join(base, t.crosswalk["trtid00"] == base["GEOID"], "left_semi")
              .select(F.col("trtid10").alias("geoid10")))
     return end.unionByName(moved).distinct()
+
+
+def touched_tracts(t: Tables, end_rows: DataFrame, base_rows: DataFrame) -> DataFrame:
+    """2010 tracts whose panel row can change when these extract rows arrive: the
+    tract of each 2019 row, and every target of each 2000 row's tract."""
+    x = t.crosswalk.select("trtid00", "trtid10")
+    end = end_rows.select(F.col("GEOID").alias("geoid10"))
+    base = (base_rows.select("GEOID").distinct().join(x, F.col("GEOID") == x["trtid00"])
+            .select(F.col("trtid10").alias("geoid10")))
+    return end.unionByName(base).distinct()
+
+
+def panel_for_tracts(t: Tables, tracts: DataFrame, metros: Iterable[str] | None = DEFAULT_METROS) -> DataFrame:
+    """Retained panel rows of the given 2010 tracts only, from all rows that feed them.
+
+    The extracts are first cut to those tracts and to the 2000 tracts with an edge into
+    them, so the work grows with the number of tracts touched, not with the extracts.
+    """
+    x = t.crosswalk.select("trtid00", "trtid10")
+    sources = (x.join(tracts, x["trtid10"] == tracts["geoid10"], "left_semi")
+               .select(F.col("trtid00").alias("GEOID")).distinct())
+    scoped = Tables(
+        acs=t.acs.join(tracts.withColumnRenamed("geoid10", "GEOID"), "GEOID", "left_semi"),
+        decennial=t.decennial.join(sources, "GEOID", "left_semi"),
+        crosswalk=t.crosswalk, county_metro=t.county_metro, catalog=t.catalog,
+        exclusions=t.exclusions, boundaries=t.boundaries)
+    return retained_panel(scoped, metros).join(tracts, "geoid10", "left_semi")
+
+
+def labels_from_measured(measured: DataFrame, by: tuple[str, ...] = (), corrected: bool = False,
+                         cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Regional values, ranks and the five labels over an already measured panel."""
+    out = classify(with_income_measures(measured, by, cfg), cfg, corrected)
+    return out.select(*by, "geoid10", *LABEL_COLUMNS)

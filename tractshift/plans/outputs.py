@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tractshift.config import DECENNIAL_YEAR, SURVEY_YEAR
 from tractshift.functions.codes import utc_instant
 from tractshift.operators.classify import LABEL_COLUMNS
+from tractshift.operators.measures import row_measures
 from tractshift.plans import change as C
 from tractshift.plans import jobs
 from tractshift.session import shared_path
@@ -109,48 +110,67 @@ def upsert_late_cells(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- labels refresh
 
+def _fetched_through(t: Tables):
+    """Column expression (a scalar subquery) of the latest fetch time in both extracts."""
+    return (t.acs.select(F.max("fetched_at").alias("m"))
+            .unionByName(t.decennial.select(F.max("fetched_at").alias("m")))
+            .select(F.max("m")).scalar())
+
+
 def store_labels(t: Tables, path: str, cutoff: str | None) -> None:
-    """Write the labels as of ``cutoff`` (all rows when None), with the fetch time they
-    are complete through."""
+    """Store the measured panel and the labels as of ``cutoff`` (all rows when None),
+    with the fetch time they are complete through."""
     src = t.fetched_until(cutoff) if cutoff else t
-    through = src.acs.select(F.max("fetched_at").alias("m")).unionByName(
-        src.decennial.select(F.max("fetched_at").alias("m"))).select(F.max("m")).scalar()
-    labels = C.change_labels(src).withColumns({"changed": F.lit(True), "fetched_through": through})
-    labels.write.mode("overwrite").parquet(path)
+    spark = t.acs.sparkSession
+    row_measures(C.retained_panel(src)).write.mode("overwrite").parquet(f"{path}/panel")
+    panel = spark.read.parquet(f"{path}/panel")
+    labels = C.labels_from_measured(panel).withColumns(
+        {"changed": F.lit(True), "fetched_through": _fetched_through(src)})
+    labels.write.mode("overwrite").parquet(f"{path}/labels")
 
 
 def refresh_labels(spark: SparkSession, t: Tables, stored_path: str, out_path: str) -> DataFrame:
-    """Bring a stored label table up to date with rows fetched after it.
-
-    Tracts still retained get their current labels, ``changed`` when any label differs
-    or the tract is new; tracts no longer retained are removed.  If no row is newer
-    than the stored table, the stored rows are kept as they are, so a rerun is a no-op.
+    """Bring a stored panel and label table up to date with rows fetched after it.
+
+    Only the panel rows of tracts touched by later rows are recomputed (from all rows
+    feeding them) and merged into the stored panel by ``geoid10``; ranks, regional
+    values and labels are then redone over the merged panel, which is tract-level and
+    small next to the extracts.  ``changed`` marks tracts whose labels differ from the
+    stored ones or that are new; tracts no longer retained are removed.  When no row
+    is newer than the stored table, the stored tables are copied unchanged, so a rerun
+    is a no-op.
     """
-    stored = spark.read.parquet(stored_path)
+    stored = spark.read.parquet(f"{stored_path}/labels")
+    panel = spark.read.parquet(f"{stored_path}/panel")
     through = stored.select(F.max("fetched_through")).scalar()
-    later = (t.acs.select("fetched_at").unionByName(t.decennial.select("fetched_at"))
-             .where(F.col("fetched_at") > through))
-    if later.isEmpty():
-        stored.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    fresh = C.change_labels(t)
+    late = Tables(acs=t.acs.where(F.col("fetched_at") > through),
+                  decennial=t.decennial.where(F.col("fetched_at") > through),
+                  crosswalk=t.crosswalk, county_metro=t.county_metro, catalog=t.catalog,
+                  exclusions=t.exclusions, boundaries=t.boundaries)
+    if late.acs.select("fetched_at").unionByName(late.decennial.select("fetched_at")).isEmpty():
+        panel.write.mode("overwrite").parquet(f"{out_path}/panel")
+        stored.write.mode("overwrite").parquet(f"{out_path}/labels")
+        return spark.read.parquet(f"{out_path}/labels")
+    touched = C.touched_tracts(t, late.acs, late.decennial)
+    fresh = row_measures(C.panel_for_tracts(t, touched))
+    merged = panel.join(touched, "geoid10", "left_anti").unionByName(fresh.select(*panel.columns))
+    merged.write.mode("overwrite").parquet(f"{out_path}/panel")
+    labels = C.labels_from_measured(spark.read.parquet(f"{out_path}/panel"))
     old = stored.select("geoid10", *[F.col(c).alias(f"_old_{c}") for c in LABEL_COLUMNS])
-    merged = fresh.join(old, "geoid10", "left")
     differs = F.lit(False)
     for c in LABEL_COLUMNS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_old_{c}"))
     changed = F.col("_old_nc_cats").isNull() | differs
-    new_through = (t.acs.select(F.max("fetched_at").alias("m"))
-                   .unionByName(t.decennial.select(F.max("fetched_at").alias("m")))
-                   .select(F.max("m")).scalar())
-    merged.select("geoid10", *LABEL_COLUMNS, changed.alias("changed"),
-                  new_through.alias("fetched_through")).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    (labels.join(old, "geoid10", "left")
+     .select("geoid10", *LABEL_COLUMNS, changed.alias("changed"), _fetched_through(t).alias("fetched_through"))
+     .write.mode("overwrite").parquet(f"{out_path}/labels"))
+    return spark.read.parquet(f"{out_path}/labels")
 
 
 def incremental_change_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                cutoff: str = LATE_CUTOFF) -> DataFrame:
-    """Labels stored as of ``cutoff``, refreshed with every later row."""
+    """Labels stored as of ``cutoff``, refreshed with every later row without
+    rebuilding the panel of untouched tracts."""
     out = _out(spark, out_dir, "incremental_change_refresh")
     t = Tables.from_dir(spark, tables_dir)
     store_labels(t, f"{out}/stored", cutoff)
