@@ -117,3 +117,14 @@ def test_boundary_audit(spark, root):
     rows = jobs.boundary_geometry_audit(spark, d).collect()
     assert len(rows) == spark.read.parquet(f"{d}/tract_boundaries.parquet").count()
     assert all((r["valid"] is False) or (r["n_rings"] >= 1 and r["n_points"] >= 4 * r["n_rings"]) for r in rows)
+
+
+def test_keyed_log_snapshots(spark):
+    from tractshift.streaming.cells import KeyedLog
+    log = KeyedLog(_fresh() + "/log", ("k",), snapshot_every=2)
+    schema = "k string, v long"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
+        log.write_batch(spark.createDataFrame(rows, schema), batch_id)
+        log.maybe_snapshot(spark, schema, batch_id, batch_id + 1)
+    assert log._latest_snapshot(spark) == 3
+    assert sorted(tuple(r) for r in log.current(spark, schema).collect()) == [("a", 5), ("b", 4), ("c", 3)]
