@@ -69,13 +69,14 @@ def percent_rank_exact(df: DataFrame, value_cols: list[str], by: tuple[str, ...]
     """Exact percent ranks of ``value_cols`` within each region ``by``.
 
     Returns one row per (``key``, ``by``) with a ``<prefix><column>`` per value column.
-    Computing the split points runs one small job over the distinct values.
+    Computing the split points runs one small job (a sketch over the values, no shuffle
+    of rows).
     """
     long = _long_values(df, value_cols, key, by)
     grp = [*by, "_m"]
-    values = (long.where(F.col("_v").isNotNull())
-              .groupBy(*grp, "_v").agg(F.count(F.lit(1)).alias("_w")))
-    placed = place(values, range_splits(values, buckets, 0.25 / buckets))
+    valid = long.where(F.col("_v").isNotNull())
+    values = valid.groupBy(*grp, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    placed = place(values, range_splits(valid, buckets, 0.25 / buckets))
     in_range = Window.partitionBy(*grp, "_k")
     below = in_range.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     ranged = placed.withColumn("_below", F.coalesce(F.sum("_w").over(below), F.lit(0)))

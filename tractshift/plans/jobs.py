@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from tractshift.config import (
     DECENNIAL_CODES, DECENNIAL_YEAR, DEFAULT_CONFIG, SURVEY_CODES, SURVEY_YEAR, AnalysisConfig,
 )
+from tractshift.functions.arith import ratio, strict_sum
 from tractshift.operators import audits, geometry
 from tractshift.operators.classify import LABEL_COLUMNS, cat_c_pci
 from tractshift.operators.geography import metro_states, select_metro_counties
 from tractshift.operators.measures import (
-    PCI_COLUMNS, POPULATION_HOUSING_COLUMNS, POVERTY_COLUMNS, RACE_COLUMNS,
+    PCI_COLUMNS, per_capita_income, POPULATION_HOUSING_COLUMNS, POVERTY_COLUMNS, RACE_COLUMNS,
 )
 from tractshift.operators.panel import exclusion_keys, flag_anomalous_tracts
 from tractshift.operators.ranking import percent_rank_approx
 from tractshift.operators.regional import regional_per_capita as regional_totals
 from tractshift.plans import change as C
+from tractshift.sources.extracts import current_cells
 from tractshift.sources.tables import Tables
 
 METRO = DEFAULT_CONFIG.metros
@@ -163,7 +165,6 @@ def income_percent_rank(spark: SparkSession, tables_dir: str, metros: Iterable[s
 
 def income_percent_rank_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated percent ranks over the whole country, within 0.001 of the exact ones."""
-    from tractshift.operators.measures import per_capita_income
     retained = C.retained_panel(_t(spark, tables_dir), None)
     pci = per_capita_income(retained).select("geoid10", "n_pci00", "n_pci19")
     return percent_rank_approx(pci, ["n_pci00", "n_pci19"]).select("geoid10", "r_n_pci00", "r_n_pci19")
@@ -284,7 +285,6 @@ def label_population_summary(spark: SparkSession, tables_dir: str, metros: Itera
 
     Sums are NULL when any tract's value is.
     """
-    from tractshift.functions.arith import strict_sum
     df = _measured(spark, tables_dir, metros)
     return df.groupBy("nc_cats").agg(
         F.count(F.lit(1)).alias("n_tracts"),
@@ -303,7 +303,6 @@ def class_transition_matrix(spark: SparkSession, tables_dir: str, metros: Iterab
 
 def county_change_summary(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Population, income and label counts of the retained tracts of each county."""
-    from tractshift.functions.arith import ratio, strict_sum
     df = _measured(spark, tables_dir, metros).withColumn("countyfips", F.substring("geoid10", 1, 5))
     out = df.groupBy("countyfips").agg(
         F.count(F.lit(1)).alias("n_tracts"),
@@ -393,8 +392,6 @@ def exclusion_list_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reallocate_variable(spark: SparkSession, tables_dir: str,
                         codes: Iterable[str] | None = None) -> DataFrame:
     """Any 2000 tract count moved onto 2010 tracts: (geoid10, variable, value, n_sources)."""
-    from tractshift.functions.arith import strict_sum
-    from tractshift.sources.extracts import current_cells
     t = _t(spark, tables_dir)
     cells = current_cells(t.decennial, DECENNIAL_YEAR, codes).select("GEOID", "variable", "value")
     edges = t.crosswalk.select("trtid00", "trtid10", "weight")
