@@ -91,14 +91,54 @@ def relative_income_index(df: DataFrame, reg_pci00: str, reg_pci19: str) -> Data
     return with_measures(df, {f"x_pci{B}": x00, f"x_pci{E}": x19, "y_pci": f"({x19} - {x00})"})
 
 
+def _family(df: DataFrame, columns: dict[str, str], prefixes: tuple[str, ...],
+            stems: tuple[str, ...]) -> DataFrame:
+    """Add the columns ``<prefix>_<stem>[<period>]`` of one measure family."""
+    names = [k for k in columns if k.split("_", 1)[0] in prefixes
+             and any(k.split("_", 1)[1] in (m, f"{m}{B}", f"{m}{E}") for m in stems)]
+    return with_measures(df, {k: columns[k] for k in names})
+
+
 def poverty_shares(df: DataFrame) -> DataFrame:
-    return with_measures(df, poverty_columns())
+    """Shares of the poverty universe in both periods for the five poverty bands."""
+    return _family(df, poverty_columns(), ("s",), POVERTY_STEMS)
+
+
+def poverty_change(df: DataFrame) -> DataFrame:
+    """Absolute, share and relative change of the five poverty bands."""
+    return _family(df, poverty_columns(), ("a", "c", "p"), POVERTY_STEMS)
+
+
+def race_shares(df: DataFrame, corrected: bool = False) -> DataFrame:
+    """Race and ethnicity shares in both periods (published ``s_nlso19`` unless corrected)."""
+    return _family(df, race_columns(corrected), ("s",), RACE_STEMS)
+
+
+def race_change(df: DataFrame, corrected: bool = False) -> DataFrame:
+    """Absolute, share and relative change of the five tracked race and ethnicity groups."""
+    return _family(df, race_columns(corrected), ("a", "c", "p"), RACE_CHANGE_STEMS)
 
 
 def per_capita_income(df: DataFrame) -> DataFrame:
+    """Per capita income in both periods and its absolute change."""
     return with_measures(df, per_capita_columns())
 
 
+def population_change(df: DataFrame) -> DataFrame:
+    """Absolute change of the three population counts, relative change of the last two."""
+    return _family(df, population_housing_columns(), ("a", "p"), POPULATION_STEMS)
+
+
+def housing_change(df: DataFrame, corrected: bool = False) -> DataFrame:
+    """Absolute and relative change of the housing-unit and tenure counts."""
+    return _family(df, population_housing_columns(corrected), ("a", "p"), HOUSING_STEMS)
+
+
+def tenure_shares(df: DataFrame) -> DataFrame:
+    """Owner and renter shares of tenure in both periods, and their change."""
+    return _family(df, population_housing_columns(), ("s", "c"), TENURE_STEMS)
+
+
 # Output column orders of the measure families.
 POVERTY_COLUMNS = (
     [f"s_{m}{t}" for m in POVERTY_STEMS for t in (B, E)]

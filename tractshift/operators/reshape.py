@@ -44,6 +44,19 @@ def harmonize(wide: DataFrame, keys: tuple[str, ...], merge_bands: bool,
     return wide.select(*keys, *harmonized_columns(merge_bands, suffix))
 
 
+def harmonize_end_period(wide: DataFrame, keys: tuple[str, ...] = ("GEOID",),
+                         suffix: str | None = None) -> DataFrame:
+    """The 2015-2019 snapshot with upov, u200pctpov and blklat derived."""
+    return harmonize(wide, keys, merge_bands=False, suffix=suffix)
+
+
+def harmonize_base_period(wide: DataFrame, keys: tuple[str, ...] = ("GEOID",),
+                          suffix: str | None = None) -> DataFrame:
+    """The 2000 snapshot with the two 50-99% bands merged (and dropped), and upov,
+    u200pctpov and blklat derived."""
+    return harmonize(wide, keys, merge_bands=True, suffix=suffix)
+
+
 def measure_columns(suffix: str) -> list[str]:
     return [f"n_{s}{suffix}" for s in STEMS]
 

@@ -35,7 +35,7 @@ from tractshift.operators.measures import RESULT_DERIVED_COLUMNS, relative_incom
 from tractshift.operators.panel import exclude_tracts, join_periods
 from tractshift.operators.ranking import percent_rank_approx, percent_rank_exact
 from tractshift.operators.regional import attach_regional, regional_per_capita
-from tractshift.operators.reshape import harmonize, measure_columns
+from tractshift.operators.reshape import harmonize_base_period, harmonize_end_period, measure_columns
 from tractshift.sources.extracts import wide_current
 from tractshift.session import materialize
 from tractshift.sources.tables import Tables
@@ -63,7 +63,7 @@ def snapshot_end(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
     keys = _keys(per_metro)
     rows = scoped_extract(t, t.acs, metros, per_metro)
     wide = wide_current(rows, SURVEY_YEAR, SURVEY_CODES, keys).withColumnRenamed("GEOID", "geoid10")
-    return harmonize(wide, (*keys, "geoid10"), merge_bands=False, suffix=E)
+    return harmonize_end_period(wide, (*keys, "geoid10"), suffix=E)
 
 
 def snapshot_base_unweighted(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
@@ -71,8 +71,7 @@ def snapshot_base_unweighted(t: Tables, metros: Iterable[str] | None = DEFAULT_M
     """Wide 2000 snapshot on 2000 tracts: one row per 2000 tract, 22 stems."""
     keys = _keys(per_metro)
     rows = scoped_extract(t, t.decennial, metros, per_metro)
-    return harmonize(wide_current(rows, DECENNIAL_YEAR, DECENNIAL_CODES, keys), (*keys, "GEOID"),
-                     merge_bands=True)
+    return harmonize_base_period(wide_current(rows, DECENNIAL_YEAR, DECENNIAL_CODES, keys), (*keys, "GEOID"))
 
 
 def snapshot_base(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,

@@ -27,7 +27,7 @@ from tractshift.operators.ranking import percent_rank_approx
 from tractshift.operators.regional import regional_per_capita as regional_totals
 from tractshift.plans import change as C
 from tractshift.sources.extracts import current_cells
-from tractshift.sources.tables import Tables
+from tractshift.sources.tables import Tables, scan_variable_catalog
 
 METRO = DEFAULT_CONFIG.metros
 
@@ -47,9 +47,7 @@ def metro_counties(spark: SparkSession, tables_dir: str, metros: Iterable[str] =
 def variable_lookup(spark: SparkSession, tables_dir: str, dataset: str = "acs5",
                     year: int = SURVEY_YEAR) -> DataFrame:
     """Variables of one dataset and year from the variable catalog."""
-    cat = _t(spark, tables_dir).catalog
-    return (cat.where((F.col("dataset") == F.lit(dataset)) & (F.col("year") == F.lit(year)))
-            .select("name", "label", "concept"))
+    return scan_variable_catalog(_t(spark, tables_dir).catalog, year, dataset)
 
 
 def boundaries_for_states(spark: SparkSession, tables_dir: str,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a fresh folder is made for
-    this process and registered as the checkpoint folder.
+    When the session names none and runs in local mode (a test run), a fresh folder is
+    made for this process and registered as the checkpoint folder.  On a cluster a
+    folder on one machine would be lost with it, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,6 +21,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: name a folder that every executor shares "
+                "(a distributed file system or object store path)")
         configured = tempfile.mkdtemp(prefix="tractshift-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

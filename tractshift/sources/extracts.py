@@ -33,6 +33,21 @@ def scan_extract(extract: DataFrame, year: int, codes: Iterable[str] | None = No
     return out
 
 
+def scan_survey_estimates(observations: DataFrame, year: int = 2019, survey: str = "acs5",
+                          codes: Iterable[str] | None = None) -> DataFrame:
+    """Long survey rows of one year and survey (value in ``estimate``), for ``codes``.
+
+    Filters on stored columns only, so they reach the Parquet scan as pushed filters.
+    """
+    return scan_extract(observations, year, codes).where(F.col("survey") == F.lit(survey))
+
+
+def scan_decennial_counts(observations: DataFrame, year: int = 2000, sumfile: str = "sf3",
+                          codes: Iterable[str] | None = None) -> DataFrame:
+    """Long census rows of one year and summary file (value in ``value``), for ``codes``."""
+    return scan_extract(observations, year, codes).where(F.col("sumfile") == F.lit(sumfile))
+
+
 def current_cells(extract: DataFrame, year: int, codes: Iterable[str] | None = None,
                   keys: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (``keys``, GEOID, variable): the value of its latest fetch.

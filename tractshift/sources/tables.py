@@ -72,6 +72,22 @@ def scan_csv(spark: SparkSession, path: str, schema: str | StructType,
     return raw.select(*cols)
 
 
+def scan_variable_catalog(catalog: DataFrame, year: int, dataset: str) -> DataFrame:
+    """Variables (name, label, concept) of one dataset and year of the catalog."""
+    return (catalog.where((F.col("dataset") == F.lit(dataset)) & (F.col("year") == F.lit(year)))
+            .select("name", "label", "concept"))
+
+
+def scan_boundaries(boundaries: DataFrame, year: int = 2019,
+                    states: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Tract polygons of one vintage, of the listed state codes when given (exact match,
+    pushed into the scan); the whole country when ``states`` is None."""
+    out = boundaries.where(F.col("year") == F.lit(year))
+    if states is not None:
+        out = out.where(F.col("STATEFP").isin(sorted(set(states))))
+    return out
+
+
 @dataclass(frozen=True)
 class Tables:
     """The inputs of one analysis, as lazily read DataFrames."""
