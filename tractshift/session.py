@@ -55,7 +55,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     AQE re-plans joins from runtime sizes (broadcasting only what turns out small) and
     splits skewed shuffle partitions; the session time zone is UTC so fetch times
-    compare the same everywhere.
+    compare the same everywhere.  Streaming state (one entry per tract cell, kept for
+    late rows) lives in RocksDB, off the JVM heap, with changelog checkpoints so a
+    micro-batch uploads only what changed.
     """
     spark = (SparkSession.builder.master(master).appName(app_name)
              .config("spark.ui.enabled", "false")
@@ -65,6 +67,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
              .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.sql.session.timeZone", "UTC")
+             .config("spark.sql.streaming.stateStore.providerClass",
+                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+             .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
              .getOrCreate())
     spark.sparkContext.setLogLevel("ERROR")
     return spark
