@@ -1,10 +1,13 @@
 """Pivoting, stacking, aliasing and delimited lookups (inputs made up for the test)."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tractshift.operators.reshape import alias_variables, pivot_wide, union_tables
+from tractshift.sinks.writers import read_partitioned, write_partitioned
 from tractshift.sources.tables import scan_csv
 
 
@@ -51,3 +54,18 @@ def test_scan_csv_keeps_codes(spark):
         f.write("fipscountycode,cbsacode,fipsstatecode\n001,47900,01\n")
     row = scan_csv(spark, lookup, "cbsacode string, fipsstatecode string, fipscountycode string").collect()[0]
     assert tuple(row) == ("47900", "01", "001")
+
+
+def test_partitioned_write_makes_few_files_and_keeps_every_row(spark):
+    # Invented rows: one state holds most of them, spread over many input partitions.
+    rows = [(f"{'11' if i % 4 else ('24' if i % 8 else '51')}00100{i:04d}", float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "GEOID string, v double").withColumn("state", F.substring("GEOID", 1, 2))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write_partitioned(df.repartition(16), out, "state")
+    files = {p.parent.name: 0 for p in Path(out).glob("state=*/*.parquet")}
+    for p in Path(out).glob("state=*/*.parquet"):
+        files[p.parent.name] += 1
+    assert set(files) == {"state=11", "state=24", "state=51"}
+    assert all(n == 1 for n in files.values())
+    back = read_partitioned(spark, out, "GEOID string, v double, state string")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
