@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractshift.config import (
@@ -26,6 +26,7 @@ from tractshift.operators.panel import exclusion_keys, flag_anomalous_tracts
 from tractshift.operators.ranking import percent_rank_approx
 from tractshift.operators.regional import regional_per_capita as regional_totals
 from tractshift.plans import change as C
+from tractshift.session import materialize
 from tractshift.sources.extracts import current_cells
 from tractshift.sources.tables import Tables, scan_variable_catalog
 
@@ -164,7 +165,9 @@ def income_percent_rank(spark: SparkSession, tables_dir: str, metros: Iterable[s
 def income_percent_rank_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated percent ranks over the whole country, within 0.001 of the exact ones."""
     retained = C.retained_panel(_t(spark, tables_dir), None)
-    pci = per_capita_income(retained).select("geoid10", "n_pci00", "n_pci19")
+    # The rank reads its input several times (split points, range counts, range ends,
+    # estimates): write the tract-level incomes once instead of rerunning the extracts.
+    pci = materialize(per_capita_income(retained).select("geoid10", "n_pci00", "n_pci19"), "national_pci")
     return percent_rank_approx(pci, ["n_pci00", "n_pci19"]).select("geoid10", "r_n_pci00", "r_n_pci19")
 
 
@@ -295,7 +298,9 @@ def class_transition_matrix(spark: SparkSession, tables_dir: str, metros: Iterab
     """Income-rank persistence against broad economic change over the retained tracts."""
     labels = change_labels(spark, tables_dir, metros)
     counts = labels.groupBy("catB_pci", "nc_cats_br").agg(F.count(F.lit(1)).alias("n_tracts"))
-    total = counts.select(F.sum("n_tracts")).scalar()
+    # One row per pair of labels (at most 3 x 5), so the total over all rows is a window
+    # on a table of fixed size, not a second run of the labels.
+    total = F.sum("n_tracts").over(Window.partitionBy())
     return counts.withColumn("share", F.col("n_tracts") / total)
 
 
@@ -333,7 +338,8 @@ def tracts_without_boundary(spark: SparkSession, tables_dir: str, metros: Iterab
     """Retained tracts with no polygon, and polygons in retained tracts' counties with no
     retained tract."""
     t = _t(spark, tables_dir)
-    retained = C.retained_panel(t, metros).select("geoid10")
+    # Read three times below: write the retained tract ids once.
+    retained = materialize(C.retained_panel(t, metros).select("geoid10"), "retained_tracts")
     polygons = geometry.boundaries_for_states(t.boundaries, metro_states(t.county_metro, metros)).select("geoid10")
     no_polygon = retained.join(polygons, "geoid10", "left_anti").withColumn("side", F.lit("no_polygon"))
     counties = retained.select(F.substring("geoid10", 1, 5).alias("_c")).distinct()
