@@ -25,3 +25,14 @@ def test_rank_never_uses_one_partition(spark):
     plan = _plan(percent_rank_exact(df, ["v"]))
     assert "SinglePartition" not in plan
     assert "Window" in plan
+
+
+def test_movers_take_the_top_k_before_the_shuffle(spark, root):
+    df = jobs.metro_rank_movers(spark, str(root / "sf0.001"), k=3)
+    df.collect()
+    plan = _plan(df)
+    final = plan.split("Initial Plan")[0]
+    limits = [i for i, line in enumerate(final.splitlines()) if "WindowGroupLimit" in line]
+    shuffles = [i for i, line in enumerate(final.splitlines()) if "Exchange hashpartitioning(cbsacode" in line]
+    assert len(limits) == 2 and shuffles and limits[0] < shuffles[0] < limits[1]
+    assert max(r.mover_rank for r in df.collect()) <= 3

@@ -177,6 +177,27 @@ def metro_income_rank(spark: SparkSession, tables_dir: str, metros: Iterable[str
             .select("cbsacode", "geoid10", "n_pci00", "n_pci19", "y_pci", "r_n_pci00", "r_n_pci19"))
 
 
+def metro_rank_movers(spark: SparkSession, tables_dir: str, metros: Iterable[str] | None = None,
+                      k: int = 10) -> DataFrame:
+    """The ``k`` tracts of each metro whose per capita income rank moved most.
+
+    Ranks are within each metro, as if alone; movement is ``r_n_pci19 - r_n_pci00``
+    and tracts are ordered by its size, then by ``geoid10``, so ties are resolved the
+    same way every run.  Tracts without both ranks (NULL or NaN) are left out.  The
+    limit is the report's purpose: curators review the largest moves first.  The
+    ``row_number() <= k`` filter becomes a per-metro top-k on the map side before the
+    shuffle, so a metro holding a large share of all tracts sends at most ``k`` rows
+    per task.
+    """
+    ranks = _measured(spark, tables_dir, metros, per_metro=True)
+    r0, r1 = F.col("r_n_pci00"), F.col("r_n_pci19")
+    both = ranks.where(r0.isNotNull() & r1.isNotNull() & ~F.isnan(r0) & ~F.isnan(r1))
+    moved = both.select("cbsacode", "geoid10", "r_n_pci00", "r_n_pci19", (r1 - r0).alias("rank_change"))
+    order = Window.partitionBy("cbsacode").orderBy(F.abs("rank_change").desc(), "geoid10")
+    return (moved.withColumn("mover_rank", F.row_number().over(order))
+            .where(F.col("mover_rank") <= k))
+
+
 def poverty_measures(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Poverty-band shares in both periods and their changes."""
     return _measured(spark, tables_dir, metros).select("geoid10", *POVERTY_COLUMNS)

@@ -262,6 +262,13 @@ PER_CAPITA_INCOME_MEASURES_SQL = labels_sql(
 INCOME_PERCENT_RANK_SQL = labels_sql(extra="SELECT geoid10, r_n_pci00, r_n_pci19 FROM labelled")
 METRO_INCOME_RANK_SQL = labels_sql(None, tag=True, extra=(
     "SELECT cbsacode, geoid10, n_pci00, n_pci19, y_pci, r_n_pci00, r_n_pci19 FROM labelled"))
+METRO_RANK_MOVERS_SQL = labels_sql(None, tag=True, extra="""
+SELECT cbsacode, geoid10, r_n_pci00, r_n_pci19, r_n_pci19 - r_n_pci00 AS rank_change,
+       row_number() OVER (PARTITION BY cbsacode
+                          ORDER BY abs(r_n_pci19 - r_n_pci00) DESC, geoid10) AS mover_rank
+FROM labelled
+WHERE r_n_pci00 IS NOT NULL AND r_n_pci19 IS NOT NULL AND NOT isnan(r_n_pci00) AND NOT isnan(r_n_pci19)
+QUALIFY mover_rank <= 10""")
 POVERTY_MEASURES_SQL = labels_sql(extra="SELECT geoid10, " + ", ".join(
     [f"s_{m}{t}" for m in POVERTY_STEMS for t in ("00", "19")]
     + [f"{p}_{m}" for p in ("a", "c", "p") for m in POVERTY_STEMS]) + " FROM labelled")
