@@ -128,3 +128,48 @@ def test_keyed_log_snapshots(spark):
         log.maybe_snapshot(spark, schema, batch_id, batch_id + 1)
     assert log._latest_snapshot(spark) == 3
     assert sorted(tuple(r) for r in log.current(spark, schema).collect()) == [("a", 5), ("b", 4), ("c", 3)]
+
+
+def _deliveries(src, parts=3):
+    """A folder where each extract arrives as ``parts`` files in fetch-time order (the
+    re-fetched late rows last), with the fixed tables beside them."""
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    d = _fresh()
+    for name in ("tract_crosswalk", "county_metro", "variable_catalog", "tract_exclusions", "tract_boundaries"):
+        shutil.copyfile(src / f"{name}.parquet", f"{d}/{name}.parquet")
+    start = 1_700_000_000
+    for name in ("acs_estimates", "decennial_counts"):
+        table = pq.read_table(src / f"{name}.parquet").sort_by("fetched_at")
+        cuts = [table.num_rows * i // parts for i in range(parts + 1)]
+        for i in range(parts):
+            path = f"{d}/{name}.parquet" if i == 0 else f"{d}/{name}-{i}.parquet"
+            pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), path)
+            os.utime(path, (start + 10 * i, start + 10 * i))
+    return d
+
+
+def _batches(checkpoint):
+    from pathlib import Path
+    return len([p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()])
+
+
+def test_streams_over_several_deliveries_equal_batch(spark, root):
+    odd = _deliveries(root / "odd")
+    out = _fresh()
+    cells = streams.stream_current_cells(spark, odd, out, files_per_trigger=1)
+    assert _batches(f"{out}/checkpoint") == 3
+    assert_same_rows(cells, duck_for(str(root / "odd")).sql(R.STREAM_CURRENT_CELLS_SQL))
+
+    small = _deliveries(root / "sf0.001")
+    out = _fresh()
+    labels = streams.stream_change_class(spark, small, out, files_per_trigger=1)
+    assert _batches(f"{out}/checkpoint_acs_estimates") == 3
+    assert _batches(f"{out}/checkpoint_decennial_counts") == 3
+    assert_same_rows(labels, duck_for(str(root / "sf0.001")).sql(R.CLASSIFY_CHANGE_SQL))
+
+    regional = streams.stream_regional_labels(spark, small, _fresh(), files_per_trigger=1)
+    assert_same_rows(regional, duck_for(str(root / "sf0.001")).sql(R.CHANGE_LABELS_SQL))
