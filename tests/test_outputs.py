@@ -1,8 +1,12 @@
 """Round trips of the writers, reruns of the table jobs and restarts of the streams."""
 
 import math
+import os
+import shutil
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -133,11 +137,6 @@ def test_keyed_log_snapshots(spark):
 def _deliveries(src, parts=3):
     """A folder where each extract arrives as ``parts`` files in fetch-time order (the
     re-fetched late rows last), with the fixed tables beside them."""
-    import os
-    import shutil
-
-    import pyarrow.parquet as pq
-
     d = _fresh()
     for name in ("tract_crosswalk", "county_metro", "variable_catalog", "tract_exclusions", "tract_boundaries"):
         shutil.copyfile(src / f"{name}.parquet", f"{d}/{name}.parquet")
@@ -153,7 +152,6 @@ def _deliveries(src, parts=3):
 
 
 def _batches(checkpoint):
-    from pathlib import Path
     return len([p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()])
 
 
