@@ -14,7 +14,7 @@ into one task.  ``percent_rank_exact`` instead:
    search (``Bucketizer``); the splits are literals of the plan, so every branch of
    the plan sees the same ranges;
 3. ranks inside each (region, range) with a window, and adds the running count of
-   the lower ranges from a table of one row per (region, range), broadcast;
+   the lower ranges from a table of one row per (region, range);
 4. joins the ranks back by value; AQE broadcasts the ranks or splits a hot value.
 
 Equal values always share a range, so the result is exact; the split points only
@@ -85,7 +85,11 @@ def percent_rank_exact(df: DataFrame, value_cols: list[str], by: tuple[str, ...]
                .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0)))
                .withColumn("_n", F.sum("_kn").over(Window.partitionBy(*grp)))
                .drop("_kn"))
-    ranks = (ranged.join(F.broadcast(offsets), [*grp, "_k"])
+    # No broadcast hint: with one row per (region, range) the offsets are small for one
+    # region and AQE broadcasts them from their runtime size; for every metro at once
+    # they can reach tens of MB, and the join then reuses the window's partitioning on
+    # (region, measure, range), shuffling only the offsets.
+    ranks = (ranged.join(offsets, [*grp, "_k"])
              .select(*grp, "_v", ratio((F.col("_off") + F.col("_below")).cast("double"),
                                        (F.col("_n") - 1).cast("double")).alias("_r")))
     ranked = long.join(ranks, [*grp, "_v"], "left")
