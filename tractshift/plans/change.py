@@ -110,6 +110,14 @@ def with_income_measures(retained: DataFrame, by: tuple[str, ...] = (),
     return df.join(ranks, [*by, "geoid10"], "left")
 
 
+def row_measured_panel(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
+                       per_metro: bool = False, corrected: bool = False) -> DataFrame:
+    """The retained panel with every measure that needs no regional value (shares,
+    changes, per capita income): what the poverty, race and housing results and the
+    two economic-change labels read.  No ranks, so no split points are computed."""
+    return row_measures(retained_panel(t, metros, per_metro), corrected)
+
+
 def neighborhood_change(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
                         per_metro: bool = False, corrected: bool = False,
                         cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -119,7 +127,7 @@ def neighborhood_change(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS
     85 derived measures in the method's order, then the five labels.
     """
     by = _keys(per_metro)
-    measured = row_measures(retained_panel(t, metros, per_metro), corrected)
+    measured = row_measured_panel(t, metros, per_metro, corrected)
     # The measured panel feeds the regional totals, both ranks and the output: write it
     # once to the shared folder so those branches read it instead of the extracts.
     measured = materialize(measured, "measured_panel")

@@ -17,7 +17,7 @@ from tractshift.config import (
 )
 from tractshift.functions.arith import ratio, strict_sum
 from tractshift.operators import audits, geometry
-from tractshift.operators.classify import LABEL_COLUMNS, cat_c_pci
+from tractshift.operators.classify import LABEL_COLUMNS, cat_c_pci, nc_cats, nc_cats_br
 from tractshift.operators.geography import metro_states, select_metro_counties
 from tractshift.operators.measures import (
     PCI_COLUMNS, per_capita_income, POPULATION_HOUSING_COLUMNS, POVERTY_COLUMNS, RACE_COLUMNS,
@@ -124,6 +124,11 @@ def _measured(spark, tables_dir, metros=METRO, per_metro=False, corrected=False)
     return C.neighborhood_change(_t(spark, tables_dir), metros, per_metro, corrected)
 
 
+def _row_measured(spark, tables_dir, metros=METRO, corrected=False) -> DataFrame:
+    """Measures that need no regional value, for results that use no rank."""
+    return C.row_measured_panel(_t(spark, tables_dir), metros, corrected=corrected)
+
+
 def neighborhood_change(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """The whole analysis: the 135-column classified tract table of the metro."""
     return _measured(spark, tables_dir, metros)
@@ -200,28 +205,28 @@ def metro_rank_movers(spark: SparkSession, tables_dir: str, metros: Iterable[str
 
 def poverty_measures(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Poverty-band shares in both periods and their changes."""
-    return _measured(spark, tables_dir, metros).select("geoid10", *POVERTY_COLUMNS)
+    return _row_measured(spark, tables_dir, metros).select("geoid10", *POVERTY_COLUMNS)
 
 
 def race_measures(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Race and ethnicity shares and changes, with the published formulas."""
-    return _measured(spark, tables_dir, metros).select("geoid10", *RACE_COLUMNS)
+    return _row_measured(spark, tables_dir, metros).select("geoid10", *RACE_COLUMNS)
 
 
 def race_measures_corrected(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Race and ethnicity shares and changes with the two formula slips corrected."""
-    return _measured(spark, tables_dir, metros, corrected=True).select("geoid10", *RACE_COLUMNS)
+    return _row_measured(spark, tables_dir, metros, corrected=True).select("geoid10", *RACE_COLUMNS)
 
 
 def population_housing_change(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Population, housing and tenure change, with the published formulas."""
-    return _measured(spark, tables_dir, metros).select("geoid10", *POPULATION_HOUSING_COLUMNS)
+    return _row_measured(spark, tables_dir, metros).select("geoid10", *POPULATION_HOUSING_COLUMNS)
 
 
 def population_housing_change_corrected(spark: SparkSession, tables_dir: str,
                                         metros: Iterable[str] = METRO) -> DataFrame:
     """Population, housing and tenure change with the housing-unit denominator corrected."""
-    return (_measured(spark, tables_dir, metros, corrected=True)
+    return (_row_measured(spark, tables_dir, metros, corrected=True)
             .select("geoid10", *POPULATION_HOUSING_COLUMNS))
 
 
@@ -247,13 +252,14 @@ def change_labels_as_of(spark: SparkSession, tables_dir: str, cutoff: str = "202
 
 
 def classify_change(spark, tables_dir, metros=METRO) -> DataFrame:
-    """Nine-class label of economic change."""
-    return change_labels(spark, tables_dir, metros).select("geoid10", "nc_cats")
+    """Nine-class label of economic change (from the tract's own measures only)."""
+    return _row_measured(spark, tables_dir, metros).select("geoid10", nc_cats(DEFAULT_CONFIG).alias("nc_cats"))
 
 
 def classify_change_broad(spark, tables_dir, metros=METRO) -> DataFrame:
-    """Five-class label of economic change, without strength."""
-    return change_labels(spark, tables_dir, metros).select("geoid10", "nc_cats_br")
+    """Five-class label of economic change, without strength (own measures only)."""
+    return (_row_measured(spark, tables_dir, metros)
+            .select("geoid10", nc_cats_br(DEFAULT_CONFIG).alias("nc_cats_br")))
 
 
 def classify_income_shift(spark, tables_dir, metros=METRO) -> DataFrame:
@@ -307,7 +313,7 @@ def label_population_summary(spark: SparkSession, tables_dir: str, metros: Itera
 
     Sums are NULL when any tract's value is.
     """
-    df = _measured(spark, tables_dir, metros)
+    df = _row_measured(spark, tables_dir, metros).withColumn("nc_cats", nc_cats(DEFAULT_CONFIG))
     return df.groupBy("nc_cats").agg(
         F.count(F.lit(1)).alias("n_tracts"),
         *[strict_sum(f"n_{m}{t}").alias(f"{alias}{t}")
@@ -327,7 +333,8 @@ def class_transition_matrix(spark: SparkSession, tables_dir: str, metros: Iterab
 
 def county_change_summary(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Population, income and label counts of the retained tracts of each county."""
-    df = _measured(spark, tables_dir, metros).withColumn("countyfips", F.substring("geoid10", 1, 5))
+    df = (_row_measured(spark, tables_dir, metros)
+          .withColumns({"nc_cats": nc_cats(DEFAULT_CONFIG), "countyfips": F.substring("geoid10", 1, 5)}))
     out = df.groupBy("countyfips").agg(
         F.count(F.lit(1)).alias("n_tracts"),
         strict_sum("n_totpop00").alias("totpop00"), strict_sum("n_totpop19").alias("totpop19"),
