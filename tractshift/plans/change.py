@@ -97,12 +97,25 @@ def retained_panel(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
     return exclude_tracts(change_panel(t, metros, per_metro), t.exclusions)
 
 
+def with_regional_income(retained: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the ratios of per capita income to the regional value (``x_pci``, ``y_pci``)."""
+    totals = regional_per_capita(retained, by)
+    df = attach_regional(retained, totals, [f"reg_pci{B}", f"reg_pci{E}"], by)
+    return relative_income_index(df, f"reg_pci{B}", f"reg_pci{E}").drop(f"reg_pci{B}", f"reg_pci{E}")
+
+
+def regional_income_panel(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
+                          per_metro: bool = False) -> DataFrame:
+    """Row measures plus the regional income ratios, without ranks.  The panel feeds
+    both the regional total and the rows, so it is written once."""
+    measured = materialize(row_measured_panel(t, metros, per_metro), "measured_panel")
+    return with_regional_income(measured, _keys(per_metro))
+
+
 def with_income_measures(retained: DataFrame, by: tuple[str, ...] = (),
                          cfg: AnalysisConfig = DEFAULT_CONFIG, exact_rank: bool = True) -> DataFrame:
     """Add regional per capita ratios and the percent ranks of per capita income."""
-    totals = regional_per_capita(retained, by)
-    df = attach_regional(retained, totals, [f"reg_pci{B}", f"reg_pci{E}"], by)
-    df = relative_income_index(df, f"reg_pci{B}", f"reg_pci{E}").drop(f"reg_pci{B}", f"reg_pci{E}")
+    df = with_regional_income(retained, by)
     if exact_rank:
         ranks = percent_rank_exact(df, [f"n_pci{B}", f"n_pci{E}"], by=by, buckets=cfg.rank_buckets)
     else:

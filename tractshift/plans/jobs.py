@@ -17,7 +17,7 @@ from tractshift.config import (
 )
 from tractshift.functions.arith import ratio, strict_sum
 from tractshift.operators import audits, geometry
-from tractshift.operators.classify import LABEL_COLUMNS, cat_c_pci, nc_cats, nc_cats_br
+from tractshift.operators.classify import LABEL_COLUMNS, cat_a_pci, cat_c_pci, nc_cats, nc_cats_br
 from tractshift.operators.geography import metro_states, select_metro_counties
 from tractshift.operators.measures import (
     PCI_COLUMNS, per_capita_income, POPULATION_HOUSING_COLUMNS, POVERTY_COLUMNS, RACE_COLUMNS,
@@ -159,7 +159,7 @@ def metro_regional_per_capita(spark: SparkSession, tables_dir: str,
 def per_capita_income_measures(spark: SparkSession, tables_dir: str,
                                metros: Iterable[str] = METRO) -> DataFrame:
     """Per capita income of each retained tract, its change and regional ratio."""
-    return _measured(spark, tables_dir, metros).select("geoid10", *PCI_COLUMNS)
+    return C.regional_income_panel(_t(spark, tables_dir), metros).select("geoid10", *PCI_COLUMNS)
 
 
 def income_percent_rank(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
@@ -263,8 +263,9 @@ def classify_change_broad(spark, tables_dir, metros=METRO) -> DataFrame:
 
 
 def classify_income_shift(spark, tables_dir, metros=METRO) -> DataFrame:
-    """Movement of the tract's income relative to the region."""
-    return change_labels(spark, tables_dir, metros).select("geoid10", "catA_pci")
+    """Movement of the tract's income relative to the region (no rank needed)."""
+    return (C.regional_income_panel(_t(spark, tables_dir), metros)
+            .select("geoid10", cat_a_pci(DEFAULT_CONFIG).alias("catA_pci")))
 
 
 def classify_rank_30_70(spark, tables_dir, metros=METRO) -> DataFrame:
