@@ -171,3 +171,21 @@ def test_streams_over_several_deliveries_equal_batch(spark, root):
 
     regional = streams.stream_regional_labels(spark, small, _fresh(), files_per_trigger=1)
     assert_same_rows(regional, duck_for(str(root / "sf0.001")).sql(R.CHANGE_LABELS_SQL))
+
+
+def test_label_streams_read_through_snapshots(spark, root, monkeypatch):
+    from functools import partial
+
+    from tractshift.streaming.cells import KeyedLog
+
+    # A snapshot after every micro-batch, so current labels are read from snapshots.
+    monkeypatch.setattr(streams, "KeyedLog", partial(KeyedLog, snapshot_every=1))
+    small = _deliveries(root / "sf0.001")
+    out = _fresh()
+    labels = streams.stream_change_class(spark, small, out, files_per_trigger=1)
+    assert len(list(Path(out, "labels_snapshots").glob("upto=*"))) == 6
+    assert_same_rows(labels, duck_for(str(root / "sf0.001")).sql(R.CLASSIFY_CHANGE_SQL))
+    out = _fresh()
+    regional = streams.stream_regional_labels(spark, small, out, files_per_trigger=1)
+    assert len(list(Path(out, "labels_snapshots").glob("upto=*"))) == 6
+    assert_same_rows(regional, duck_for(str(root / "sf0.001")).sql(R.CHANGE_LABELS_SQL))
