@@ -111,6 +111,22 @@ def percent_rank_window(df: DataFrame, value_cols: list[str], by: tuple[str, ...
     return _pivot_ranks(long.withColumn("_r", r), key, by, value_cols, prefix)
 
 
+def _range_table(placed: DataFrame) -> DataFrame:
+    """One row per range ``_k`` of one measure: its count, smallest and largest value,
+    the counts at those two values, and the count of all lower ranges."""
+    lower = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    stats = placed.groupBy("_k").agg(
+        F.count(F.lit(1)).alias("_kn"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    ends = (placed.join(F.broadcast(stats.select("_k", "_lo", "_hi")), "_k")
+            .groupBy("_k").agg(F.count(F.when(F.col("_v") == F.col("_lo"), 1)).alias("_at_lo"),
+                               F.count(F.when(F.col("_v") == F.col("_hi"), 1)).alias("_at_hi")))
+    # At most one row per range (``buckets`` rows), so the running count over all of
+    # them is a window on a table of fixed size.
+    return (stats.join(ends, "_k")
+            .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0)))
+            .withColumn("_n", F.sum("_kn").over(Window.partitionBy())))
+
+
 def percent_rank_approx(df: DataFrame, value_cols: list[str], key: str = "geoid10",
                         buckets: int = 4096, rel_error: float = 1e-5, prefix: str = "r_") -> DataFrame:
     """Estimated percent ranks over one region, with no shuffle of the rows themselves.
@@ -122,26 +138,33 @@ def percent_rank_approx(df: DataFrame, value_cols: list[str], key: str = "geoid1
     inside one range, about ``1/buckets + 2 * rel_error`` (below 0.0003 by default), a
     region with few distinct values is ranked exactly, and the estimate never
     decreases as the value grows.
+
+    Rows stay where they are: per measure, the range table (at most ``buckets`` rows,
+    built from partial aggregates) is broadcast and joined on the range index.
+    Returns one row per input row: ``key`` and a ``<prefix><column>`` per value column.
     """
-    long = _long_values(df, value_cols, key, ())
-    valid = long.where(F.col("_v").isNotNull())
-    placed = place(valid, range_splits(valid, buckets, rel_error))
-    grp = ["_m", "_k"]
-    lower = Window.partitionBy("_m").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    stats = (placed.groupBy(*grp).agg(
-                F.count(F.lit(1)).alias("_kn"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-             .withColumn("_off", F.coalesce(F.sum("_kn").over(lower), F.lit(0)))
-             .withColumn("_n", F.sum("_kn").over(Window.partitionBy("_m"))))
-    ends = (placed.join(F.broadcast(stats.select(*grp, "_lo", "_hi")), grp)
-            .groupBy(*grp).agg(F.count(F.when(F.col("_v") == F.col("_lo"), 1)).alias("_at_lo"),
-                               F.count(F.when(F.col("_v") == F.col("_hi"), 1)).alias("_at_hi")))
-    est = placed.join(F.broadcast(stats.join(ends, grp)), grp)
-    inside = (F.col("_kn") - F.col("_at_lo") - F.col("_at_hi")).cast("double")
-    span = F.col("_hi") - F.col("_lo")
-    frac = F.when((span > 0) & (span < F.lit(_INF)), (F.col("_v") - F.col("_lo")) / span).otherwise(0.0)
-    below = (F.when(F.col("_v") == F.col("_lo"), F.col("_off").cast("double"))
-             .when(F.col("_v") == F.col("_hi"), (F.col("_off") + F.col("_kn") - F.col("_at_hi")).cast("double"))
-             .otherwise(F.col("_off") + F.col("_at_lo") + frac * inside))
-    ranked = est.withColumn("_r", ratio(below, (F.col("_n") - 1).cast("double")))
-    ranked = long.join(ranked.select(key, "_m", "_r"), [key, "_m"], "left")
-    return _pivot_ranks(ranked, key, (), value_cols, prefix)
+    values = {c: f"_v_{i}" for i, c in enumerate(value_cols)}
+    wide = df.select(key, *[as_comparable(F.col(c)).cast("double").alias(v) for c, v in values.items()])
+    every = wide.select(F.explode(F.array(*[F.col(v) for v in values.values()])).alias("_v"))
+    splits = range_splits(every.where(F.col("_v").isNotNull()), buckets, rel_error)
+    out = wide
+    for c, v in values.items():
+        placed = place(wide.select(F.col(v).alias("_v")).where(F.col("_v").isNotNull()), splits)
+        table = _range_table(placed).select(*[F.col(x).alias(f"{x}{v}") for x in
+                                              ("_k", "_kn", "_lo", "_hi", "_at_lo", "_at_hi", "_off", "_n")])
+        # A NULL value is placed in the extra range of invalid values, which has no row
+        # in the table, so its rank stays NULL.
+        with_k = place(out.withColumn("_v", F.coalesce(F.col(v), F.lit(float("nan")))), splits, f"_k{v}")
+        out = with_k.join(F.broadcast(table), f"_k{v}", "left")
+        kn, lo, hi = F.col(f"_kn{v}"), F.col(f"_lo{v}"), F.col(f"_hi{v}")
+        at_lo, at_hi, off, n, x = F.col(f"_at_lo{v}"), F.col(f"_at_hi{v}"), F.col(f"_off{v}"), F.col(f"_n{v}"), F.col(v)
+        inside = (kn - at_lo - at_hi).cast("double")
+        span = hi - lo
+        frac = F.when((span > 0) & (span < F.lit(_INF)), (x - lo) / span).otherwise(0.0)
+        below = (F.when(x == lo, off.cast("double"))
+                 .when(x == hi, (off + kn - at_hi).cast("double"))
+                 .otherwise(off + at_lo + frac * inside))
+        rank = F.when(kn.isNotNull(), ratio(below, (n - 1).cast("double")))
+        out = out.withColumn(f"{prefix}{c}", rank).drop(
+            "_v", *[f"{x}{v}" for x in ("_k", "_kn", "_lo", "_hi", "_at_lo", "_at_hi", "_off", "_n")])
+    return out.select(key, *[f"{prefix}{c}" for c in value_cols])
