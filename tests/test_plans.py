@@ -36,3 +36,15 @@ def test_movers_take_the_top_k_before_the_shuffle(spark, root):
     shuffles = [i for i, line in enumerate(final.splitlines()) if "Exchange hashpartitioning(cbsacode" in line]
     assert len(limits) == 2 and shuffles and limits[0] < shuffles[0] < limits[1]
     assert max(r.mover_rank for r in df.collect()) <= 3
+
+
+def test_estimated_rank_shuffles_no_rows(spark):
+    from tractshift.operators.ranking import percent_rank_approx
+
+    df = spark.createDataFrame([(f"t{i}", float(i % 23), float(i % 7)) for i in range(300)],
+                               "geoid10 string, a double, b double")
+    ranked = percent_rank_approx(df, ["a", "b"], buckets=16)
+    assert ranked.count() == 300
+    final = _plan(ranked).split("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("hashpartitioning(_k" in line for line in shuffles)
