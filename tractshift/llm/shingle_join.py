@@ -25,8 +25,10 @@ from tractshift.session import materialize
 
 ALIKE = (80, 100)
 SUBPARTS = 2
-#: Compared with all others that share a signature, in the first and in later rounds.
-PIVOTS = (1, 32)
+#: So many of those that share a signature are compared with all others, in the first and in later rounds.
+PIVOTS = (1, 512)
+#: Shingles are counted in so many classes, to bound what two sets can share.
+CLASSES = 128
 #: Up to so many document ids are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -105,43 +107,64 @@ def _pairs(signed: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
 
 
 def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
-    """signature, key, pivot and place: each key beside the first ``pivots`` keys of its signature.
+    """Pair the keys of each signature (signature, key, root) with its first ``pivots`` keys.
 
-    Works on the sorted stream of a partition and holds no signature's keys together.
-    ``place`` counts the keys of a signature from 0, up to ``pivots``.
+    Keys of one root are not paired.  Works on the sorted stream of a partition and holds no
+    signature's keys together.  ``later`` marks keys beyond the first ``pivots``, which are
+    returned in any case, beside themselves if they have no other pair.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 2), np.int64)  # the last signature's first keys
+        held = np.empty((0, 3), np.int64)  # the last signature's first keys
         for batch in batches:
-            new = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-            rows = np.concatenate([held, new])
+            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
+            other = np.ones(len(rows), bool)
+            other[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1)
+            new = (np.arange(len(rows)) >= len(held))[other]
+            rows = rows[other]
             if not len(rows):
                 continue
-            other = np.ones(len(rows), bool)
-            other[1:] = (rows[1:] != rows[:-1]).any(1)
-            old = np.zeros(len(rows), bool)
-            old[:len(held)] = True
-            rows, old = rows[other], old[other]
             first = np.ones(len(rows), bool)
             first[1:] = rows[1:, 0] != rows[:-1, 0]
-            starts = np.flatnonzero(first)
-            start = starts[np.cumsum(first) - 1]
+            start = np.flatnonzero(first)[np.cumsum(first) - 1]
             place = np.arange(len(rows)) - start
-            parts = []
-            for pivot in range(pivots):
-                at = np.flatnonzero((place > pivot) & ~old)
-                if not len(at):
-                    break
-                parts.append(np.column_stack([rows[at], rows[start[at] + pivot, 1], np.minimum(place[at], pivots)]))
+            alone, parts = new & (place >= pivots), []
+            for pivot in range(min(pivots, int(place.max()))):
+                at = np.flatnonzero((place > pivot) & new)
+                at = at[rows[at, 2] != rows[start[at] + pivot, 2]]
+                alone[at] = False
+                parts.append((at, rows[start[at] + pivot, 1]))
+            parts.append((np.flatnonzero(alone), rows[alone, 1]))
+            at, of = (np.concatenate(c) for c in zip(*parts))
             held = rows[start[-1]:start[-1] + pivots]
-            if parts:
-                out = np.concatenate(parts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in out.T],
-                                                 ["signature", "key", "pivot", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(rows[at, 0]), pa.array(rows[at, 1]), pa.array(of), pa.array(place[at] >= pivots)],
+                                             ["signature", "key", "pivot", "later"])
+
+    return (signed.select("signature", "key", "root").repartition("signature").sortWithinPartitions("signature", "key")
+            .mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
+
 
-    return (signed.repartition("signature").sortWithinPartitions("signature", "key")
-            .mapInArrow(pair, "signature long, key long, pivot long, place long"))
+def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of each document's shingles are in each class."""
+    for batch in batches:
+        counts = [np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) for s in shingle_sets(batch.column(1))]
+        packed = [np.minimum(c, 65535).astype(np.uint16).tobytes() for c in counts]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc", "classes"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b, classes_a, classes_b) that may be alike: a class shares no more than the smaller count."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, CLASSES).astype(np.int64) for c in batch.columns[2:])
+        shared = np.minimum(a, b).sum(1)
+        may = (shared * ALIKE[1] >= (a.sum(1) + b.sum(1) - shared) * ALIKE[0]) | (np.maximum(a, b).max(1, initial=0) == 65535)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may))
 
 
 def pick_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -168,45 +191,42 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     facts = materialize(docs.mapInArrow(_described, "doc_id long, n_shingles long, key long, key2 long"), "sets")
     classes = (facts.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("class")))
-    signed = docs.select("text").mapInArrow(_signed, "signature long, key long")
-    shared = materialize(_with_pivots(signed, PIVOTS[0]), "shared")
+    signed = docs.select("text").mapInArrow(_signed, "signature long, key long").withColumn("root", F.col("key"))
+    pivots = PIVOTS[0]
+    shared = materialize(_with_pivots(signed, pivots), "shared")
 
     keys = shared.select("key").union(shared.select("pivot")).distinct()
     members = materialize(classes.join(keys, "key").select("key", F.col("class").alias("doc_id")), "members")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = pa.array([s.view(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), arrays], ["doc", "shingles"])
-
-    compared = materialize(pick_documents(docs, members).mapInArrow(sets, "doc long, shingles array<long>"), "compared")
-    links, roots, pivots = None, None, PIVOTS[0]
+    classed = materialize(pick_documents(docs, members).mapInArrow(_classed, "doc long, classes binary"), "classed")
+    links, roots = None, members.select("doc_id", F.col("doc_id").alias("root")).limit(0)
     while True:
-        pairs = (shared.select("key", "pivot").distinct()
-                 .join(members.toDF("key", "a"), "key").join(members.toDF("pivot", "b"), "pivot").select("a", "b"))
-        if roots is not None:  # those already in one group need no comparison
-            pairs = (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
-                     .where("coalesce(root_a, a) != coalesce(root_b, b)").select("a", "b"))
-        left, right = compared.toDF("a", "set_a"), compared.toDF("b", "set_b")
+        pairs = (shared.where("key != pivot").select("key", "pivot").distinct()
+                 .join(members.toDF("key", "a"), "key").join(members.toDF("pivot", "b"), "pivot")
+                 .join(classed.toDF("a", "classes_a"), "a").join(classed.toDF("b", "classes_b"), "b")
+                 .select("a", "b", "classes_a", "classes_b").mapInArrow(_possible, "a long, b long"))
+        pairs = materialize(pairs, "pairs")
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        sets = pick_documents(docs, ids).mapInArrow(_sets, "doc long, shingles array<long>")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        alike = (pairs.join(left, "a").join(right, "b")
+        alike = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
                  .where(both * ALIKE[1] >= (F.size("set_a") + F.size("set_b") - both) * ALIKE[0]).select("a", "b"))
-        links = materialize(alike if links is None else links.union(alike), "links")
-        components = connected_components(links)
-        roots = materialize(components.union(components.select("root", "root")).distinct(), "roots")
-
-        # What shares a signature, but isn't in one group and hasn't been compared.
-        rest = (shared.where(F.col("place") >= pivots).select("signature", "key").distinct()
-                .join(members, "key").join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        alike = materialize(alike, "links")
+        if not alike.isEmpty():
+            links = alike if links is None else links.union(alike)
+            found = connected_components(links)
+            roots = materialize(found.union(found.select("root", "root")).distinct().toDF("doc_id", "root"), "roots")
+
+        # Keys that share a signature, but aren't in one group and haven't been compared.
+        rest = (shared.where("later").select("signature", "key").distinct().join(members, "key").join(roots, "doc_id", "left")
                 .select("signature", "key", F.coalesce("root", "doc_id").alias("root")))
         apart = rest.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        rest = materialize(rest.join(apart, "signature", "left_semi").select("signature", "key"), "rest")
+        rest = materialize(rest.join(apart, "signature", "left_semi"), "rest")
         if rest.isEmpty():
             break
         pivots = PIVOTS[1]
         shared = materialize(_with_pivots(rest, pivots), "shared")
 
-    grouped = (classes.join(roots.toDF("class", "root"), "class", "left")
+    grouped = (classes.join(roots.withColumnRenamed("doc_id", "class"), "class", "left")
                .select("key", "key2", F.coalesce("root", "class").alias("component_id")))
     return (facts.join(grouped, ["key", "key2"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
