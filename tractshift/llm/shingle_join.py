@@ -25,8 +25,8 @@ from tractshift.session import materialize
 
 ALIKE = (80, 100)
 SUBPARTS = 2
-#: So many of those that share a signature are compared with all others, in the first and in later rounds.
-PIVOTS = (1, 512)
+#: So many of those that share a signature are compared with all others, in each round, the last for all later ones.
+PIVOTS = (1, 8, 2048)
 #: Shingles are counted in so many classes, to bound what two sets can share.
 CLASSES = 128
 #: Up to so many document ids are broadcast to pick documents; more are joined by shuffle.
@@ -107,23 +107,31 @@ def _pairs(signed: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
 
 
 def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
-    """Pair the keys of each signature (signature, key, root) with its first ``pivots`` keys.
+    """Pair the keys of each signature (signature, weight, key, root) with its first ``pivots`` keys.
 
-    Keys of one root are not paired.  Works on the sorted stream of a partition and holds no
+    Those of most weight are first.  Keys of one root are not paired, nor are those that
+    their ``classes``, where given, tell apart.  Works on the sorted stream of a partition and holds no
     signature's keys together.  ``later`` marks keys beyond the first ``pivots``, which are
     returned in any case, beside themselves if they have no other pair.
     """
 
+    classed = "classes" in signed.columns
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty((0, 3), np.int64)  # the last signature's first keys
+        held_counts = np.empty((0, CLASSES), np.uint16)
         for batch in batches:
-            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
+            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns[:3]])])
+            if classed:
+                counts = np.concatenate([held_counts, _counts(batch.column(3))])
             other = np.ones(len(rows), bool)
             other[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1)
             new = (np.arange(len(rows)) >= len(held))[other]
             rows = rows[other]
             if not len(rows):
                 continue
+            if classed:
+                counts = counts[other]
             first = np.ones(len(rows), bool)
             first[1:] = rows[1:, 0] != rows[:-1, 0]
             start = np.flatnonzero(first)[np.cumsum(first) - 1]
@@ -132,16 +140,20 @@ def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
             for pivot in range(min(pivots, int(place.max()))):
                 at = np.flatnonzero((place > pivot) & new)
                 at = at[rows[at, 2] != rows[start[at] + pivot, 2]]
+                if classed:
+                    at = at[_may_be_alike(counts[at], counts[start[at] + pivot])]
                 alone[at] = False
                 parts.append((at, rows[start[at] + pivot, 1]))
             parts.append((np.flatnonzero(alone), rows[alone, 1]))
             at, of = (np.concatenate(c) for c in zip(*parts))
             held = rows[start[-1]:start[-1] + pivots]
+            if classed:
+                held_counts = counts[start[-1]:start[-1] + pivots]
             yield pa.RecordBatch.from_arrays([pa.array(rows[at, 0]), pa.array(rows[at, 1]), pa.array(of), pa.array(place[at] >= pivots)],
                                              ["signature", "key", "pivot", "later"])
 
-    return (signed.select("signature", "key", "root").repartition("signature").sortWithinPartitions("signature", "key")
-            .mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
+    return (signed.repartition("signature").sortWithinPartitions("signature", F.desc("weight"), "key")
+            .select("signature", "key", "root", *(["classes"] if classed else [])).mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
 
 
 def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +170,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
 
 
+def _counts(classes: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(classes.to_pylist()), np.uint16).reshape(-1, CLASSES)
+
+
+def _may_be_alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets with these counts by class can be alike: a class shares no more than the smaller count."""
+    shared, both = np.minimum(a, b).sum(1, dtype=np.int64), a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)
+    full = np.maximum(a.max(1, initial=0), b.max(1, initial=0)) == 65535  # and may stand for more
+    return (shared * ALIKE[1] >= (both - shared) * ALIKE[0]) | full
+
+
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b, classes_a, classes_b) that may be alike: a class shares no more than the smaller count."""
+    """Those of the pairs (a, b, classes_a, classes_b) that may be alike."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, CLASSES).astype(np.int64) for c in batch.columns[2:])
-        shared = np.minimum(a, b).sum(1)
-        may = (shared * ALIKE[1] >= (a.sum(1) + b.sum(1) - shared) * ALIKE[0]) | (np.maximum(a, b).max(1, initial=0) == 65535)
+        may = _may_be_alike(_counts(batch.column(2)), _counts(batch.column(3)))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may))
 
 
@@ -191,8 +212,9 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     facts = materialize(docs.mapInArrow(_described, "doc_id long, n_shingles long, key long, key2 long"), "sets")
     classes = (facts.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("class")))
-    signed = docs.select("text").mapInArrow(_signed, "signature long, key long").withColumn("root", F.col("key"))
-    pivots = PIVOTS[0]
+    signed = docs.select("text").mapInArrow(_signed, "signature long, key long")
+    signed = signed.withColumns({"root": F.col("key"), "weight": F.lit(0)})
+    pivots, *more = PIVOTS
     shared = materialize(_with_pivots(signed, pivots), "shared")
 
     keys = shared.select("key").union(shared.select("pivot")).distinct()
@@ -223,7 +245,10 @@ def shingle_components(docs: DataFrame) -> DataFrame:
         rest = materialize(rest.join(apart, "signature", "left_semi"), "rest")
         if rest.isEmpty():
             break
-        pivots = PIVOTS[1]
+        # The text that others are copies of shares most signatures; it links them soonest.
+        weights = rest.groupBy("key").agg(F.count("*").alias("weight"))
+        pivots, *more = more or [pivots]
+        rest = (rest.join(weights, "key").join(members, "key").join(classed.withColumnRenamed("doc", "doc_id"), "doc_id"))
         shared = materialize(_with_pivots(rest, pivots), "shared")
 
     grouped = (classes.join(roots.withColumnRenamed("doc_id", "class"), "class", "left")
