@@ -37,7 +37,7 @@ def clean_entry(c: Column | str) -> Column:
 def is_tract_id(c: Column | str) -> Column:
     """True when the value is exactly 11 ASCII digits (state 2, county 3, tract 6)."""
     c = _col(c)
-    return F.coalesce((F.length(c) == 11) & c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{11}\z"), F.lit(False))
 
 
 def utc_instant(text: str) -> Column:

@@ -145,11 +145,11 @@ def percent_rank_approx(df: DataFrame, value_cols: list[str], key: str = "geoid1
     """
     values = {c: f"_v_{i}" for i, c in enumerate(value_cols)}
     wide = df.select(key, *[as_comparable(F.col(c)).cast("double").alias(v) for c, v in values.items()])
-    every = wide.select(F.explode(F.array(*[F.col(v) for v in values.values()])).alias("_v"))
-    splits = range_splits(every.where(F.col("_v").isNotNull()), buckets, rel_error)
     out = wide
     for c, v in values.items():
-        placed = place(wide.select(F.col(v).alias("_v")).where(F.col("_v").isNotNull()), splits)
+        known = wide.select(F.col(v).alias("_v")).where(F.col("_v").isNotNull())
+        splits = range_splits(known, buckets, rel_error)
+        placed = place(known, splits)
         table = _range_table(placed).select(*[F.col(x).alias(f"{x}{v}") for x in
                                               ("_k", "_kn", "_lo", "_hi", "_at_lo", "_at_hi", "_off", "_n")])
         # A NULL value is placed in the extra range of invalid values, which has no row

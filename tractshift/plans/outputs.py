@@ -15,6 +15,7 @@ from tractshift.config import DECENNIAL_YEAR, SURVEY_YEAR
 from tractshift.functions.codes import utc_instant
 from tractshift.operators.classify import LABEL_COLUMNS
 from tractshift.operators.measures import row_measures
+from tractshift.operators.panel import exclude_tracts
 from tractshift.plans import change as C
 from tractshift.plans import jobs
 from tractshift.session import shared_path
@@ -36,8 +37,9 @@ def _ingest(spark, extract: DataFrame, year: int, carry: tuple[str, ...], out: s
     good, bad = split_rows(extract)
     write_partitioned(bad, f"{out}/quarantine", "state")
     cells = current_rows(good, year, carry)
-    write_partitioned(cells, f"{out}/current", "state")
-    return read_partitioned(spark, f"{out}/current", schema)
+    # A partition value that is empty is read back as NULL, so the column itself is kept too.
+    write_partitioned(cells.withColumn("in_state", F.col("state")), f"{out}/current", "in_state")
+    return read_partitioned(spark, f"{out}/current", f"{schema}, in_state string")
 
 
 def ingest_survey_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,11 +119,19 @@ def _fetched_through(t: Tables):
             .select(F.max("m")).scalar())
 
 
+def _deliveries_seen(t: Tables) -> DataFrame:
+    """Rows and latest fetch of every tract of either extract."""
+    rows = (t.acs.select(F.lit("end").alias("extract"), "GEOID", "fetched_at")
+            .unionByName(t.decennial.select(F.lit("base").alias("extract"), "GEOID", "fetched_at")))
+    return rows.groupBy("extract", "GEOID").agg(F.count("*").alias("n_rows"), F.max("fetched_at").alias("latest"))
+
+
 def store_labels(t: Tables, path: str, cutoff: str | None) -> None:
     """Store the measured panel and the labels as of ``cutoff`` (all rows when None),
-    with the fetch time they are complete through."""
+    with the fetch time they are complete through and what was known of each tract."""
     src = t.fetched_until(cutoff) if cutoff else t
     spark = t.acs.sparkSession
+    _deliveries_seen(src).write.mode("overwrite").parquet(f"{path}/seen")
     row_measures(C.retained_panel(src)).write.mode("overwrite").parquet(f"{path}/panel")
     panel = spark.read.parquet(f"{path}/panel")
     labels = C.labels_from_measured(panel).withColumns(
@@ -130,30 +140,30 @@ def store_labels(t: Tables, path: str, cutoff: str | None) -> None:
 
 
 def refresh_labels(spark: SparkSession, t: Tables, stored_path: str, out_path: str) -> DataFrame:
-    """Bring a stored panel and label table up to date with rows fetched after it.
+    """Bring a stored panel and label table up to date with rows that arrived after it.
 
-    Only the panel rows of tracts touched by later rows are recomputed (from all rows
+    A tract has new rows when their number or latest fetch differs from what was stored, so
+    rows fetched long ago count as well.  Only the panel rows of tracts they touch are recomputed (from all rows
     feeding them) and merged into the stored panel by ``geoid10``; ranks, regional
     values and labels are then redone over the merged panel, which is tract-level and
     small next to the extracts.  ``changed`` marks tracts whose labels differ from the
-    stored ones or that are new; tracts no longer retained are removed.  When no row
-    is newer than the stored table, the stored tables are copied unchanged, so a rerun
-    is a no-op.
+    stored ones or that are new; tracts excluded since are removed.  When nothing is new,
+    the stored tables are copied unchanged, so a rerun is a no-op.
     """
     stored = spark.read.parquet(f"{stored_path}/labels")
     panel = spark.read.parquet(f"{stored_path}/panel")
-    through = stored.select(F.max("fetched_through")).scalar()
-    late = Tables(acs=t.acs.where(F.col("fetched_at") > through),
-                  decennial=t.decennial.where(F.col("fetched_at") > through),
-                  crosswalk=t.crosswalk, county_metro=t.county_metro, catalog=t.catalog,
-                  exclusions=t.exclusions, boundaries=t.boundaries)
-    if late.acs.select("fetched_at").unionByName(late.decennial.select("fetched_at")).isEmpty():
+    before = spark.read.parquet(f"{stored_path}/seen").select("extract", "GEOID", "n_rows", "latest")
+    seen = _deliveries_seen(t)
+    seen.write.mode("overwrite").parquet(f"{out_path}/seen")
+    fresh_rows = spark.read.parquet(f"{out_path}/seen").join(before, ["extract", "GEOID", "n_rows", "latest"], "left_anti")
+    retained = exclude_tracts(panel, t.exclusions)
+    if fresh_rows.isEmpty() and panel.join(retained, "geoid10", "left_anti").isEmpty():
         panel.write.mode("overwrite").parquet(f"{out_path}/panel")
         stored.write.mode("overwrite").parquet(f"{out_path}/labels")
         return spark.read.parquet(f"{out_path}/labels")
-    touched = C.touched_tracts(t, late.acs, late.decennial)
+    touched = C.touched_tracts(t, fresh_rows.where("extract = 'end'"), fresh_rows.where("extract = 'base'"))
     fresh = row_measures(C.panel_for_tracts(t, touched))
-    merged = panel.join(touched, "geoid10", "left_anti").unionByName(fresh.select(*panel.columns))
+    merged = retained.join(touched, "geoid10", "left_anti").unionByName(fresh.select(*panel.columns))
     merged.write.mode("overwrite").parquet(f"{out_path}/panel")
     labels = C.labels_from_measured(spark.read.parquet(f"{out_path}/panel"))
     old = stored.select("geoid10", *[F.col(c).alias(f"_old_{c}") for c in LABEL_COLUMNS])

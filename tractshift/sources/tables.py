@@ -47,9 +47,14 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def deliveries(directory: str, name: str) -> str:
+    """Path pattern of a table and its later deliveries, ``<name>-<anything>.parquet``."""
+    return f"{directory.rstrip('/')}/{name}{{,-*}}.parquet"
+
+
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
-    """Read ``<directory>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(f"{directory.rstrip('/')}/{name}.parquet")
+    """Read a table and its later deliveries with the declared schema."""
+    return spark.read.schema(schema_of(name)).parquet(deliveries(directory, name))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | StructType,
