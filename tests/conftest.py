@@ -9,7 +9,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 build_session = __import__("tractshift.session", fromlist=["build_session"]).build_session
 
 TABLES = ["acs_estimates", "decennial_counts", "tract_crosswalk", "county_metro",
-          "variable_catalog", "tract_exclusions", "tract_boundaries"]
+          "variable_catalog", "price_index", "tract_exclusions", "tract_boundaries"]
 
 
 def data_root() -> Path:

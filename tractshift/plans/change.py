@@ -44,6 +44,11 @@ DEFAULT_METROS = DEFAULT_CONFIG.metros
 PANEL_COLUMNS = ["geoid10", *measure_columns(E), *measure_columns(B)]
 
 
+#: What regional values, ranks and labels are computed from.
+LABEL_INPUTS = ("n_agginc00", "n_agginc19", "n_totpop00", "n_totpop19", "n_pci00", "n_pci19",
+                "a_u200pctpov", "c_u200pctpov", "p_ov200pctpov")
+
+
 def _keys(per_metro: bool) -> tuple[str, ...]:
     return ("cbsacode",) if per_metro else ()
 
@@ -108,8 +113,10 @@ def regional_income_panel(t: Tables, metros: Iterable[str] | None = DEFAULT_METR
                           per_metro: bool = False) -> DataFrame:
     """Row measures plus the regional income ratios, without ranks.  The panel feeds
     both the regional total and the rows, so it is written once."""
-    measured = materialize(row_measured_panel(t, metros, per_metro), "measured_panel")
-    return with_regional_income(measured, _keys(per_metro))
+    keys = _keys(per_metro)
+    measured = row_measured_panel(t, metros, per_metro).select(*keys, "geoid10", *LABEL_INPUTS, "a_pci")
+    measured = materialize(measured, "measured_panel")
+    return with_regional_income(measured, keys)
 
 
 def with_income_measures(retained: DataFrame, by: tuple[str, ...] = (),
@@ -153,8 +160,19 @@ def change_labels(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
                   per_metro: bool = False, corrected: bool = False,
                   cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
     """The five labels of every retained tract."""
+    return labels_and_incomes(t, metros, per_metro, corrected, cfg).select(*_keys(per_metro), "geoid10", *LABEL_COLUMNS)
+
+
+def labels_and_incomes(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS,
+                       per_metro: bool = False, corrected: bool = False,
+                       cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The five labels with per capita incomes, their regional ratios and ranks.
+
+    Writes only the dozen columns these need, not the whole measured panel.
+    """
     by = _keys(per_metro)
-    return neighborhood_change(t, metros, per_metro, corrected, cfg).select(*by, "geoid10", *LABEL_COLUMNS)
+    measured = row_measured_panel(t, metros, per_metro, corrected).select(*by, "geoid10", *LABEL_INPUTS)
+    return classify(with_income_measures(materialize(measured, "label_inputs"), by, cfg), cfg, corrected)
 
 
 def label_counts(labels: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

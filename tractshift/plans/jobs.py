@@ -124,6 +124,11 @@ def _measured(spark, tables_dir, metros=METRO, per_metro=False, corrected=False)
     return C.neighborhood_change(_t(spark, tables_dir), metros, per_metro, corrected)
 
 
+def _labelled(spark, tables_dir, metros=METRO, per_metro=False) -> DataFrame:
+    """Labels, per capita incomes and ranks, without the other measures."""
+    return C.labels_and_incomes(_t(spark, tables_dir), metros, per_metro)
+
+
 def _row_measured(spark, tables_dir, metros=METRO, corrected=False) -> DataFrame:
     """Measures that need no regional value, for results that use no rank."""
     return C.row_measured_panel(_t(spark, tables_dir), metros, corrected=corrected)
@@ -164,7 +169,7 @@ def per_capita_income_measures(spark: SparkSession, tables_dir: str,
 
 def income_percent_rank(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """Exact percent rank of per capita income among the retained tracts, per period."""
-    return _measured(spark, tables_dir, metros).select("geoid10", "r_n_pci00", "r_n_pci19")
+    return _labelled(spark, tables_dir, metros).select("geoid10", "r_n_pci00", "r_n_pci19")
 
 
 def income_percent_rank_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +183,7 @@ def income_percent_rank_approx(spark: SparkSession, tables_dir: str) -> DataFram
 
 def metro_income_rank(spark: SparkSession, tables_dir: str, metros: Iterable[str] | None = None) -> DataFrame:
     """Per capita income, regional ratio and rank of every tract within its own metro."""
-    return (_measured(spark, tables_dir, metros, per_metro=True)
+    return (_labelled(spark, tables_dir, metros, per_metro=True)
             .select("cbsacode", "geoid10", "n_pci00", "n_pci19", "y_pci", "r_n_pci00", "r_n_pci19"))
 
 
@@ -194,7 +199,7 @@ def metro_rank_movers(spark: SparkSession, tables_dir: str, metros: Iterable[str
     shuffle, so a metro holding a large share of all tracts sends at most ``k`` rows
     per task.
     """
-    ranks = _measured(spark, tables_dir, metros, per_metro=True)
+    ranks = _labelled(spark, tables_dir, metros, per_metro=True)
     r0, r1 = F.col("r_n_pci00"), F.col("r_n_pci19")
     both = ranks.where(r0.isNotNull() & r1.isNotNull() & ~F.isnan(r0) & ~F.isnan(r1))
     moved = both.select("cbsacode", "geoid10", "r_n_pci00", "r_n_pci19", (r1 - r0).alias("rank_change"))
@@ -234,12 +239,12 @@ def population_housing_change_corrected(spark: SparkSession, tables_dir: str,
 
 def change_labels(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """All five change labels of each retained tract."""
-    return _measured(spark, tables_dir, metros).select("geoid10", *LABEL_COLUMNS)
+    return _labelled(spark, tables_dir, metros).select("geoid10", *LABEL_COLUMNS)
 
 
 def change_labels_corrected(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
     """The five labels with the middle income-band label spelled correctly."""
-    return (_measured(spark, tables_dir, metros)
+    return (_labelled(spark, tables_dir, metros)
             .withColumn("catC_pci", cat_c_pci(DEFAULT_CONFIG, corrected=True))
             .select("geoid10", *LABEL_COLUMNS))
 
@@ -285,7 +290,7 @@ def classify_rank_40_60_corrected(spark, tables_dir, metros=METRO) -> DataFrame:
 
 def national_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five labels of every retained tract of the country, as one region."""
-    return _measured(spark, tables_dir, None).select("geoid10", *LABEL_COLUMNS)
+    return _labelled(spark, tables_dir, None).select("geoid10", *LABEL_COLUMNS)
 
 
 def change_class_counts(spark: SparkSession, tables_dir: str, metros: Iterable[str] = METRO) -> DataFrame:
@@ -300,7 +305,8 @@ def national_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metro_class_counts(spark: SparkSession, tables_dir: str, metros: Iterable[str] | None = None) -> DataFrame:
     """Retained tracts per nine-class label in each metro, with their share of the metro."""
-    labels = _measured(spark, tables_dir, metros, per_metro=True).select("cbsacode", "nc_cats")
+    labels = (C.row_measured_panel(_t(spark, tables_dir), metros, per_metro=True)
+              .select("cbsacode", nc_cats(DEFAULT_CONFIG).alias("nc_cats")))
     counts = labels.groupBy("cbsacode", "nc_cats").agg(F.count(F.lit(1)).alias("n_tracts"))
     totals = counts.groupBy("cbsacode").agg(F.sum("n_tracts").alias("_n"))
     return (counts.join(F.broadcast(totals), "cbsacode")

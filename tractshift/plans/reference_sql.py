@@ -440,3 +440,78 @@ SELECT nc_cats, count(*) AS n_tracts,
        {_strict_sum('n_u200pctpov00')} AS low_income00, {_strict_sum('n_u200pctpov19')} AS low_income19,
        {_strict_sum('n_ov200pctpov00')} AS higher_income00, {_strict_sum('n_ov200pctpov19')} AS higher_income19
 FROM labelled GROUP BY nc_cats""")
+
+PERSISTENT_LOW_INCOME_TRACTS_SQL = labels_sql(extra=f"""
+SELECT geoid10, s_u200pctpov00, s_u200pctpov19 FROM labelled
+WHERE {_nn('s_u200pctpov00')} > 0.4 AND {_nn('s_u200pctpov19')} > 0.4""")
+INFLATION_ADJUSTED_PER_CAPITA_INCOME_SQL = labels_sql(extra=f"""
+SELECT geoid10, n_rpci00, n_rpci19, n_rpci19 - n_rpci00 AS a_rpci, {_div('n_rpci19 - n_rpci00', 'n_rpci00')} AS p_rpci
+FROM (SELECT geoid10, {_div('n_pci00 * p19', 'p99')} AS n_rpci00, {_div('n_pci19 * p19', 'p19')} AS n_rpci19
+      FROM labelled, (SELECT max("index") FILTER (year = 2019) AS p19, max("index") FILTER (year = 1999) AS p99
+                      FROM price_index))""")
+CHANGE_SIGNIFICANCE_SQL = labels_sql(extra=f"""
+SELECT geoid10, nc_cats, a_ov200pctpov, h AS moe_ov200pctpov, abs({_nn('a_ov200pctpov')}) > h AS sig_ov200pctpov,
+       a_u200pctpov, sqrt(u * u + h * h) AS moe_u200pctpov, abs({_nn('a_u200pctpov')}) > sqrt(u * u + h * h) AS sig_u200pctpov
+FROM labelled LEFT JOIN (
+    SELECT GEOID, max(moe) FILTER (variable = 'C17002_008' AND moe >= 0) AS h,
+           max(moe) FILTER (variable = 'C17002_001' AND moe >= 0) AS u
+    FROM (SELECT DISTINCT GEOID, variable, moe FROM acs_estimates WHERE year = 2019
+          QUALIFY rank() OVER (PARTITION BY GEOID, variable ORDER BY fetched_at DESC) = 1)
+    GROUP BY GEOID) ON GEOID = geoid10""")
+
+
+def _group_pair(name: str, x: str, y: str) -> str:
+    known = " AND ".join(f"n_{m}{t} IS NOT NULL" for m in (x, y) for t in ("00", "19"))
+    apart = ", ".join(f"sum(abs(n_{x}{t} / nullif(x{t}, 0) - n_{y}{t} / nullif(y{t}, 0))) / 2 AS d{t}" for t in ("00", "19"))
+    sums = ", ".join(f"sum(n_{m}{t}) OVER (PARTITION BY cbsacode) AS {side}{t}"
+                     for side, m in (("x", x), ("y", y)) for t in ("00", "19"))
+    return f"""
+SELECT m.cbsacode, '{name}' AS pair, count(p.cbsacode) AS n_tracts, d00: any_value(d00), d19: any_value(d19)
+FROM (SELECT DISTINCT trim(cbsacode) AS cbsacode FROM county_metro) m
+LEFT JOIN (SELECT *, {apart.replace(") / 2 AS", ") OVER (PARTITION BY cbsacode) / 2 AS")}
+           FROM (SELECT *, {sums} FROM retained WHERE {known})) p ON p.cbsacode = m.cbsacode
+GROUP BY m.cbsacode"""
+
+
+METRO_SEGREGATION_CHANGE_SQL = panel_ctes(None, tag=True) + " UNION ALL ".join((
+    _group_pair("black_white", "nlblk", "nlwt"), _group_pair("latino_white", "lat", "nlwt"),
+    _group_pair("low_higher_income", "u200pctpov", "ov200pctpov")))
+
+
+def _residents(m: str, universe: str) -> str:
+    known = " AND ".join(f"n_{s}{t} IS NOT NULL" for s in (m, universe) for t in ("00", "19"))
+    n, u = ({t: f"coalesce(sum(n_{s}{t}) FILTER ({known}), 0)" for t in ("00", "19")} for s in (m, universe))
+    return f"""
+SELECT nc_cats_br, '{m}' AS measure, count(*) FILTER ({known}) AS n_tracts, {n['00']} AS n00, {n['19']} AS n19,
+       {_div(n['00'], u['00'])} AS s00, {_div(n['19'], u['19'])} AS s19
+FROM labelled GROUP BY nc_cats_br"""
+
+
+RACE_TENURE_BY_CHANGE_CLASS_SQL = labels_sql(extra=" UNION ALL ".join(
+    [_residents(m, "totpopraceth") for m in ("nlwt", "nlblk", "nlamin", "nlasi", "nlhp", "nlso", "nl2om", "lat")]
+    + [_residents(m, "huten") for m in ("huown", "hurent")]))
+PLACE_CHANGE_SUMMARY_SQL = labels_sql(extra=f"""
+SELECT left(geoid10, 2) AS state, placefp10, count(*) AS n_tracts,
+       {_strict_sum('n_totpop00')} AS totpop00, {_strict_sum('n_totpop19')} AS totpop19,
+       count(*) FILTER (nc_cats_br = 'economic decline with abandonment') AS n_abandonment,
+       count(*) FILTER (nc_cats_br = 'economic decline with low income concentration') AS n_concentration,
+       count(*) FILTER (nc_cats_br = 'economic expansion with displacement') AS n_displacement,
+       count(*) FILTER (nc_cats_br = 'economic expansion with overall growth') AS n_growth,
+       count(*) FILTER (nc_cats_br = 'other') AS n_other
+FROM labelled LEFT JOIN (
+    SELECT trtid10, placefp10 FROM tract_crosswalk WHERE placefp10 IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trtid10 ORDER BY weight DESC, trtid00) = 1) ON trtid10 = geoid10
+GROUP BY ALL""")
+
+
+def _profile(c: str) -> str:
+    value = _q(c)
+    return f"""
+SELECT '{c}' AS column_name, count(*) FILTER (isfinite({value})) AS n_finite, count(*) - count({value}) AS n_null,
+       count(*) FILTER (NOT isfinite({value})) AS n_nonfinite, min({value}) FILTER (isfinite({value})) AS min_value,
+       median({value}) FILTER (isfinite({value})) AS median_value, max({value}) FILTER (isfinite({value})) AS max_value
+FROM labelled"""
+
+
+DATASET_PROFILE_SQL = labels_sql(extra=" UNION ALL ".join(
+    _profile(c) for c in [*(f"n_{stem}{t}" for t in ("19", "00") for stem in STEMS), *RESULT_DERIVED_COLUMNS]))

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
         "centraloutlyingcounty string"
     ),
     "variable_catalog": "name string, label string, concept string, dataset string, year int",
+    "price_index": "year bigint, index double",
     "tract_exclusions": "geoid10 string",
     "tract_boundaries": (
         "GEOID string, STATEFP string, COUNTYFP string, TRACTCE string, NAMELSAD string, "
