@@ -157,11 +157,21 @@ def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
 
 
 def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of each document's shingles are in each class."""
+    """How many of each document's shingles are in each class, and in each of finer classes.
+
+    Of these there is one for two to four shingles, a power of two of them, so that long texts
+    that share only a part are told apart as well as short ones.
+    """
+    def count(shingles: np.ndarray, classes: int, most: int) -> np.ndarray:
+        return np.minimum(np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes), most)
+
     for batch in batches:
-        counts = [np.bincount((s % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES) for s in shingle_sets(batch.column(1))]
-        packed = [np.minimum(c, 65535).astype(np.uint16).tobytes() for c in counts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["doc", "classes"])
+        packed, fine = [], []
+        for shingles in shingle_sets(batch.column(1)):
+            packed.append(count(shingles, CLASSES, 65535).astype(np.uint16).tobytes())
+            fine.append(count(shingles, 1 << (len(shingles) // 4).bit_length(), 255).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(fine, pa.binary())],
+                                         ["doc", "classes", "fine"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +187,7 @@ def _counts(classes: pa.Array) -> np.ndarray:
 def _may_be_alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether sets with these counts by class can be alike: a class shares no more than the smaller count."""
     shared, both = np.minimum(a, b).sum(1, dtype=np.int64), a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)
-    full = np.maximum(a.max(1, initial=0), b.max(1, initial=0)) == 65535  # and may stand for more
+    full = np.maximum(a.max(1, initial=0), b.max(1, initial=0)) >= 65535  # and may stand for more
     return (shared * ALIKE[1] >= (both - shared) * ALIKE[0]) | full
 
 
@@ -188,6 +198,21 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may))
 
 
+def _closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the pairs (a, b, fine_a, fine_b) that may be alike, by as many classes as both have."""
+    def folded(counts: pa.Scalar, classes: int) -> np.ndarray:
+        some = np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
+        some[some == 255] = 65535  # and may stand for more
+        return some.reshape(-1, classes).sum(0, keepdims=True)
+
+    for batch in batches:
+        may = []
+        for a, b in zip(batch.column(2), batch.column(3)):
+            classes = min(a.as_buffer().size, b.as_buffer().size)
+            may.append(bool(_may_be_alike(folded(a, classes), folded(b, classes))[0]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+
 def pick_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (or isn't, with "left_anti").
 
@@ -219,13 +244,16 @@ def shingle_components(docs: DataFrame) -> DataFrame:
 
     keys = shared.select("key").union(shared.select("pivot")).distinct()
     members = materialize(classes.join(keys, "key").select("key", F.col("class").alias("doc_id")), "members")
-    classed = materialize(pick_documents(docs, members).mapInArrow(_classed, "doc long, classes binary"), "classed")
+    classed = materialize(pick_documents(docs, members).mapInArrow(_classed, "doc long, classes binary, fine binary"), "classed")
+    classed, fine = classed.select("doc", "classes"), classed.select("doc", "fine")
     links, roots = None, members.select("doc_id", F.col("doc_id").alias("root")).limit(0)
     while True:
         pairs = (shared.where("key != pivot").select("key", "pivot").distinct()
                  .join(members.toDF("key", "a"), "key").join(members.toDF("pivot", "b"), "pivot")
                  .join(classed.toDF("a", "classes_a"), "a").join(classed.toDF("b", "classes_b"), "b")
                  .select("a", "b", "classes_a", "classes_b").mapInArrow(_possible, "a long, b long"))
+        pairs = (pairs.join(fine.toDF("a", "fine_a"), "a").join(fine.toDF("b", "fine_b"), "b")
+                 .select("a", "b", "fine_a", "fine_b").mapInArrow(_closer, "a long, b long"))
         pairs = materialize(pairs, "pairs")
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         sets = pick_documents(docs, ids).mapInArrow(_sets, "doc long, shingles array<long>")
