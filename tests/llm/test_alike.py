@@ -95,7 +95,8 @@ def test_vector_search_against_brute_force(spark):
     x[100:140] = x[100]  # a common vector: ties go to smaller ids
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     odd = [(5000, None), (5100, [0.0] * 16), (5200, [float("nan")] + [1.0] * 15), (5300, [None] + [1.0] * 15), (5400, [1.0])]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    repeated = [rows[101]] * 30  # one row delivered often is one answer
+    vectors = spark.createDataFrame(rows + repeated + odd, "vec_id long, embedding array<float>")
     found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), part_rows=400, block_rows=200).collect()
     hits, exact = 0, x.astype(float)
     for query in range(0, 3000, 100):

@@ -120,6 +120,14 @@ def fit_router(vectors: DataFrame, parts: int, sample: int = 8192, degree: int =
     return Router(x.shape[1], parts).fit(x, goal / goal.sum(1, keepdims=True))
 
 
+def once(rows: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and ids without repeats of an id with the same vector."""
+    if len(np.unique(ids)) == len(ids):
+        return rows, ids
+    _, first = np.unique(np.column_stack([ids.astype(np.int64), rows.view(np.int64)]), axis=0, return_index=True)
+    return rows[first], ids[first]
+
+
 def nearest(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """ids and exact distances of the ``k`` rows nearest to each query, ties to smaller ids.
 
@@ -194,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, mass
         if not len(queries) or not len(rows):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         own = queries["vec_id"].to_numpy()
-        found = nearest(matrix(queries), matrix(rows), own, rows["vec_id"].to_numpy(), k)
+        held, ids = once(matrix(rows), rows["vec_id"].to_numpy())
+        found = nearest(matrix(queries), held, own, ids, k)
         return pa.table({"query_id": np.repeat(own, [len(ids) for ids, _ in found]),
                          "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([s for _, s in found])})
 
