@@ -122,9 +122,24 @@ def test_each_speaker_gets_the_dialogue(spark):
              (1, 300, "ann", "Bye"), (2, 0, "system", "Alone")]
     rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     by = {(r.speaker, r.part): r for r in rows}
-    assert set(by) == {("ann", 0), ("bob", 0), ("unknown", 0), ("ann", 1)}
+    assert set(by) == {(who, part) for who in ("ann", "bob", "unknown") for part in (0, 1)} and len(rows) == 6
     ann = by["ann", 0]
     assert ann.text == ("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
                         "<|im_start|>user name=bob\n<|im_end|>\n<|im_start|>user name=unknown\nYo<|im_end|>\n")
     assert [ann.text[m.start:m.start + m.length] for m in ann.masks] == ["Hi<|im_end|>"]
     assert (ann.n_turns, ann.n_own) == (4, 1)
+    assert by["bob", 1].text == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=ann\nBye<|im_end|>\n"
+    assert (by["bob", 1].masks, by["bob", 1].n_turns, by["bob", 1].n_own) == ([], 2, 0)
+
+
+def test_long_dialogues_are_whole_for_each_speaker(spark):
+    # Made-up turns: cyd speaks only at first, and instructions change on the way.
+    turns = [(c, i, "cyd" if i < 3 else "system" if i in (5, 600) else "ann" if i % 2 else "bob", f"t{i}.") for c in (7, None) for i in range(1000)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert len(rows) == 2 * 3 * 4
+    for conv in (7, None):
+        for who in ("ann", "bob", "cyd"):
+            own = sorted((r for r in rows if (r.conv_id, r.speaker) == (conv, who)), key=lambda r: r.part)
+            said = [[int(t.split(".")[0]) for t in r.text.split("\nt")[1:]] for r in own]
+            assert said == [[*range(256)], [5, *range(256, 512)], [5, *range(512, 768)], [5, 600, *range(768, 1000)]]
+            assert sum(r.n_own for r in own) == sum(t[0] == conv and t[2] == who for t in turns)

@@ -23,16 +23,28 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
     their closing mark, the only ones to learn from.
 
     A conversation goes on in a new part every ``turns_per_part`` turn numbers, so one of any
-    length is rendered whole, but never by one task; a part is rendered for those who
-    speak in it.  A null turn number comes first, in part 0; a null role is the speaker ``unknown``;
-    a null text is an empty turn.  Turns delivered twice count once.  Instructions alone
-    give no row.
+    length is rendered whole, but never by one task.  Every part is rendered for everyone who
+    speaks anywhere in the conversation, and begins with the instructions of the parts before
+    it, which ``n_turns`` counts too.  A null turn number comes first, in part 0; a null role is
+    the speaker ``unknown``; a null text is an empty turn.  Turns delivered twice count once.
+    Instructions alone give no row.
     """
     turns = turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"),
         F.struct("turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("one"))
-    parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("one")).alias("turns"))
-    speakers = F.filter(F.array_distinct(F.col("turns.role")), lambda role: role != SYSTEM)
+    # What the parts of a longer conversation share goes to each of them as one more row.
+    role = F.col("one.role")
+    shared = turns.groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"), F.collect_set(F.when(role != SYSTEM, role)).alias("speakers"),
+        F.collect_set(F.when(role == SYSTEM, F.struct("part", "one"))).alias("told"))
+    shared = shared.where(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "speakers", "told")
+    earlier = F.transform(F.filter("told", lambda one: one["part"] < F.col("part")), lambda one: one["one"])
+    shared = shared.select("conv_id", "part", "speakers", earlier.alias("told"))
+    parts = turns.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part").agg(
+        F.collect_set("one").alias("own"), F.first("speakers", ignorenulls=True).alias("speakers"),
+        F.first("told", ignorenulls=True).alias("told"))
+    parts = parts.withColumn("turns", F.concat(F.array_sort(F.coalesce("told", F.array())), F.array_sort("own")))
+    speakers = F.coalesce("speakers", F.filter(F.array_distinct(F.col("own.role")), lambda role: role != SYSTEM))
     parts = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
 
     def rendered(one):
