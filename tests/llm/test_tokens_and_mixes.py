@@ -108,11 +108,13 @@ def test_mix_reaches_its_targets(spark):
 
 def test_page_rules(spark):
     urls = ["http://a.example.com/en/x", "https://WWW.Example.com/en/?q", "http://b.com/", "http://b.com", "http://notnet/es/",
-            "http://x.net/es/1", "http://x.net/es", "http://x.org/login/1", "x.net/fr/", None, "http://casino.org/", "ftp://m.casino-a.org#://c.com/"]
+            "http://x.net/es/1", "http://x.net/es", "http://x.org/login/1", "x.net/fr/", None, "http://casino.org/", "ftp://m.casino-a.org#://c.com/",
+            "http://good.org?ref=a.net/fr/", "http://good.org/?ref=a.net/fr/"]
     pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id long, url string, host string")
     rows = {r.page_id: r for r in filter_urls(pages).collect()}
     assert [rows[i].rule for i in range(12)] == ["example.com/en/", "www.example.com/en/", "com/", None, None, "net/es/", *[None] * 6]
     assert [rows[i].verdict for i in range(12)] == ["block", "allow", "allow", "allow", "allow", "block", "allow", "block", "allow", "allow", "allow", "block"]
+    assert [(rows[i].host, rows[i].rule, rows[i].verdict) for i in (12, 13)] == [("good.org", None, "allow")] * 2
     assert (rows[1].host, rows[1].path, rows[8].host, rows[11].host, rows[11].path) == ("www.example.com", "/en/", "", "m.casino-a.org", "")
 
 

@@ -46,10 +46,10 @@ def rule_words(rule: str) -> list[str]:
 
 
 def rule_pattern(rule: str) -> str:
-    """A regular expression over ``.host/path?query``."""
+    """A regular expression over ``.host/path``, or ``.host/path?query`` for a pattern."""
     if rule.startswith("*"):
         return "(?s)^" + ".*".join(map(_literal, rule.split("*")))
-    return r"^[^/]*\." + _literal(rule)
+    return r"^[^/?]*\." + _literal(rule)
 
 
 def _literal(text: str) -> str:
@@ -89,7 +89,8 @@ def filter_urls(pages: DataFrame, site_rules: tuple[tuple[str, str], ...] = SITE
 
     fetched = F.flatten(F.transform(F.array_union(_words(F.col("address")), F.array(F.lit(""))),
                                     lambda word: F.filter(F.get(index, (F.crc32(word) % _SHELVES).cast("int")), lambda r: r["word"] == word)))
-    fits = F.filter(fetched, lambda r: F.rlike(F.col("address"), r["pattern"]))
+    page = F.concat(F.lit("."), F.col("host"), F.col("path"))
+    fits = F.filter(fetched, lambda r: F.rlike(F.when(r["site"], page).otherwise(F.col("address")), r["pattern"]))
     rows = rows.withColumn("fits", fits)
 
     def longest(site: bool) -> Column:
