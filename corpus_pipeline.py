@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractshift.llm.labelled import remainder
 from tractshift.llm.language import UNDETERMINED, fit_language, identify_language
 from tractshift.llm.mixing import mix_documents
-from tractshift.llm.packing import pack_documents
+from tractshift.llm.packing import in_stored_order, pack_documents
 from tractshift.llm.quality import fit_quality, score_quality
 from tractshift.llm.shingle_join import pick_documents, shingle_components
 from tractshift.session import materialize
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut the mixed documents into sequences of 1,024 tokens."""
-    return pack_documents(docs)
+    """Cut the mixed documents into sequences of 1,024 tokens that keep the training order."""
+    return pack_documents(in_stored_order(docs, "row"), order="row")
 
 
 STAGES = [("quality", keep_good), ("language", keep_identified), ("near duplicates", keep_one_of_alike),

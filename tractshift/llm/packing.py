@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +22,33 @@ from tractshift.llm import tokenizer
 from tractshift.session import materialize
 
 END_ID = 0
+#: The mixture of ordered documents is followed in stretches of so many windows.
+STRETCH = 32
+#: Ordered documents are dealt to blocks in slices, about so many for each block.
+SLICES = 64
 PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, source, n_tokens and the ids, two little-endian bytes each if they fit, with ``END_ID``."""
+def in_stored_order(docs: DataFrame, name: str = "row") -> DataFrame:
+    """``docs`` with the number of each row, from 0, in the order in which a table was written.
+
+    Spark reads the files of a table in any order; their names and the rows' places in them
+    keep the order of the write.  Rows that aren't read from Parquet files are written first.
+    """
+    try:
+        rows = docs.select("*", "_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        rows = materialize(docs, "ordered").select("*", "_metadata.file_name", "_metadata.row_index")
+    earlier = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file_name").agg((F.max("row_index") + 1).alias("size"))  # one row for each file
+    files = files.select(F.col("file_name").alias("file"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    return (rows.join(F.broadcast(files), F.col("file_name") == F.col("file"))
+            .select(*[rows[c] for c in docs.columns], (F.col("before") + F.col("row_index")).alias(name)))
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, order: str = "doc_id") -> DataFrame:
+    """doc_id, source, n_tokens, the ids, two little-endian bytes each if they fit, with ``END_ID``, and ``order`` as place."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer.load(tokenizer_path)
@@ -35,10 +57,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ids = [np.append(bpe.encode(text.as_py() or ""), END_ID).astype(kind) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "source", "n_tokens", "ids"])
+                 pa.array([x.tobytes() for x in ids], pa.binary()), batch.column(3)], ["doc_id", "source", "n_tokens", "ids", "place"])
+
+    return docs.select(F.col("doc_id").cast("long"), "source", "text", F.col(order).cast("long").alias("place")).mapInArrow(
+        encode, "doc_id long, source string, n_tokens long, ids binary, place long")
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "source", "text").mapInArrow(
-        encode, "doc_id long, source string, n_tokens long, ids binary")
+
+def follow_order(tokens: DataFrame, total: int, n_blocks: int) -> DataFrame:
+    """``tokens`` with their block: each holds a range of places, with about as many tokens as the others."""
+    low, high = tokens.agg(F.min("place"), F.max("place")).first()
+    width = ((high or 0) - (low or 0)) // (SLICES * n_blocks) + 1
+    of = F.expr(f"(coalesce(place, {high or 0}) - {low or 0}) div {width}")
+    earlier = F.sum("size").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
+    slices = tokens.groupBy(of.alias("slice")).agg(F.sum("n_tokens").alias("size")).withColumn("before", F.coalesce(earlier, F.lit(0)))
+    slices = materialize(slices.selectExpr("slice", f"before div {-(-total // n_blocks) or 1} block"), "slices")
+    return tokens.withColumn("slice", of).join(slices, "slice").drop("slice")
 
 
 def _id_type(bpe: tokenizer.ByteBpe) -> str:
@@ -61,6 +94,17 @@ def round_robin(sources: np.ndarray, lengths: np.ndarray, quantum: np.ndarray, c
     return queued[np.lexsort((np.arange(len(queued)), of, np.maximum(due, 0)))]
 
 
+def by_stretch(sources: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    """The order of round-robin within each stretch of ``STRETCH`` windows, by the stretch's own proportions."""
+    stretch = (np.cumsum(lengths) - lengths) // (STRETCH * window)
+    found = []
+    for rows in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(stretch)) + 1):
+        held = np.bincount(sources[rows], lengths[rows])
+        quantum = np.maximum(held / held.sum(), 1e-9) * window
+        found.append(rows[round_robin(sources[rows], lengths[rows], quantum, np.zeros(len(held)))])
+    return np.concatenate(found)
+
+
 def sequence_lengths(total: int, window: int) -> np.ndarray:
     """Full windows, then the rest in powers of two, which need no padding."""
     rest = total % window
@@ -69,7 +113,7 @@ def sequence_lengths(total: int, window: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, window: int = 1024, weights: dict[str, float] | None = None,
-                   block_tokens: int = 1 << 22, tokenizer_path: str | None = None) -> DataFrame:
+                   block_tokens: int = 1 << 22, tokenizer_path: str | None = None, order: str | None = None) -> DataFrame:
     """Cut the tokens of all documents into sequences of ``window`` tokens.
 
     A document's tokens are its text's ids followed by id 0.  ``weights`` gives the target
@@ -81,15 +125,26 @@ def pack_documents(docs: DataFrame, window: int = 1024, weights: dict[str, float
     are powers of two.
 
     Documents are dealt to blocks of about ``block_tokens`` tokens by a hash of their id,
-    so a source or copy of any size spreads over all of them; one task packs one block.
+    so a source of any size spreads over all of them; one task packs one block.  All rows
+    of one id are in one block.
+
+    ``order`` names a column of whole numbers without large gaps, such as row numbers, that
+    the sequences shall follow.  Blocks then hold ranges of it, and queues are in its order.
+    Without ``weights`` the proportions are also those of the order: each source's share is
+    that of the next ``STRETCH`` windows, so a mixture that changes over the run still does,
+    and the copies of a repeated document stay as far apart as they were.
+
     A null text is packed as its end id alone, a null source is a source of its own, and a
     repeated row is packed again.  No documents give no pieces.
     """
     path = tokenizer_path or tokenizer.default_path()
-    tokens = materialize(encode_documents(docs, path), "tokens")
+    tokens = materialize(encode_documents(docs, path, order or "doc_id"), "tokens")
     total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     n_blocks = -(-total // block_tokens) or 1
-    tokens = tokens.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
+    if order:
+        tokens = follow_order(tokens, total, n_blocks)
+    else:
+        tokens = tokens.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
     queues = tokens.groupBy("block", "source").agg(F.sum("n_tokens").alias("queue_tokens"))
     blocks = queues.groupBy("block").agg(F.sum("queue_tokens").alias("block_tokens"))
@@ -113,21 +168,24 @@ def pack_documents(docs: DataFrame, window: int = 1024, weights: dict[str, float
     credits = materialize(credits, "credits")
 
     def pack(docs: pa.Table, credits: pa.Table) -> pa.Table:
-        docs = docs.sort_by([("doc_id", "ascending"), ("n_tokens", "ascending")]).combine_chunks()
+        docs = docs.sort_by([("place", "ascending"), ("doc_id", "ascending"), ("n_tokens", "ascending")]).combine_chunks()
         queue = {s: i for i, s in enumerate(credits["source"].to_pylist())}
         of = np.array([queue[s] for s in docs["source"].to_pylist()])
         lengths = docs["n_tokens"].to_numpy()
-        quantum = np.maximum(credits["share"].to_numpy(), 1e-9) * window
-        order = round_robin(of, lengths, quantum, credits["credit"].to_numpy())
-        ends = np.cumsum(lengths[order])
+        if order and not weights:
+            served = by_stretch(of, lengths, window)
+        else:
+            quantum = np.maximum(credits["share"].to_numpy(), 1e-9) * window
+            served = round_robin(of, lengths, quantum, credits["credit"].to_numpy())
+        ends = np.cumsum(lengths[served])
         sizes = sequence_lengths(int(ends[-1]), window)
         cuts = np.cumsum(sizes)
         stops = np.union1d(ends, cuts)
         starts = np.concatenate([[0], stops[:-1]])
         place = np.searchsorted(ends, starts, "right")
         sequence = np.searchsorted(cuts, starts, "right")
-        row = order[place]
-        start = starts - (ends - lengths[order])[place]
+        row = served[place]
+        start = starts - (ends - lengths[served])[place]
         length = stops - starts
         kind = _id_type(tokenizer.load(path))
         ids, crcs, held, current = docs["ids"], [], -1, b""
