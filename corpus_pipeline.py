@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tractshift.llm.labelled import remainder
-from tractshift.llm.language import UNDETERMINED, fit_language, identify_language
+from tractshift.llm.language import fit_language, in_no_language
 from tractshift.llm.mixing import mix_documents
 from tractshift.llm.packing import in_stored_order, pack_documents
 from tractshift.llm.quality import fit_quality, score_quality
@@ -26,9 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language."""
-    found = identify_language(docs, fit_language(docs.where(remainder(4) != 2)))
-    unknown = materialize(found.where(found.lang_pred == UNDETERMINED), "unknown")
+    """Drop documents that are in no language, or surely not in the one stated."""
+    unknown = materialize(in_no_language(docs, fit_language(docs.where(remainder(4) != 2))), "unknown")
     return pick_documents(docs, unknown, "left_anti").select(docs.columns)
 
 

@@ -1,8 +1,12 @@
 """The stages from raw documents to packed sequences, on small made-up corpora."""
 
+import random
+
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from tests.llm.test_text_models import ENGLISH, GERMAN
 from tractshift.llm.packing import pack_documents
 from tractshift.session import materialize
 
@@ -32,3 +36,20 @@ def test_blocks_hold_ranges_of_the_order(spark):
     rows = pack_documents(docs, window=64, block_tokens=1500, order="at").where("start = 0").orderBy("sequence_id", "offset").collect()
     turns = [[i for i, r in enumerate(rows) if r.doc_id == doc] for doc in range(100)]
     assert all(len(t) == 3 and min(np.diff(t)) > 30 for t in turns)
+
+
+def test_language_stage_drops_what_the_network_contradicts(spark):
+    random.seed(5)
+
+    def text(words, n=60):
+        return " ".join(random.choices(words, k=n))
+
+    # Made-up texts; those from 1000 on are wrongly labelled, in two languages, too short to tell, and without a letter.
+    clean = [(i, text(GERMAN if i % 2 else ENGLISH), "de" if i % 2 else "en") for i in range(400)] + [(400, text(GERMAN), None), (401, text(ENGLISH), "nl")]
+    odd = [(1000, text(GERMAN, 300), "en"), (1001, text(GERMAN, 300) + text(ENGLISH, 300), None), (1002, "wasser", "en"), (1003, "12 + 3", "en"), (1004, None, "de")]
+    docs = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string")
+    kept = pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {*range(402), 1002}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in pipeline.keep_identified(spark, unlabelled, "").collect()} == {*range(402), 1000, 1001, 1002}

@@ -20,6 +20,10 @@ from tractshift.llm.words import blocks
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 UNDETERMINED = "und"
+#: From the first score on an answer outweighs the language stated; below the second there is none.
+SURE, UNCLEAR = 0.95, 0.6
+#: Windows from which a language can be learned.
+ENOUGH = 100
 
 # Bytes are told apart as letters without case and as single bytes of other scripts;
 # digits, marks and white space are all 0.
@@ -47,6 +51,7 @@ class ByteNetwork:
     def __init__(self, languages: list[str], filters: int = 16, seed: int = 7):
         random = np.random.default_rng(seed)
         self.languages, self.n = languages, filters
+        self.learned: list[str] = []  # those of the languages with enough examples to be told from others
         self.filters = [random.normal(0, 0.3, (w, KINDS, filters)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros(len(WIDTHS) * filters, np.float32)
         self.out = random.normal(0, 0.1, (len(WIDTHS) * filters, len(languages))).astype(np.float32)
@@ -134,11 +139,12 @@ def fit_language(docs: DataFrame, per_language: int = 600, windows_each: int = 4
     languages = sorted(rows["lang"].unique())
     codes = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, WINDOW)
     network = ByteNetwork(languages)
+    network.learned = [lang for lang in languages if (rows["lang"] == lang).sum() >= ENOUGH]
     return network.fit(codes, np.searchsorted(languages, rows["lang"])) if languages else network
 
 
-def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """doc_id, lang_pred and score (0 to 1) for each row of ``docs``, by its whole text.
+def identify_language(docs: DataFrame, network: ByteNetwork, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, lang_pred and score (0 to 1) for each row of ``docs``, by its whole text, and the columns ``keep``.
 
     A null text or one without a letter is ``und`` with score 0, as is every text when the
     network knows no language.
@@ -163,11 +169,29 @@ def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             score = np.where(weight > 0, total.max(1, initial=0) / np.maximum(weight, 1e-9), 0)
             best = np.where(weight > 0, best, len(names) - 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([names[b] for b in best], pa.string()), pa.array(np.minimum(score, 1.0))],
-                ["doc_id", "lang_pred", "score"])
+                [batch.column(0), pa.array([names[b] for b in best], pa.string()), pa.array(np.minimum(score, 1.0)), *batch.columns[2:]],
+                ["doc_id", "lang_pred", "score", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        identified, "doc_id long, lang_pred string, score double")
+    kept = "".join(f", {c} {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInArrow(
+        identified, "doc_id long, lang_pred string, score double" + kept)
+
+
+def in_no_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
+    """doc_id of the rows of ``docs`` (doc_id, text, lang) whose text isn't in the language stated, or in none.
+
+    These are texts without a letter and, among those of ``WINDOW`` characters or more, as
+    shorter ones say too little: texts surely in another language than ``lang``, and texts in
+    which no language has a clear majority, unless it is ``lang`` that leads.  A language of
+    which the network has seen little can't be contradicted.  If it knows none, only texts
+    without a letter are returned.
+    """
+    if not network.languages:
+        return docs.where(~F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))).select("doc_id")
+    found = identify_language(docs.withColumn("n_chars", F.length("text")), network, ("lang", "n_chars"))
+    other = F.col("lang").isin(network.learned) & (F.col("lang") != F.col("lang_pred"))
+    doubtful = (other & (F.col("score") >= SURE)) | ((other | F.col("lang").isNull()) & (F.col("score") < UNCLEAR))
+    return found.where((F.col("lang_pred") == UNDETERMINED) | (doubtful & (F.col("n_chars") >= WINDOW))).select("doc_id")
 
 
 def classify_language(docs: DataFrame) -> DataFrame:
