@@ -2,39 +2,43 @@
 
 Each stage takes (spark, docs, tables) and works on all that the one before it kept; its
 result is written as Parquet and read again as the next one's ``docs``.  All but the last
-return the columns of ``documents``.
+return the columns of ``documents``.  Documents without a doc_id are told apart by their text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractshift.llm.ids import document_id, one_of_each, without
 from tractshift.llm.labelled import remainder
 from tractshift.llm.language import fit_language, in_no_language
 from tractshift.llm.mixing import mix_documents
 from tractshift.llm.packing import in_stored_order, pack_documents
 from tractshift.llm.quality import fit_quality, score_quality
-from tractshift.llm.shingle_join import pick_documents, shingle_components
+from tractshift.llm.shingle_join import shingle_components
 from tractshift.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of poor quality, by a model of two thirds of ``labels``."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(remainder(3) != 1)
-    poor = score_quality(docs, fit_quality(docs, labels)).where("predicted = 0")
-    return pick_documents(docs, materialize(poor, "poor"), "left_anti").select(docs.columns)
+    named = docs.withColumn("doc_id", document_id())
+    poor = score_quality(named, fit_quality(docs, labels)).where("predicted = 0")
+    return without(docs, materialize(poor, "poor"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are in no language, or surely not in the one stated."""
-    unknown = materialize(in_no_language(docs, fit_language(docs.where(remainder(4) != 2))), "unknown")
-    return pick_documents(docs, unknown, "left_anti").select(docs.columns)
+    named = docs.withColumn("doc_id", document_id())
+    unknown = in_no_language(named, fit_language(named.where(remainder(4) != 2)))
+    return without(docs, materialize(unknown, "unknown"))
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its word 5-shingles."""
-    others = materialize(shingle_components(docs).where("doc_id != component_id"), "others")
-    return pick_documents(docs, others, "left_anti").select(docs.columns)
+    """Keep the first document of each group that shares 80% of its word 5-shingles, once."""
+    docs = one_of_each(docs)
+    others = shingle_components(docs.withColumn("doc_id", document_id())).where("doc_id != component_id")
+    return without(docs, materialize(others, "others"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -53,3 +53,19 @@ def test_language_stage_drops_what_the_network_contradicts(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(402), 1002}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.doc_id for r in pipeline.keep_identified(spark, unlabelled, "").collect()} == {*range(402), 1000, 1001, 1002}
+
+
+def test_repeated_rows_and_null_ids(spark):
+    random.seed(6)
+    # Made-up texts: 3 comes three times, once cut short; two without an id are alike, one is a copy of 4.
+    texts = [" ".join(random.choices(ENGLISH, k=50)) for _ in range(12)]
+    rows = [(i, texts[i], "a") for i in range(10)] + [(3, texts[3], "a"), (3, texts[3][:40], "a")]
+    rows += [(None, texts[10], "a"), (None, texts[10], "a"), (None, texts[11], "a"), (None, texts[4], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = pipeline.keep_one_of_alike(spark, docs, "")
+    assert kept.columns == docs.columns
+    once = [(i, texts[i], "a") for i in range(10)] + [(None, texts[10], "a"), (None, texts[11], "a")]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, once))
+    # One source alone is used once, whole.
+    mixed = pipeline.mix_sources(spark, docs, "")
+    assert sorted(map(str, map(tuple, mixed.collect()))) == sorted(map(str, rows))

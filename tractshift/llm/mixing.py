@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractshift.llm.ids import document_id
 from tractshift.session import materialize
 
 MAX_REPEATS = 3
@@ -109,9 +110,10 @@ def curriculum(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), whole: b
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """The rows of ``docs`` that the mix uses, as often as it uses them, in training order.
 
-    Documents stay whole.  Rows that share a doc_id are used alike.
+    Documents stay whole.  Rows that share a doc_id are used alike, as are rows without one
+    that share their text.
     """
-    plan = (curriculum(docs, weights, whole=True).groupBy("doc_id").agg(F.max("positions").alias("positions"))
+    plan = (curriculum(docs.withColumn("doc_id", document_id()), weights, whole=True).groupBy("doc_id").agg(F.max("positions").alias("positions"))
             .select(F.col("doc_id").alias("of"), F.explode("positions").alias("position")))
-    return (docs.join(plan, F.col("doc_id") == F.col("of"))
-            .orderBy("position", "doc_id").select(*[docs[c] for c in docs.columns]))
+    return (docs.join(plan, document_id() == F.col("of"))
+            .orderBy("position", "of").select(*[docs[c] for c in docs.columns]))
