@@ -181,8 +181,8 @@ def in_no_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """doc_id of the rows of ``docs`` (doc_id, text, lang) whose text isn't in the language stated, or in none.
 
     These are texts without a letter and, among those of ``WINDOW`` characters or more, as
-    shorter ones say too little: texts surely in another language than ``lang``, and texts in
-    which no language has a clear majority, unless it is ``lang`` that leads.  A language of
+    shorter ones say too little: texts surely in another language than ``lang``, and texts
+    without a ``lang`` in which no language has a clear majority.  A language of
     which the network has seen little can't be contradicted.  If it knows none, only texts
     without a letter are returned.
     """
@@ -190,7 +190,7 @@ def in_no_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         return docs.where(~F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))).select("doc_id")
     found = identify_language(docs.withColumn("n_chars", F.length("text")), network, ("lang", "n_chars"))
     other = F.col("lang").isin(network.learned) & (F.col("lang") != F.col("lang_pred"))
-    doubtful = (other & (F.col("score") >= SURE)) | ((other | F.col("lang").isNull()) & (F.col("score") < UNCLEAR))
+    doubtful = (other & (F.col("score") >= SURE)) | (F.col("lang").isNull() & (F.col("score") < UNCLEAR))
     return found.where((F.col("lang_pred") == UNDETERMINED) | (doubtful & (F.col("n_chars") >= WINDOW))).select("doc_id")
 
 
