@@ -125,3 +125,39 @@ def test_fingerprints(spark):
     assert [r.like for r in rows[1:5]] == [1.0, 0.0, 1.0, 0.0]
     assert rows[3].a == rows[3].b == "" and rows[2].a != ""
     assert abs(rows[5].like - 1 / 3) < 0.08
+
+
+def test_pairs_of_near_copies_grow_with_their_number(spark, monkeypatch):
+    written, write = [], shingle_join.materialize
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "shared":
+            written.append(out.where("key != pivot").count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "materialize", counted)
+    random.seed(7)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base, copies, rows = random.choices(vocabulary, k=200), [], []
+    for i in range(600):  # most pairs of copies are just not alike
+        copy = list(base)
+        for _ in range(random.randint(1, 8)):
+            copy[random.randrange(200)] = random.choice(vocabulary)
+        copies.append((i, " ".join(copy)))
+    for n in (300, 600):
+        written.clear()
+        shingle_join.shingle_components(spark.createDataFrame(copies[:n], "doc_id long, text string"))
+        rows.append(sum(written))
+    assert rows[1] < 3 * rows[0] and rows[1] < 100 * 600
+
+
+def test_parities_bound_the_difference():
+    random.seed(8)
+    for size in (1, 5, 200, 3000):
+        a = {random.getrandbits(64) for _ in range(size)}
+        b = set(list(a)[size // 4:]) | {random.getrandbits(64) for _ in range(size // 5)}
+        fine, coarse = ([shingle_join.parities(np.array(sorted(s), np.uint64), bits) for s in (a, b)] for bits in (8192, 2048))
+        odd = [int(np.bitwise_count(x ^ y).sum()) for x, y in (fine, coarse)]
+        assert odd[1] <= odd[0] <= len(a ^ b) and odd[0] > 0.8 * len(a ^ b)
+        assert (shingle_join._folded(fine[0], 256) == coarse[0]).all()

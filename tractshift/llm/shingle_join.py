@@ -27,8 +27,12 @@ ALIKE = (80, 100)
 SUBPARTS = 2
 #: So many of those that share a signature are compared with all others, in each round, the last for all later ones.
 PIVOTS = (1, 8, 2048)
-#: Shingles are counted in so many classes, to bound what two sets can share.
-CLASSES = 128
+#: Sets are sketched in so many bytes, by parities, to bound how alike two of them can be.
+COARSE_BYTES = 256
+#: Pairs leave a task in batches of about so many.
+PAIRS_HELD = 1 << 17
+#: A task remembers up to so many sets whose signatures it has given.
+SETS_SEEN = 1 << 20
 #: Up to so many document ids are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 4_000_000
 
@@ -83,13 +87,15 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of each set once for each task, however many documents have it."""
+    """Signatures of each set, mostly once for each task, however many documents have it."""
     seen: set[int] = set()
     for batch in batches:
         signed, keys = [], []
         for shingles in shingle_sets(batch.column(0)):
             key = _keys(shingles)[0]
             if len(shingles) and key not in seen:
+                if len(seen) >= SETS_SEEN:
+                    seen.clear()
                 seen.add(key)
                 signed.append(signatures(shingles))
                 keys.append(key)
@@ -110,68 +116,89 @@ def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
     """Pair the keys of each signature (signature, weight, key, root) with its first ``pivots`` keys.
 
     Those of most weight are first.  Keys of one root are not paired, nor are those that
-    their ``classes``, where given, tell apart.  Works on the sorted stream of a partition and holds no
-    signature's keys together.  ``later`` marks keys beyond the first ``pivots``, which are
-    returned in any case, beside themselves if they have no other pair.
+    their sizes and ``coarse`` sketches, where given, tell apart.  Works on the sorted stream of a
+    partition, holds no signature's keys together and passes pairs on as they grow in number.
+    ``later`` marks keys beyond the first ``pivots``, which are returned in any case, beside
+    themselves if they have no other pair.
     """
 
-    classed = "classes" in signed.columns
+    sketched = "coarse" in signed.columns
+    names = ["signature", "key", "pivot", "later"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 3), np.int64)  # the last signature's first keys
-        held_counts = np.empty((0, CLASSES), np.uint16)
+        held = np.empty((0, 4 if sketched else 3), np.int64)  # the last signature's first keys
+        held_sketches = np.empty((0, COARSE_BYTES // 8), np.uint64)
         for batch in batches:
-            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns[:3]])])
-            if classed:
-                counts = np.concatenate([held_counts, _counts(batch.column(3))])
+            rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns[:held.shape[1]]])])
             other = np.ones(len(rows), bool)
             other[1:] = (rows[1:, :2] != rows[:-1, :2]).any(1)
             new = (np.arange(len(rows)) >= len(held))[other]
             rows = rows[other]
             if not len(rows):
                 continue
-            if classed:
-                counts = counts[other]
+            if sketched:
+                sketches = np.concatenate([held_sketches, _stacked(batch.column(4))])[other]
             first = np.ones(len(rows), bool)
             first[1:] = rows[1:, 0] != rows[:-1, 0]
             start = np.flatnonzero(first)[np.cumsum(first) - 1]
             place = np.arange(len(rows)) - start
-            alone, parts = new & (place >= pivots), []
+            alone, found, waiting = new & (place >= pivots), [], 0
             for pivot in range(min(pivots, int(place.max()))):
                 at = np.flatnonzero((place > pivot) & new)
-                at = at[rows[at, 2] != rows[start[at] + pivot, 2]]
-                if classed:
-                    at = at[_may_be_alike(counts[at], counts[start[at] + pivot])]
+                of = start[at] + pivot
+                at, of = (x[rows[at, 2] != rows[of, 2]] for x in (at, of))
+                if sketched:
+                    differ = np.bitwise_count(sketches[at] ^ sketches[of]).sum(1, dtype=np.int64)
+                    at, of = (x[_may_be_alike(differ, rows[at, 3] + rows[of, 3])] for x in (at, of))
                 alone[at] = False
-                parts.append((at, rows[start[at] + pivot, 1]))
-            parts.append((np.flatnonzero(alone), rows[alone, 1]))
-            at, of = (np.concatenate(c) for c in zip(*parts))
+                found.append((at, of))
+                waiting += len(at)
+                if waiting >= PAIRS_HELD:
+                    yield _paired(rows, place >= pivots, found, names)
+                    found, waiting = [], 0
+            found.append((np.flatnonzero(alone),) * 2)
+            yield _paired(rows, place >= pivots, found, names)
             held = rows[start[-1]:start[-1] + pivots]
-            if classed:
-                held_counts = counts[start[-1]:start[-1] + pivots]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[at, 0]), pa.array(rows[at, 1]), pa.array(of), pa.array(place[at] >= pivots)],
-                                             ["signature", "key", "pivot", "later"])
+            if sketched:
+                held_sketches = sketches[start[-1]:start[-1] + pivots]
 
     return (signed.repartition("signature").sortWithinPartitions("signature", F.desc("weight"), "key")
-            .select("signature", "key", "root", *(["classes"] if classed else [])).mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
+            .select("signature", "key", "root", *(["size", "coarse"] if sketched else []))
+            .mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
 
 
-def _classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of each document's shingles are in each class, and in each of finer classes.
+def _paired(rows: np.ndarray, later: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    at, of = (np.concatenate(x) for x in zip(*found))
+    return pa.RecordBatch.from_arrays([pa.array(rows[at, 0]), pa.array(rows[at, 1]), pa.array(rows[of, 1]), pa.array(later[at])], names)
 
-    Of these there is one for two to four shingles, a power of two of them, so that long texts
-    that share only a part are told apart as well as short ones.
+
+def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of hashes, a power of two, whether an odd number of ``shingles`` is in it.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as many
+    elements as these bits do.
     """
-    def count(shingles: np.ndarray, classes: int, most: int) -> np.ndarray:
-        return np.minimum(np.bincount((shingles % np.uint64(classes)).astype(np.int64), minlength=classes), most)
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The parities of fewer classes, in ``size`` bytes."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size), 0)
+
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each document's set and its parities: a few, and for large sets also about four for each shingle."""
     for batch in batches:
-        packed, fine = [], []
+        sizes, coarse, fine = [], [], []
         for shingles in shingle_sets(batch.column(1)):
-            packed.append(count(shingles, CLASSES, 65535).astype(np.uint16).tobytes())
-            fine.append(count(shingles, 1 << (len(shingles) // 4).bit_length(), 255).astype(np.uint8).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(fine, pa.binary())],
-                                         ["doc", "classes", "fine"])
+            bits = max(8 * COARSE_BYTES, 1 << (2 * len(shingles)).bit_length())
+            sketch = parities(shingles, bits)
+            sizes.append(len(shingles))
+            coarse.append(_folded(sketch, COARSE_BYTES).tobytes())
+            fine.append(sketch.tobytes() if len(sketch) > COARSE_BYTES else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(coarse, pa.binary()),
+                                          pa.array(fine, pa.binary())], ["doc", "size", "coarse", "fine"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,39 +207,28 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
 
 
-def _counts(classes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(classes.to_pylist()), np.uint16).reshape(-1, CLASSES)
+def _stacked(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, COARSE_BYTES // 8)
 
 
-def _may_be_alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets with these counts by class can be alike: a class shares no more than the smaller count."""
-    shared, both = np.minimum(a, b).sum(1, dtype=np.int64), a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)
-    full = np.maximum(a.max(1, initial=0), b.max(1, initial=0)) >= 65535  # and may stand for more
-    return (shared * ALIKE[1] >= (both - shared) * ALIKE[0]) | full
+def _may_be_alike(differ: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets that differ in at least ``differ`` elements and have ``sizes`` together can be alike."""
+    return differ * (ALIKE[1] + ALIKE[0]) <= sizes * (ALIKE[1] - ALIKE[0])
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Those of the pairs (a, b, classes_a, classes_b) that may be alike."""
+    """Those of the pairs (a, b, size_a, size_b, sketch_a, sketch_b) that may be alike."""
     for batch in batches:
-        may = _may_be_alike(_counts(batch.column(2)), _counts(batch.column(3)))
+        differ = []
+        for a, b in zip(batch.column(4), batch.column(5)):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+            size = min(len(a), len(b))
+            differ.append(int(np.bitwise_count((_folded(a, size) ^ _folded(b, size)).view(np.uint64)).sum()))
+        sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        may = _may_be_alike(np.array(differ, np.int64), sizes)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may))
 
 
-def _closer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Those of the pairs (a, b, fine_a, fine_b) that may be alike, by as many classes as both have."""
-    def folded(counts: pa.Scalar, classes: int) -> np.ndarray:
-        some = np.frombuffer(counts.as_buffer(), np.uint8).astype(np.int64)
-        some[some == 255] = 65535  # and may stand for more
-        return some.reshape(-1, classes).sum(0, keepdims=True)
-
-    for batch in batches:
-        may = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            classes = min(a.as_buffer().size, b.as_buffer().size)
-            may.append(bool(_may_be_alike(folded(a, classes), folded(b, classes))[0]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(may, pa.bool_()))
-
-
 def pick_documents(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (or isn't, with "left_anti").
 
@@ -244,16 +260,14 @@ def shingle_components(docs: DataFrame) -> DataFrame:
 
     keys = shared.select("key").union(shared.select("pivot")).distinct()
     members = materialize(classes.join(keys, "key").select("key", F.col("class").alias("doc_id")), "members")
-    classed = materialize(pick_documents(docs, members).mapInArrow(_classed, "doc long, classes binary, fine binary"), "classed")
-    classed, fine = classed.select("doc", "classes"), classed.select("doc", "fine")
+    sketched = materialize(pick_documents(docs, members).mapInArrow(_sketched, "doc long, size long, coarse binary, fine binary"), "sketched")
+    sketches = sketched.select("doc", "size", F.coalesce("fine", "coarse").alias("sketch"))
     links, roots = None, members.select("doc_id", F.col("doc_id").alias("root")).limit(0)
     while True:
         pairs = (shared.where("key != pivot").select("key", "pivot").distinct()
                  .join(members.toDF("key", "a"), "key").join(members.toDF("pivot", "b"), "pivot")
-                 .join(classed.toDF("a", "classes_a"), "a").join(classed.toDF("b", "classes_b"), "b")
-                 .select("a", "b", "classes_a", "classes_b").mapInArrow(_possible, "a long, b long"))
-        pairs = (pairs.join(fine.toDF("a", "fine_a"), "a").join(fine.toDF("b", "fine_b"), "b")
-                 .select("a", "b", "fine_a", "fine_b").mapInArrow(_closer, "a long, b long"))
+                 .join(sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b")
+                 .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_possible, "a long, b long"))
         pairs = materialize(pairs, "pairs")
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         sets = pick_documents(docs, ids).mapInArrow(_sets, "doc long, shingles array<long>")
@@ -276,7 +290,7 @@ def shingle_components(docs: DataFrame) -> DataFrame:
         # The text that others are copies of shares most signatures; it links them soonest.
         weights = rest.groupBy("key").agg(F.count("*").alias("weight"))
         pivots, *more = more or [pivots]
-        rest = (rest.join(weights, "key").join(members, "key").join(classed.withColumnRenamed("doc", "doc_id"), "doc_id"))
+        rest = (rest.join(weights, "key").join(members, "key").join(sketched.drop("fine").withColumnRenamed("doc", "doc_id"), "doc_id"))
         shared = materialize(_with_pivots(rest, pivots), "shared")
 
     grouped = (classes.join(roots.withColumnRenamed("doc_id", "class"), "class", "left")
