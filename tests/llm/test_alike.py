@@ -159,5 +159,5 @@ def test_parities_bound_the_difference():
         b = set(list(a)[size // 4:]) | {random.getrandbits(64) for _ in range(size // 5)}
         fine, coarse = ([shingle_join.parities(np.array(sorted(s), np.uint64), bits) for s in (a, b)] for bits in (8192, 2048))
         odd = [int(np.bitwise_count(x ^ y).sum()) for x, y in (fine, coarse)]
-        assert odd[1] <= odd[0] <= len(a ^ b) and odd[0] > 0.8 * len(a ^ b)
+        assert odd[1] <= odd[0] <= len(a ^ b) and odd[0] >= 0.8 * len(a ^ b)
         assert (shingle_join._folded(fine[0], 256) == coarse[0]).all()

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractshift.llm.best_fit import pack_whole
+from tractshift.llm.filter_audit import filter_interactions
 from tractshift.llm.language import classify_language
 from tractshift.llm.mixing import curriculum
 from tractshift.llm.neighbours import nearest_neighbours
@@ -15,6 +17,7 @@ from tractshift.llm.packing import pack_documents
 from tractshift.llm.perspectives import rotate_perspectives
 from tractshift.llm.quality import classify_quality
 from tractshift.llm.shingle_join import shingle_components
+from tractshift.llm.target_sampling import resample_towards
 from tractshift.llm.token_counts import token_counts
 from tractshift.llm.url_filter import filter_urls
 
@@ -67,3 +70,18 @@ def alike_documents(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents cut into training sequences of 1,024 tokens."""
     return pack_documents(read(spark, tables, "documents"))
+
+
+def filter_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return filter_interactions(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def whole_document_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into few sequences of 2,048 tokens, cut only where they are longer."""
+    return pack_whole(read(spark, tables, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A draw of 5% of the documents, likelier those that resemble the benchmark's texts."""
+    return resample_towards(read(spark, tables, "documents"), read(spark, tables, "benchmark"))

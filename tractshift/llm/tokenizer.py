@@ -22,7 +22,7 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in the file's vocabulary."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
@@ -36,7 +36,7 @@ class ByteBpe:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        letters = _byte_letters()
+        letters = byte_letters()
         self.ranks = {bytes(letters[c] for c in token): i
                       for token, i in described["model"]["vocab"].items() if token not in self.special}
         self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=self.ranks,
