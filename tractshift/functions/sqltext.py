@@ -26,3 +26,19 @@ def comparable_sql(x: str) -> str:
 def strict_sum_sql(x: str) -> str:
     """Aggregate: NULL as soon as one term of the group is NULL."""
     return f"(CASE WHEN count({x}) = count(1) THEN sum({x}) END)"
+
+
+def steady_sum_sql(x: str) -> str:
+    """Aggregate: a sum of doubles with the same bits in whatever order the rows are added.
+
+    Values below 10^12 are added as exact decimals, which a double of 0.001 or more becomes
+    without loss.  NaN, infinities and larger values are added as doubles beside them.
+    """
+    usual = f"abs({x}) < 1e12D"
+    return (f"(CAST(sum(CAST(IF({usual}, {x}, 0D) AS DECIMAL(38, 20))) AS DOUBLE) "
+            f"+ sum(IF({usual}, 0D, {x})))")
+
+
+def strict_steady_sum_sql(x: str) -> str:
+    """``steady_sum_sql``, but NULL as soon as one term of the group is NULL."""
+    return f"(CASE WHEN count({x}) = count(1) THEN {steady_sum_sql(x)} END)"

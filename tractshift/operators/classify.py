@@ -34,17 +34,22 @@ def _num(x: float) -> str:
     return f"CAST({float(x)!r} AS DOUBLE)"
 
 
-def _trajectory(cfg: AnalysisConfig) -> tuple[str, str, str]:
+def _trajectory(growth: str, share: str) -> tuple[str, str, str]:
     p, c, a = (comparable_sql(q(x)) for x in ("p_ov200pctpov", "c_u200pctpov", "a_u200pctpov"))
-    decline = f"({p} <= {_num(-cfg.growth)} AND {c} >= {_num(cfg.share)})"
-    expansion = f"({p} >= {_num(cfg.growth)} AND {c} <= {_num(-cfg.share)})"
+    decline = f"({p} <= -{growth} AND {c} >= {share})"
+    expansion = f"({p} >= {growth} AND {c} <= -{share})"
     return decline, expansion, a
 
 
 def nc_cats_sql(cfg: AnalysisConfig = DEFAULT_CONFIG) -> str:
     """Nine classes from the change in higher- and low-income population."""
-    dec, exp, a = _trajectory(cfg)
-    s, ns = _num(cfg.strong), _num(-cfg.strong)
+    return change_class_sql(_num(cfg.growth), _num(cfg.share), _num(cfg.strong))
+
+
+def change_class_sql(growth: str, share: str, s: str) -> str:
+    """The nine classes with thresholds given as SQL, such as columns; ``s`` is that of strong change."""
+    dec, exp, a = _trajectory(growth, share)
+    ns = f"-{s}"
     L = NC_CATS_LABELS
     return _case([
         (f"{dec} AND {a} <= {ns}", L["decline_abandon_strong"]),
@@ -60,7 +65,7 @@ def nc_cats_sql(cfg: AnalysisConfig = DEFAULT_CONFIG) -> str:
 
 def nc_cats_br_sql(cfg: AnalysisConfig = DEFAULT_CONFIG) -> str:
     """Five classes, without strength."""
-    dec, exp, a = _trajectory(cfg)
+    dec, exp, a = _trajectory(_num(cfg.growth), _num(cfg.share))
     L = NC_CATS_BR_LABELS
     return _case([
         (f"{dec} AND {a} < 0", L["decline_abandon"]),

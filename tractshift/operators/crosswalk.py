@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractshift.functions.sqltext import q, strict_sum_sql
+from tractshift.functions.sqltext import q, steady_sum_sql, strict_steady_sum_sql
 
 
 def join_crosswalk(base: DataFrame, crosswalk: DataFrame, source_key: str = "GEOID") -> DataFrame:
@@ -38,8 +38,12 @@ def apply_weights(df: DataFrame, measures: Iterable[str], weight: str = "weight"
 def sum_by_target(df: DataFrame, target_keys: Iterable[str], measures: Iterable[str],
                   skip_nulls: bool = False, count_sources: str | None = None,
                   source_key: str = "GEOID") -> DataFrame:
-    """Grouped sum of the weighted measures per target tract, NULL-propagating."""
-    aggs = [F.expr(f"{f'sum({q(m)})' if skip_nulls else strict_sum_sql(q(m))} AS {q(m)}") for m in measures]
+    """Grouped sum of the weighted measures per target tract, NULL-propagating.
+
+    The order in which Spark adds the sources doesn't change a bit of the result.
+    """
+    total = steady_sum_sql if skip_nulls else strict_steady_sum_sql
+    aggs = [F.expr(f"{total(q(m))} AS {q(m)}") for m in measures]
     if count_sources:
         aggs.append(F.count_distinct(source_key).alias(count_sources))
     return df.groupBy(*target_keys).agg(*aggs)

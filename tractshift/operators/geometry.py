@@ -1,8 +1,8 @@
 """Tract polygons: choosing them by state, attaching them to results and checking
 their well-known-binary encoding.
 
-Polygons are carried as WKB bytes and never computed on, except by the audit, which
-decodes each one in an Arrow-batched pandas UDF (Spark has no built-in WKB reader).
+Polygons are carried as WKB bytes.  The audit and what needs a tract's place decode them in
+Arrow-batched pandas UDFs, as Spark has no built-in WKB reader.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 POLYGON_COLUMNS = ["STATEFP", "COUNTYFP", "TRACTCE", "NAMELSAD", "ALAND", "AWATER", "geometry"]
 
@@ -38,36 +38,38 @@ def attach_geometry(result: DataFrame, polygons: DataFrame, keep_unmatched: bool
     return result.join(polygons, "geoid10", "left" if keep_unmatched else "inner")
 
 
-def _wkb_stats(blob: bytes | None) -> tuple[int | None, int | None, bool]:
-    """(rings, points, valid) of a WKB polygon; rings and points NULL if malformed."""
-    if blob is None or len(blob) < 9:
-        return None, None, False
-    order = blob[0]
-    if order not in (0, 1):
-        return None, None, False
-    fmt = "<" if order == 1 else ">"
-    (gtype,) = struct.unpack_from(fmt + "I", blob, 1)
-    if gtype != 3:
-        return None, None, False
-    (n_rings,) = struct.unpack_from(fmt + "I", blob, 5)
-    pos, n_points, ok = 9, 0, True
-    dtype = np.dtype(fmt + "f8")
+def _rings(blob: bytes | None) -> list[np.ndarray] | None:
+    """The rings of a WKB polygon, each an array of (longitude, latitude); None if malformed."""
+    if blob is None or len(blob) < 9 or blob[0] not in (0, 1):
+        return None
+    fmt = "<" if blob[0] == 1 else ">"
+    kind, n_rings = struct.unpack_from(fmt + "II", blob, 1)
+    if kind != 3:
+        return None
+    pos, rings = 9, []
     for _ in range(n_rings):
         if pos + 4 > len(blob):
-            return None, None, False
+            return None
         (n,) = struct.unpack_from(fmt + "I", blob, pos)
         pos += 4
-        end = pos + 16 * n
-        if end > len(blob):
-            return None, None, False
-        xy = np.frombuffer(blob, dtype=dtype, count=2 * n, offset=pos).reshape(n, 2) if n else None
-        pos = end
-        n_points += n
-        if n < 4 or not np.isfinite(xy).all() or not (xy[0] == xy[-1]).all():
-            ok = False
-    if pos != len(blob):
+        if pos + 16 * n > len(blob):
+            return None
+        rings.append(np.frombuffer(blob, fmt + "f8", 2 * n, pos).reshape(n, 2) if n else np.empty((0, 2)))
+        pos += 16 * n
+    return rings if pos == len(blob) else None
+
+
+def _closed(rings: list[np.ndarray]) -> bool:
+    """Whether every ring has at least four finite points and ends where it begins."""
+    return all(len(xy) >= 4 and np.isfinite(xy).all() and (xy[0] == xy[-1]).all() for xy in rings)
+
+
+def _wkb_stats(blob: bytes | None) -> tuple[int | None, int | None, bool]:
+    """(rings, points, valid) of a WKB polygon; rings and points NULL if malformed."""
+    rings = _rings(blob)
+    if rings is None:
         return None, None, False
-    return n_rings, n_points, ok
+    return len(rings), sum(map(len, rings)), _closed(rings)
 
 
 _STATS_TYPE = StructType([
@@ -88,6 +90,20 @@ def wkb_polygon_stats(geometry: pd.Series) -> pd.DataFrame:
     return out.astype({"n_rings": "Int64", "n_points": "Int64", "valid": "bool"})
 
 
+BOUNDS = ["west", "south", "east", "north"]
+
+
+@F.pandas_udf(StructType([StructField(c, DoubleType()) for c in BOUNDS]))
+def polygon_bounds(geometry: pd.Series) -> pd.DataFrame:
+    """The least and greatest longitude and latitude of a valid polygon; NULL for others."""
+    found = []
+    for g in geometry:
+        rings = _rings(None if g is None else bytes(g))
+        points = np.concatenate(rings) if rings and _closed(rings) else None
+        found.append([*points.min(0), *points.max(0)] if points is not None else [None] * 4)
+    return pd.DataFrame(found, columns=BOUNDS, dtype="float64").astype("Float64")
+
+
 def boundary_geometry_audit(boundaries: DataFrame) -> DataFrame:
     """Ring and point counts of every polygon, and whether it is a valid closed polygon."""
     stats = boundaries.select("GEOID", wkb_polygon_stats("geometry").alias("_g"))

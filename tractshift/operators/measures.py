@@ -51,6 +51,7 @@ def poverty_columns() -> dict[str, str]:
 def race_columns(corrected: bool = False) -> dict[str, str]:
     """Race and ethnicity shares, and changes of the five tracked groups."""
     out = {f"s_{m}{t}": _share(m, t, RACE_UNIVERSE) for m in RACE_STEMS for t in (B, E)}
+    out.update({f"s_blklat{t}": ratio_sql(f"({n('nlblk', t)} + {n('lat', t)})", n(RACE_UNIVERSE, t)) for t in (B, E)})
     if not corrected:
         out[f"s_nlso{E}"] = ratio_sql(n("nlso", B), n(RACE_UNIVERSE, E))
     out.update({f"a_{m}": _abs(m) for m in RACE_CHANGE_STEMS})

@@ -146,13 +146,16 @@ def neighborhood_change(t: Tables, metros: Iterable[str] | None = DEFAULT_METROS
     Columns: (``cbsacode``,) ``geoid10``, 22 end-period and 22 base-period measures,
     85 derived measures in the method's order, then the five labels.
     """
-    by = _keys(per_metro)
-    measured = row_measured_panel(t, metros, per_metro, corrected)
+    return finished_dataset(retained_panel(t, metros, per_metro), _keys(per_metro), corrected, cfg)
+
+
+def finished_dataset(retained: DataFrame, by: tuple[str, ...] = (), corrected: bool = False,
+                     cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All measures and labels of an already built retained panel."""
     # The measured panel feeds the regional totals, both ranks and the output: write it
     # once to the shared folder so those branches read it instead of the extracts.
-    measured = materialize(measured, "measured_panel")
-    measured = with_income_measures(measured, by, cfg)
-    labelled = classify(measured, cfg, corrected)
+    measured = materialize(row_measures(retained, corrected), "measured_panel")
+    labelled = classify(with_income_measures(measured, by, cfg), cfg, corrected)
     return labelled.select(*by, *PANEL_COLUMNS, *RESULT_DERIVED_COLUMNS, *LABEL_COLUMNS)
 
 

@@ -16,6 +16,7 @@ from tractshift.config import (
     DECENNIAL_CODES, DECENNIAL_YEAR, DEFAULT_CONFIG, SURVEY_CODES, SURVEY_YEAR, AnalysisConfig,
 )
 from tractshift.functions.arith import ratio, strict_sum
+from tractshift.functions.sqltext import strict_steady_sum_sql
 from tractshift.operators import audits, geometry
 from tractshift.operators.classify import LABEL_COLUMNS, cat_a_pci, cat_c_pci, nc_cats, nc_cats_br
 from tractshift.operators.geography import metro_states, select_metro_counties
@@ -436,5 +437,5 @@ def reallocate_variable(spark: SparkSession, tables_dir: str,
     edges = t.crosswalk.select("trtid00", "trtid10", "weight")
     moved = cells.join(edges, cells["GEOID"] == edges["trtid00"])
     return (moved.groupBy(F.col("trtid10").alias("geoid10"), "variable")
-            .agg(strict_sum(F.col("value") * F.col("weight")).alias("value"),
+            .agg(F.expr(strict_steady_sum_sql("value * weight")).alias("value"),
                  F.count_distinct("GEOID").alias("n_sources")))

@@ -15,7 +15,7 @@ from tractshift.config import DECENNIAL_YEAR, SURVEY_YEAR
 from tractshift.functions.codes import utc_instant
 from tractshift.operators.classify import LABEL_COLUMNS
 from tractshift.operators.measures import row_measures
-from tractshift.operators.panel import exclude_tracts
+from tractshift.operators.panel import exclude_tracts, exclusion_keys
 from tractshift.plans import change as C
 from tractshift.plans import jobs
 from tractshift.session import shared_path
@@ -132,6 +132,7 @@ def store_labels(t: Tables, path: str, cutoff: str | None) -> None:
     src = t.fetched_until(cutoff) if cutoff else t
     spark = t.acs.sparkSession
     _deliveries_seen(src).write.mode("overwrite").parquet(f"{path}/seen")
+    exclusion_keys(src.exclusions).write.mode("overwrite").parquet(f"{path}/excluded")
     row_measures(C.retained_panel(src)).write.mode("overwrite").parquet(f"{path}/panel")
     panel = spark.read.parquet(f"{path}/panel")
     labels = C.labels_from_measured(panel).withColumns(
@@ -147,7 +148,8 @@ def refresh_labels(spark: SparkSession, t: Tables, stored_path: str, out_path: s
     feeding them) and merged into the stored panel by ``geoid10``; ranks, regional
     values and labels are then redone over the merged panel, which is tract-level and
     small next to the extracts.  ``changed`` marks tracts whose labels differ from the
-    stored ones or that are new; tracts excluded since are removed.  When nothing is new,
+    stored ones or that are new; tracts excluded since are removed, and those taken off the
+    exclusion list since are computed again and return.  When nothing is new,
     the stored tables are copied unchanged, so a rerun is a no-op.
     """
     stored = spark.read.parquet(f"{stored_path}/labels")
@@ -157,11 +159,15 @@ def refresh_labels(spark: SparkSession, t: Tables, stored_path: str, out_path: s
     seen.write.mode("overwrite").parquet(f"{out_path}/seen")
     fresh_rows = spark.read.parquet(f"{out_path}/seen").join(before, ["extract", "GEOID", "n_rows", "latest"], "left_anti")
     retained = exclude_tracts(panel, t.exclusions)
-    if fresh_rows.isEmpty() and panel.join(retained, "geoid10", "left_anti").isEmpty():
+    exclusion_keys(t.exclusions).write.mode("overwrite").parquet(f"{out_path}/excluded")
+    excluded = spark.read.parquet(f"{out_path}/excluded")
+    returned = spark.read.parquet(f"{stored_path}/excluded").join(excluded, "geoid10", "left_anti")
+    if fresh_rows.isEmpty() and returned.isEmpty() and panel.join(retained, "geoid10", "left_anti").isEmpty():
         panel.write.mode("overwrite").parquet(f"{out_path}/panel")
         stored.write.mode("overwrite").parquet(f"{out_path}/labels")
         return spark.read.parquet(f"{out_path}/labels")
     touched = C.touched_tracts(t, fresh_rows.where("extract = 'end'"), fresh_rows.where("extract = 'base'"))
+    touched = touched.union(returned).distinct()
     fresh = row_measures(C.panel_for_tracts(t, touched))
     merged = retained.join(touched, "geoid10", "left_anti").unionByName(fresh.select(*panel.columns))
     merged.write.mode("overwrite").parquet(f"{out_path}/panel")

@@ -147,6 +147,8 @@ def measures_cte(tag: bool, corrected: bool) -> str:
         for t in ("00", "19"):
             if m == "nlso" and t == "19" and not corrected:
                 cols.append(f"{_div(chr(34) + 'n_nlso00' + chr(34), chr(34) + 'n_totpopraceth19' + chr(34))} AS s_nlso19")
+            elif m == "blklat":
+                cols.append(f"""{_div(f'("n_nlblk{t}" + "n_lat{t}")', f'"n_totpopraceth{t}"')} AS s_blklat{t}""")
             else:
                 cols.append(f"{_share(m, t, 'totpopraceth')} AS s_{m}{t}")
     for m in (*POPULATION_STEMS, *HOUSING_STEMS, *POVERTY_STEMS, *[r for r in RACE_CHANGE_STEMS]):
@@ -515,3 +517,50 @@ FROM labelled"""
 
 DATASET_PROFILE_SQL = labels_sql(extra=" UNION ALL ".join(
     _profile(c) for c in [*(f"n_{stem}{t}" for t in ("19", "00") for stem in STEMS), *RESULT_DERIVED_COLUMNS]))
+
+
+def _threshold_label(growth: str, share: str, strong: str) -> str:
+    """The nine-class CASE of ``labels_sql`` with other thresholds."""
+    usual = _labels_select(False).split(" AS nc_cats,")[0]
+    return usual.replace("0.095", growth).replace("0.045", share).replace("700", strong)
+
+
+THRESHOLD_SENSITIVITY_SQL = labels_sql(None, extra=f"""
+SELECT growth, share, strong, label AS nc_cats, count(*) AS n_tracts, count(*) FILTER (label = nc_cats) AS n_same
+FROM (SELECT growth, share, strong, l.nc_cats, {_threshold_label('growth', 'share', 'strong')} AS label
+      FROM labelled l, (SELECT unnest([0.05, 0.075, 0.095, 0.1, 0.15]::DOUBLE[]) AS growth) g,
+           (SELECT unnest([0.025, 0.045, 0.05, 0.075]::DOUBLE[]) AS share) s,
+           (SELECT unnest([500, 700, 1000]::DOUBLE[]) AS strong) t)
+GROUP BY ALL""")
+
+
+def _revised_cells(table: str, value: str, year: int, codes, geoid: str, weight: str, join: str) -> str:
+    known = "fetched_at <= TIMESTAMP '2026-04-01 00:00:00'"
+    return f"""
+SELECT {geoid} AS geoid10, {year} AS year, c.GEOID AS source_geoid, variable, old_value, new_value, {weight} AS weight
+FROM (SELECT GEOID, variable, arg_max_null({value}, fetched_at) FILTER ({known}) AS old_value,
+             arg_max_null({value}, fetched_at) AS new_value
+      FROM {table} WHERE year = {year} AND variable IN ({_in_list(codes)}) GROUP BY ALL) c {join}
+WHERE old_value IS DISTINCT FROM new_value"""
+
+
+REVISION_IMPACT_SQL = f"""
+SELECT r.*, b.nc_cats AS nc_cats_before, n.nc_cats
+FROM ({_revised_cells('acs_estimates', 'estimate', 2019, SURVEY_CODES.values(), 'c.GEOID', '1.0::DOUBLE', '')}
+      UNION ALL
+      {_revised_cells('decennial_counts', 'value', 2000, DECENNIAL_CODES.values(), 'x.trtid10', 'x.weight',
+                      'JOIN tract_crosswalk x ON x.trtid00 = c.GEOID')}) r
+JOIN ({labels_sql(None, extra='SELECT geoid10, nc_cats FROM labelled')}) n USING (geoid10)
+LEFT JOIN ({labels_sql(None, cutoff='2026-04-01 00:00:00', extra='SELECT geoid10, nc_cats FROM labelled')}) b USING (geoid10)"""
+
+
+def _artifact_sql(name: str, columns: list[str], rows: str) -> str:
+    nulls = " + ".join(f"count(*) - count({_q(c)})" for c in columns)
+    return f"SELECT '{name}' AS artifact, count(*) AS n_rows, {len(columns)} AS n_columns, {nulls} AS n_nulls FROM ({rows})"
+
+
+_FINISHED = [c.strip('"') for c in _result_columns().split(", ")]
+PUBLISH_CHANGE_RELEASE_SQL = " UNION ALL ".join((
+    _artifact_sql("dataset", _FINISHED, NEIGHBORHOOD_CHANGE_SQL),
+    _artifact_sql("gis", [*_FINISHED, *_POLY.split(", ")], f"SELECT * FROM ({NEIGHBORHOOD_CHANGE_SQL}) LEFT JOIN ({_BFS}) USING (geoid10)"),
+    _artifact_sql("review", ["geoid10", "n_totpop19", "n_totpop00"], ANOMALOUS_TRACTS_SQL)))
