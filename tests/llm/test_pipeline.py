@@ -69,3 +69,15 @@ def test_repeated_rows_and_null_ids(spark):
     # One source alone is used once, whole.
     mixed = pipeline.mix_sources(spark, docs, "")
     assert sorted(map(str, map(tuple, mixed.collect()))) == sorted(map(str, rows))
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    random.seed(7)
+    names = ["position", "of", "row", "file_name", "before", "given", "given_id", "named", "count", "size", "text_key", "score", "a b"]
+    rows = [(i % 60, " ".join(random.choices(ENGLISH, k=60)), "en", "ab"[i % 2], *range(len(names))) for i in range(66)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (pipeline.keep_identified, pipeline.keep_one_of_alike, pipeline.mix_sources):
+        docs = materialize(stage(spark, docs, ""), "stage")
+        assert docs.columns == ["doc_id", "text", "lang", "source", *names]
+        assert {tuple(r)[4:] for r in docs.collect()} == {tuple(range(len(names)))}
+    assert pipeline.pack_sequences(spark, docs, "").where("start = 0").select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()

@@ -54,6 +54,21 @@ def test_token_counts_of_odd_rows(spark):
     assert token_counts(docs.limit(0)).count() == 0
 
 
+def test_every_window_has_the_proportions_of_the_sources(spark):
+    # Made-up texts: one document holds nearly all of its source.
+    docs = [(0, "sun " * 30_000, "a")] + [(i, "moon " * (7 * i % 90), "abc"[i % 3]) for i in range(1, 2000)]
+    rows = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"), block_tokens=25_000).toPandas()
+    held = rows.groupby(["sequence_id", "source"])["length"].sum().unstack(fill_value=0)
+    full = held[held.sum(axis=1) == 1024]
+    wanted = rows.groupby("source")["length"].sum() / rows["length"].sum()
+    mean = full.sum() / full.sum().sum()
+    assert len(full) > 60 and abs(mean - wanted).max() < 0.02
+    # One block holds the long document alone; where several sources are left, each window is mixed.
+    weights = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"), weights={"a": 2, "b": 1, "c": 1}).toPandas()
+    held = weights.groupby(["sequence_id", "source"])["length"].sum().unstack(fill_value=0)[:40]
+    assert (abs(held - [512, 256, 256]) <= 2 * 64).all(axis=None)
+
+
 def test_packed_pieces_hold_every_id_once(spark):
     random.seed(2)
     texts = [" ".join(random.choices(["sun", "moon", "river"], k=random.choice([0, 3, 50, 900]))) for _ in range(120)] + [None, SPECIAL]

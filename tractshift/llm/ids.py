@@ -16,9 +16,8 @@ def document_id() -> Column:
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document_id`` is not among the doc_id of ``ids``."""
-    named = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": document_id()})
-    return pick_documents(named, ids, "left_anti").select(
-        *[F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns])
+    named = docs.select(F.struct(*docs.columns).alias("given"), document_id().alias("doc_id"))
+    return pick_documents(named, ids, "left_anti").select("given.*")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

@@ -115,5 +115,5 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> Da
     """
     plan = (curriculum(docs.withColumn("doc_id", document_id()), weights, whole=True).groupBy("doc_id").agg(F.max("positions").alias("positions"))
             .select(F.col("doc_id").alias("of"), F.explode("positions").alias("position")))
-    return (docs.join(plan, document_id() == F.col("of"))
-            .orderBy("position", "of").select(*[docs[c] for c in docs.columns]))
+    named = docs.select(F.struct(*docs.columns).alias("given"), document_id().alias("named"))
+    return named.join(plan, F.col("named") == F.col("of")).orderBy("position", "of").select("given.*")

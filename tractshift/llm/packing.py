@@ -1,10 +1,11 @@
 """Packing documents into training sequences of fixed length and steady mixture.
 
 Deficit round-robin over one queue of documents per source: each round credits a source
-with its share of one window of tokens, and a document leaves its queue in the round in
-which its source's credit covers it.  The stream so formed is cut into windows.  Credit
-that a source hasn't used, or has overdrawn, is its deficit; it carries over from window
-to window and from one block of documents to the next, so proportions hold throughout.
+with its share of one window of tokens, and its queue gives up documents in small portions,
+each in the round in which the credit covers it.  The stream so formed is cut into windows,
+so every window has the target proportions to within a portion, however long a document is.
+Credit that a source hasn't used, or has overdrawn, is its deficit; it carries over from
+window to window and from one block of documents to the next, so proportions hold throughout.
 """
 
 from __future__ import annotations
@@ -33,18 +34,20 @@ PIECES = ("doc_id long, source string, start long, length long, ids_crc32 long,
 def in_stored_order(docs: DataFrame, name: str = "row") -> DataFrame:
     """``docs`` with the number of each row, from 0, in the order in which a table was written.
 
+    A column that is already called ``name`` gives way to the number.
     Spark reads the files of a table in any order; their names and the rows' places in them
     keep the order of the write.  Rows that aren't read from Parquet files are written first.
     """
+    kept, places = [c for c in docs.columns if c != name], ["_metadata.file_name", "_metadata.row_index"]
     try:
-        rows = docs.select("*", "_metadata.file_name", "_metadata.row_index")
+        rows = docs.select(F.struct(*kept).alias("given"), *places)
     except AnalysisException:
-        rows = materialize(docs, "ordered").select("*", "_metadata.file_name", "_metadata.row_index")
+        rows = materialize(docs, "ordered").select(F.struct(*kept).alias("given"), *places)
     earlier = Window.orderBy(F.length("file_name"), "file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file_name").agg((F.max("row_index") + 1).alias("size"))  # one row for each file
     files = files.select(F.col("file_name").alias("file"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     return (rows.join(F.broadcast(files), F.col("file_name") == F.col("file"))
-            .select(*[rows[c] for c in docs.columns], (F.col("before") + F.col("row_index")).alias(name)))
+            .select("given.*", (F.col("before") + F.col("row_index")).alias(name)))
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, order: str = "doc_id") -> DataFrame:
@@ -78,12 +81,20 @@ def _id_type(bpe: tokenizer.ByteBpe) -> str:
     return "<u2" if max([*bpe.ranks.values(), *bpe.special.values()]) < 1 << 16 else "<u4"
 
 
+def portions(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents cut into portions of ``most`` tokens, the last one shorter: their document, start and length."""
+    n = -(-lengths // most)
+    document = np.repeat(np.arange(len(lengths)), n)
+    start = (np.arange(len(document)) - np.repeat(np.cumsum(n) - n, n)) * most
+    return document, start, np.minimum(most, lengths[document] - start)
+
+
 def round_robin(sources: np.ndarray, lengths: np.ndarray, quantum: np.ndarray, credit: np.ndarray) -> np.ndarray:
-    """The order in which deficit round-robin serves documents.
+    """The order in which deficit round-robin serves portions of documents.
 
-    ``sources`` numbers each document's queue, whose documents leave in the given order;
+    ``sources`` numbers each portion's queue, whose portions leave in the given order;
     ``quantum`` and ``credit`` hold each queue's tokens per round and at the start.  A
-    document is served in the first round whose credit covers its queue up to its end.
+    portion is served in the first round whose credit covers its queue up to its end.
     """
     queued = np.argsort(sources, kind="stable")
     total = np.cumsum(lengths[queued])
@@ -113,16 +124,19 @@ def sequence_lengths(total: int, window: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, window: int = 1024, weights: dict[str, float] | None = None,
-                   block_tokens: int = 1 << 22, tokenizer_path: str | None = None, order: str | None = None) -> DataFrame:
+                   block_tokens: int = 1 << 22, tokenizer_path: str | None = None, order: str | None = None,
+                   portion: int = 64) -> DataFrame:
     """Cut the tokens of all documents into sequences of ``window`` tokens.
 
     A document's tokens are its text's ids followed by id 0.  ``weights`` gives the target
     proportion of each source; by default it is the source's share of all tokens, with
-    which all queues run dry together.  Returns one row per piece: doc_id, source, start
-    (the document's ids before the piece), length, ids_crc32 (of the ids as little-endian
-    32-bit numbers), doc_tokens, sequence_id and offset in the sequence.  Every id lies in
-    exactly one piece; sequences are full but for each block's last ones, whose lengths
-    are powers of two.
+    which all queues run dry together.  Sources take turns after ``portion`` tokens or more, so
+    each window has its proportions to within about as many tokens.
+
+    Returns one row per piece: doc_id, source, start (the document's ids before the piece),
+    length, ids_crc32 (of the ids as little-endian 32-bit numbers), doc_tokens, sequence_id and
+    offset in the sequence.  Every id lies in exactly one piece; sequences are full but for each
+    block's last ones, whose lengths are powers of two.
 
     Documents are dealt to blocks of about ``block_tokens`` tokens by a hash of their id,
     so a source of any size spreads over all of them; one task packs one block.  All rows
@@ -172,30 +186,33 @@ def pack_documents(docs: DataFrame, window: int = 1024, weights: dict[str, float
         queue = {s: i for i, s in enumerate(credits["source"].to_pylist())}
         of = np.array([queue[s] for s in docs["source"].to_pylist()])
         lengths = docs["n_tokens"].to_numpy()
+        document, begins, sizes = portions(lengths, portion)
         if order and not weights:
-            served = by_stretch(of, lengths, window)
+            served = by_stretch(of[document], sizes, window)
         else:
             quantum = np.maximum(credits["share"].to_numpy(), 1e-9) * window
-            served = round_robin(of, lengths, quantum, credits["credit"].to_numpy())
-        ends = np.cumsum(lengths[served])
-        sizes = sequence_lengths(int(ends[-1]), window)
-        cuts = np.cumsum(sizes)
-        stops = np.union1d(ends, cuts)
+            served = round_robin(of[document], sizes, quantum, credits["credit"].to_numpy())
+        document, begins, sizes = document[served], begins[served], sizes[served]
+        ends = np.cumsum(sizes)
+        held = sequence_lengths(int(ends[-1]), window)
+        cuts = np.cumsum(held)
+        # Portions of one document that follow one another are one piece.
+        parted = np.ones(len(ends), bool)
+        parted[:-1] = (document[1:] != document[:-1]) | (begins[1:] != begins[:-1] + sizes[:-1])
+        stops = np.union1d(ends[parted], cuts)
         starts = np.concatenate([[0], stops[:-1]])
         place = np.searchsorted(ends, starts, "right")
         sequence = np.searchsorted(cuts, starts, "right")
-        row = served[place]
-        start = starts - (ends - lengths[served])[place]
+        row = document[place]
+        start = begins[place] + starts - (ends - sizes)[place]
         length = stops - starts
         kind = _id_type(tokenizer.load(path))
-        ids, crcs, held, current = docs["ids"], [], -1, b""
-        for r, a, n in zip(row.tolist(), start.tolist(), length.tolist()):
-            if r != held:
-                held, current = r, np.frombuffer(ids[r].as_py(), kind).astype("<u4").tobytes()
-            crcs.append(zlib.crc32(current[4 * a:4 * (a + n)]))
+        every = memoryview(np.frombuffer(b"".join(docs["ids"].to_pylist()), kind).astype("<u4").tobytes())
+        first = 4 * ((np.cumsum(lengths) - lengths)[row] + start)
+        crcs = [zlib.crc32(every[a:a + n]) for a, n in zip(first.tolist(), (4 * length).tolist())]
         return pa.table({
             "doc_id": docs["doc_id"].take(pa.array(row)), "source": docs["source"].take(pa.array(row)),
             "start": start, "length": length, "ids_crc32": pa.array(crcs, pa.int64()), "doc_tokens": lengths[row],
-            "sequence_id": sequence + credits["first_sequence"][0].as_py(), "offset": starts - (cuts - sizes)[sequence]})
+            "sequence_id": sequence + credits["first_sequence"][0].as_py(), "offset": starts - (cuts - held)[sequence]})
 
     return tokens.groupBy("block").cogroup(credits.groupBy("block")).applyInArrow(pack, PIECES)
