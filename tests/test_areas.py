@@ -3,8 +3,12 @@
 import math
 import random
 import statistics
+import struct
+import tempfile
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_geometry import _polygon
 from tractshift.operators.nearby import EARTH_KM, areas_within, sums_within, tract_points
@@ -65,23 +69,25 @@ def test_sums_of_surroundings(spark):
         sums_within(points, 0, "value")
 
 
-def _bounds_middle(spark, directory):
-    import numpy as np
-    import struct
+def _polygons(spark, directory):
+    """The rings of every valid polygon of a table folder."""
     out = {}
     valid = {r.GEOID for r in jobs.boundary_geometry_audit(spark, directory).where("valid").collect()}
     for r in spark.read.parquet(f"{directory}/tract_boundaries.parquet").select("GEOID", "geometry").collect():
         if r.GEOID in valid:
-            blob, at, points = bytes(r.geometry), 9, []
+            blob, at, out[r.GEOID] = bytes(r.geometry), 9, []
             for _ in range(struct.unpack_from("<I", blob, 5)[0]):
                 n = struct.unpack_from("<I", blob, at)[0]
-                points.append(np.frombuffer(blob, "<f8", 2 * n, at + 4).reshape(n, 2))
+                out[r.GEOID].append(np.frombuffer(blob, "<f8", 2 * n, at + 4).reshape(n, 2))
                 at += 4 + 16 * n
-            xy = np.concatenate(points)
-            out[r.GEOID] = tuple((xy.min(0) + xy.max(0)) / 2)
     return out
 
 
+def _bounds_middle(spark, directory):
+    points = {g: np.concatenate(rings) for g, rings in _polygons(spark, directory).items()}
+    return {g: tuple((xy.min(0) + xy.max(0)) / 2) for g, xy in points.items()}
+
+
 def test_change_clusters_and_hotspots(spark, root):
     directory, km = str(root / "sf0.01"), 25.0  # so far apart that the made-up tracts have neighbors
     middle = _bounds_middle(spark, directory)
@@ -106,3 +112,30 @@ def test_change_clusters_and_hotspots(spark, root):
         for r in areas.low_income_hotspots(spark, directory, km, share).collect():
             assert r.n_near == z[r.geoid10][0] and abs(r.z - z[r.geoid10][1]) < 1e-9
             assert r.spot == ("none" if p[r.geoid10] > least else "rising" if r.z > 0 else "falling")
+
+
+def test_map_tiles(spark, root):
+    directory, out = str(root / "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    areas.change_map_tiles(spark, directory, out)
+    found = {(r.zoom, r.tile_x, r.tile_y, r.geoid10): (r.nc_cats, r.shape) for r in areas.change_map_tiles(spark, directory, out).collect()}
+    labels = {r.geoid10: r.nc_cats for r in jobs.national_labels(spark, directory).collect()}
+    wanted = {}
+    for geoid, rings in _polygons(spark, directory).items():
+        for zoom in (6, 9, 12) if geoid in labels else ():
+            width, shape = 256 * 2 ** zoom, []
+            for ring in rings:
+                points = []
+                for lon, lat in ring.tolist():
+                    lat = math.radians(max(-85.06, min(85.06, lat)))
+                    p = [math.floor(width * (lon + 180) / 360), math.floor(width * (1 - math.asinh(math.tan(lat)) / math.pi) / 2)]
+                    p = [min(max(c, 0), width - 1) for c in p]
+                    points += [p] if points[-1:] != [p] else []
+                shape.append(points)
+            xs, ys = ([p[i] // 256 for r in shape for p in r] for i in (0, 1))
+            wanted |= {(zoom, x, y, geoid): (labels[geoid], shape) for x in range(min(xs), max(xs) + 1) for y in range(min(ys), max(ys) + 1)}
+    assert found == wanted and len(found) > 200
+    zoom, x, y, _ = max(found)
+    tile = areas.read_tile(spark, out, zoom, x, y)
+    assert {r.geoid10 for r in tile.collect()} == {k[3] for k in found if k[:3] == (zoom, x, y)}
+    files = {r[0] for r in tile.select(F.input_file_name()).collect()}
+    assert len(files) == 1 < len(set(spark.read.parquet(out).inputFiles()))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import struct
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +92,8 @@ def wkb_polygon_stats(geometry: pd.Series) -> pd.DataFrame:
     return out.astype({"n_rings": "Int64", "n_points": "Int64", "valid": "bool"})
 
 
+#: Web maps end at this latitude.
+MAP_LATITUDE = 85.06
 BOUNDS = ["west", "south", "east", "north"]
 
 
@@ -104,6 +108,42 @@ def polygon_bounds(geometry: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=BOUNDS, dtype="float64").astype("Float64")
 
 
+def pixel_rings(rings: list[np.ndarray], zoom: int) -> list[np.ndarray]:
+    """The rings in pixels of a web map, 256 x 2^zoom wide and high, without points equal to the one before."""
+    width, found = 256 << zoom, []
+    for xy in rings:
+        lat = np.radians(np.clip(xy[:, 1], -MAP_LATITUDE, MAP_LATITUDE))
+        at = np.stack([width * (xy[:, 0] + 180) / 360, width * (1 - np.arcsinh(np.tan(lat)) / np.pi) / 2], 1)
+        at = np.clip(np.floor(at), 0, width - 1).astype(np.int32)
+        new = np.ones(len(at), bool)
+        new[1:] = (at[1:] != at[:-1]).any(1)
+        found.append(at[new])
+    return found
+
+
+def map_shapes(polygons: DataFrame, zooms: tuple[int, ...]) -> DataFrame:
+    """geoid10, zoom, the least and greatest tile of each valid polygon, and its shape in pixels."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for geoid, blob in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rings = _rings(blob.as_py())
+                if not rings or not _closed(rings):
+                    continue
+                for zoom in zooms:
+                    shape = pixel_rings(rings, zoom)
+                    tiles = np.concatenate(shape) // 256
+                    rows.append((geoid, zoom, *tiles.min(0).tolist(), *tiles.max(0).tolist(), [r.tolist() for r in shape]))
+            columns = zip(*rows) if rows else [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+    types = {"geoid10": pa.string(), **dict.fromkeys(("zoom", "west", "north", "east", "south"), pa.int32()),
+             "shape": pa.list_(pa.list_(pa.list_(pa.int32())))}
+    return polygons.select("geoid10", "geometry").mapInArrow(
+        draw, "geoid10 string, zoom int, west int, north int, east int, south int, shape array<array<array<int>>>")
+
+
 def boundary_geometry_audit(boundaries: DataFrame) -> DataFrame:
     """Ring and point counts of every polygon, and whether it is a valid closed polygon."""
     stats = boundaries.select("GEOID", wkb_polygon_stats("geometry").alias("_g"))

@@ -1,4 +1,4 @@
-"""Where change spreads over whole neighborhoods.
+"""Where change spreads over whole neighborhoods, and tiles to show it on a map.
 
 As in ``plans.jobs``, each function takes a session and the folder of the input tables.
 """
@@ -8,16 +8,18 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tractshift.config import NC_CATS_BR_LABELS
-from tractshift.operators.classify import nc_cats_br
+from tractshift.operators.classify import nc_cats, nc_cats_br
+from tractshift.operators.geometry import boundaries_for_states, map_shapes
 from tractshift.operators.nearby import areas_within, sums_within, tract_points
 from tractshift.operators.ranking import percent_rank_exact
 from tractshift.plans import change as C
-from tractshift.session import materialize
+from tractshift.session import materialize, shared_path
+from tractshift.sinks.writers import read_partitioned
 from tractshift.sources.tables import Tables
 
 
@@ -66,3 +68,43 @@ def low_income_hotspots(spark: SparkSession, tables_dir: str, km: float = 2.0, f
     significant = F.col("p") <= F.lit(-1.0 if least is None else least)
     return scored.select("geoid10", "n_near", "z", F.when(significant & (F.col("z") > 0), "rising")
                          .when(significant & (F.col("z") < 0), "falling").otherwise("none").alias("spot"))
+
+
+TILE_SCHEMA = ("tile_x int, tile_y int, geoid10 string, nc_cats string, shape array<array<array<int>>>, "
+               "zoom int, region string")
+#: Tiles are stored together with the others of their tile at this zoom level.
+REGION_ZOOM = 6
+
+
+def _region(zoom: Column, x: Column, y: Column) -> Column:
+    up = F.pow(F.lit(2.0), F.greatest(zoom - REGION_ZOOM, F.lit(0)))
+    return F.concat_ws("-", *[F.floor(c / up).cast("string") for c in (x, y)])
+
+
+def change_map_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     zooms: tuple[int, ...] = (6, 9, 12)) -> DataFrame:
+    """Write the country's labelled tracts as map tiles, so that a map loads only what it shows.
+
+    A tract is in every tile that the box around its polygon touches, with its whole shape in
+    pixels.  The table is partitioned by zoom and region and sorted by tile; see ``read_tile``.
+    """
+    t = Tables.from_dir(spark, tables_dir)
+    labels = C.row_measured_panel(t, None).select("geoid10", nc_cats().alias("nc_cats"))
+    shapes = map_shapes(boundaries_for_states(t.boundaries, None), zooms).join(labels, "geoid10")
+    tiles = (shapes.withColumn("tile_x", F.explode(F.sequence("west", "east")))
+             .withColumn("tile_y", F.explode(F.sequence("north", "south")))
+             .withColumn("region", _region(F.col("zoom"), F.col("tile_x"), F.col("tile_y"))))
+    place = ["zoom", "region", "tile_x", "tile_y"]
+    out = out_dir.rstrip("/") if out_dir else shared_path(spark, "change_map_tiles")
+    (tiles.select("tile_x", "tile_y", "geoid10", "nc_cats", "shape", "zoom", "region")
+     .repartitionByRange(*place, "geoid10").sortWithinPartitions(*place)
+     .write.mode("overwrite").partitionBy("zoom", "region").parquet(out))
+    return read_partitioned(spark, out, TILE_SCHEMA).select("zoom", "tile_x", "tile_y", "geoid10", "nc_cats", "shape")
+
+
+def read_tile(spark: SparkSession, path: str, zoom: int, x: int, y: int) -> DataFrame:
+    """The tracts of one tile, from the files of its region alone."""
+    rows = read_partitioned(spark, path, TILE_SCHEMA)
+    region = "-".join(str(c >> max(zoom - REGION_ZOOM, 0)) for c in (x, y))
+    return (rows.where((F.col("zoom") == zoom) & (F.col("region") == region) & (F.col("tile_x") == x) & (F.col("tile_y") == y))
+            .select("geoid10", "nc_cats", "shape"))
