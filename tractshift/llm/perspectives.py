@@ -7,12 +7,17 @@ model learns to say.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM, UNNAMED = "system", "unknown"
 
 
+def _plain(column: str, missing: str) -> Column:
+    """A text whose control marks are no longer marks."""
+    return F.replace(F.coalesce(column, F.lit(missing)), F.lit("<|im_"), F.lit("<\\|im_")).alias(column)
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """Render each conversation (conv_id, turn, role, text) once for each speaker.
 
@@ -20,7 +25,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
     in order, each as ``<|im_start|>NAME\\nTEXT<|im_end|>\\n``, where NAME is ``assistant`` for
     the speaker's own, ``system`` for instructions and ``user name=ROLE`` for all others.
     ``masks`` lists the spans (start, length, in characters) of the speaker's own words with
-    their closing mark, the only ones to learn from.
+    their closing mark, the only ones to learn from.  ``<|im_`` inside a text or role is written
+    ``<\\|im_``, so that nobody's words can end a turn or begin another.
 
     A conversation goes on in a new part every ``turns_per_part`` turn numbers, so one of any
     length is rendered whole, but never by one task.  Every part is rendered for everyone who
@@ -31,7 +37,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
     """
     turns = turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"),
-        F.struct("turn", F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("one"))
+        F.struct("turn", _plain("role", UNNAMED), _plain("text", "")).alias("one"))
     # What the parts of a longer conversation share goes to each of them as one more row.
     role = F.col("one.role")
     shared = turns.groupBy("conv_id").agg(

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 
 from tractshift.llm import tokenizer
 
+#: So many words, pieces of words and pairs of tokens are remembered, and only words and pieces of so many characters.
 KEPT = 400_000
+KEPT_LENGTH = 64
 #: A run of white space: how it is tokenized changes as it grows.
 _RUN = regex.compile(r"\s\s")
 _CONTRACTED = {"'re", "'ve", "'ll"}
@@ -31,7 +33,7 @@ _CONTRACTED = {"'re", "'ve", "'ll"}
 class PrefixCounter:
     """Counts for the prefixes of texts under one tokenizer.
 
-    ``KEPT`` bounds the words and pairs remembered, each about 100 bytes.
+    What it remembers of earlier texts is bounded in number and length, so in bytes.
     """
 
     def __init__(self, path: str):
@@ -84,9 +86,8 @@ class PrefixCounter:
     def _piece_steps(self, piece: str) -> bytes:
         known = self._pieces.get(piece)
         if known is None:
-            if len(self._pieces) >= KEPT:
-                self._pieces.clear()
-            known = self._pieces[piece] = _steps(self._piece(piece))
+            known = _steps(self._piece(piece))
+            _remember(self._pieces, piece, known)
         return known
 
     def _with_runs(self, text: str) -> list[int]:
@@ -124,9 +125,8 @@ class PrefixCounter:
     def _word(self, word: str) -> bytes:
         known = self._words.get(word)
         if known is None:
-            if len(self._words) >= KEPT:
-                self._words.clear()
-            known = self._words[word] = self._plain(word)
+            known = self._plain(word)
+            _remember(self._words, word, known)
         return known
 
     def _segment(self, text: str) -> bytes:
@@ -151,6 +151,13 @@ class PrefixCounter:
         return b"".join([*parts, self._segment(text[at:])])
 
 
+def _remember(known: dict[str, bytes], text: str, steps: bytes) -> None:
+    if len(text) <= KEPT_LENGTH:
+        if len(known) >= KEPT:
+            known.clear()
+        known[text] = steps
+
+
 def _steps(counts: list[int]) -> bytes:
     return bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
 
