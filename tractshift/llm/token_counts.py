@@ -25,6 +25,8 @@ from tractshift.llm import tokenizer
 #: So many words, pieces of words and pairs of tokens are remembered, and only words and pieces of so many characters.
 KEPT = 400_000
 KEPT_LENGTH = 64
+#: Beginnings of words of up to so many bytes are shared by many words and remembered, too.
+SHARED = 7
 #: A run of white space: how it is tokenized changes as it grows.
 _RUN = regex.compile(r"\s\s")
 _CONTRACTED = {"'re", "'ve", "'ll"}
@@ -43,6 +45,7 @@ class PrefixCounter:
         self._longest = max(map(len, self._ranks))
         self._special = regex.compile("|".join(map(regex.escape, self.bpe.special)) or r"(?!)")
         self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._begun: dict[bytes, tuple[bytes, int]] = {}
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -61,15 +64,24 @@ class PrefixCounter:
 
         Where a token of the whole word ends, the prefix has the same tokens.
         """
-        ranks, longest, neighbours = self._ranks, self._longest, self._neighbours
+        ranks, longest, neighbours, begun = self._ranks, self._longest, self._neighbours, self._begun
         last, counts, at = [b""] * (len(data) + 1), [0] * (len(data) + 1), 0
         for n, token in enumerate(map(self._tokens.__getitem__, self.bpe.encoding._encode_single_piece(data)), 1):
             whole = at + len(token)
             for end in range(at + 1, whole):
-                for start in [i for i in range(max(0, end - longest), end) if data[i:end] in ranks]:
-                    if not start or neighbours(last[start], data[start:end]):
-                        last[end], counts[end] = data[start:end], counts[start] + 1
+                known = begun.get(data[:end]) if end <= SHARED else None
+                if known:
+                    last[end], counts[end] = known
+                    continue
+                for start in range(max(0, end - longest), end):
+                    own = data[start:end]
+                    if own in ranks and (not start or neighbours(last[start], own)):
+                        last[end], counts[end] = own, counts[start] + 1
                         break
+                if end <= SHARED:
+                    if len(begun) >= KEPT // 4:
+                        begun.clear()
+                    begun[data[:end]] = last[end], counts[end]
             last[whole], counts[whole], at = token, n, whole
         return counts
 
@@ -123,9 +135,10 @@ class PrefixCounter:
         return b"".join([known.get(p) or missing(p) for p in self._split.findall(text)])
 
     def _word(self, word: str) -> bytes:
+        """The steps of a word and the space before it."""
         known = self._words.get(word)
         if known is None:
-            known = self._plain(word)
+            known = self._plain(" " + word)
             _remember(self._words, word, known)
         return known
 
@@ -134,7 +147,7 @@ class PrefixCounter:
             return self._plain(text)
         first, *words = text.split(" ")
         known, missing = self._words, self._word
-        return self._plain(first) + b"".join([known.get(w) or missing(w) for w in map(" ".__add__, words)])
+        return self._plain(first) + b"".join([known.get(w) or missing(w) for w in words])
 
     def steps(self, text: str) -> bytes:
         """For each character, the signed change of the token count when it is added."""
