@@ -23,11 +23,6 @@ def comparable_sql(x: str) -> str:
     return f"nanvl({x}, CAST(NULL AS DOUBLE))"
 
 
-def strict_sum_sql(x: str) -> str:
-    """Aggregate: NULL as soon as one term of the group is NULL."""
-    return f"(CASE WHEN count({x}) = count(1) THEN sum({x}) END)"
-
-
 def steady_sum_sql(x: str) -> str:
     """Aggregate: a sum of doubles with the same bits in whatever order the rows are added.
 
