@@ -4,7 +4,9 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tractshift.operators.alike import nearest_elsewhere
 from tractshift.plans import outlook, robustness
 from tractshift.sources.tables import Tables
 
@@ -59,3 +61,41 @@ def test_displacement_risk_is_the_least_penalized_loss(spark, root):
     wanted = dict(zip(today.index, 1 / (1 + np.exp(-(w[0] + (today[now].to_numpy(float) - mean) / deviation @ w[1:])))))
     found = {r.geoid10: r.risk for r in outlook.displacement_risk(spark, directory).collect()}
     assert found.keys() == wanted.keys() and all(math.isclose(found[k], wanted[k], abs_tol=1e-5) for k in found)
+
+
+def _peers(ids, places, x, k):
+    found = set()
+    for i, name in enumerate(ids):
+        far = np.round(np.sqrt(((x - x[i]) ** 2).sum(1)), 6)
+        near = sorted((d, other) for d, other, place in zip(far, ids, places) if place != places[i])[:k]
+        found |= {(name, rank, other, round(float(d), 5)) for rank, (d, other) in enumerate(near, 1)}
+    return found
+
+
+def test_nearest_elsewhere_matches_all_pairs(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(900, 3)).round(1)
+    x[:300] = x[0]  # a third of all rows are equal
+    ids, places = [f"{i:04d}" for i in range(900)], [f"p{i}" for i in draw.integers(0, 4, 900)]
+    places[:250] = ["p0"] * 250
+    points = spark.createDataFrame(list(zip(ids, places, x.tolist())), "id string, place string, at array<double>")
+    found = {(r.id, r.rank, r.peer, round(r.distance, 5)) for r in nearest_elsewhere(points, 4, block_rows=50).collect()}
+    assert found == _peers(ids, places, x, 4)
+    few = points.where("id < '0002' OR id = '0899'").withColumn("place", F.col("id"))
+    assert nearest_elsewhere(few, 4).count() == 6
+    assert nearest_elsewhere(few.withColumn("place", F.lit("p")), 4).count() == 0
+    assert nearest_elsewhere(points.limit(0), 4).count() == 0
+
+
+def test_peer_tracts_are_the_nearest_of_other_counties(spark, root):
+    directory = str(root / "sf0.01")
+    tracts = outlook.tract_traits(Tables.from_dir(spark, directory)).toPandas()
+    x = tracts[[f"{t}00" for t in outlook.TRAITS]].astype(float)
+    kept = np.isfinite(x).all(axis=1)
+    tracts, x = tracts[kept], x[kept].to_numpy()
+    rows = outlook.peer_tracts(spark, directory).collect()
+    ids = tracts["geoid10"].tolist()
+    wanted = _peers(ids, [i[:5] for i in ids], (x - x.mean(0)) / x.std(0), 5)
+    assert {(r.geoid10, r.peer_rank, r.peer_geoid10, round(r.distance, 5)) for r in rows} == wanted and len(rows) == len(wanted)
+    labels = dict(zip(ids, tracts["nc_cats_br"]))
+    assert all(r.peer_nc_cats_br == labels[r.peer_geoid10] for r in rows)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractshift.config import NC_CATS_BR_LABELS
+from tractshift.operators.alike import nearest_elsewhere
 from tractshift.operators.classify import nc_cats_br
 from tractshift.operators.ranking import percent_rank_exact
 from tractshift.plans import change as C
@@ -60,3 +61,23 @@ def displacement_risk(spark: SparkSession, tables_dir: str, penalty: float = 0.0
         scaled(cases, before, "label"))
     weighted = sum((F.col(trait) * float(w) for trait, w in zip(TRAITS, model.coefficients)), F.lit(float(model.intercept)))
     return scaled(today, now, "geoid10").select("geoid10", (1 / (1 + F.exp(-weighted))).alias("risk"))
+
+
+def peer_tracts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` tracts of other counties that were most like each tract in 2000, and how they changed.
+
+    Distances are over the six traits, each scaled to mean 0 and standard deviation 1.  Tracts
+    without all of them are left out.
+    """
+    before = [f"{trait}00" for trait in TRAITS]
+    tracts = tract_traits(Tables.from_dir(spark, tables_dir)).where(_finite(*before)).select("geoid10", "nc_cats_br", *before)
+    facts = tracts.agg(*[f(c) for c in before for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+    scaled = []
+    for i, c in enumerate(before):
+        mean, deviation, least, most = facts[4 * i:4 * i + 4]
+        scaled.append(F.lit(0.0) if least == most else (F.col(c) - mean) / deviation)
+    points = tracts.select(F.col("geoid10").alias("id"), F.substring("geoid10", 1, 5).alias("place"), F.array(*scaled).alias("at"))
+    became = tracts.select(F.col("geoid10").alias("peer"), F.col("nc_cats_br").alias("peer_nc_cats_br"))
+    return (nearest_elsewhere(points, k).join(became, "peer")
+            .select(F.col("id").alias("geoid10"), F.col("rank").alias("peer_rank"), F.col("peer").alias("peer_geoid10"),
+                    "distance", "peer_nc_cats_br"))
