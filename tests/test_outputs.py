@@ -3,6 +3,7 @@
 import math
 import os
 import shutil
+import struct
 import tempfile
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
+from tractshift.operators.geometry import BOUNDS
 from tractshift.plans import jobs, outputs, streams
 from tractshift.plans import reference_sql as R
-from tractshift.sinks.writers import read_delimited, sink_delimited
+from tractshift.sinks.writers import read_delimited, sink_delimited, sink_geo_table
 
 
 def _fresh():
@@ -62,6 +64,33 @@ def test_gis_export_round_trip(spark, root):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
+def _square(west, south, side=0.01):
+    corners = [(west, south), (west + side, south), (west + side, south + side), (west, south + side), (west, south)]
+    return struct.pack("<BIII10d", 1, 3, 1, 5, *[c for corner in corners for c in corner])
+
+
+def test_map_window_reads_few_row_groups(spark):
+    # Made-up tracts of one state on a grid, in no order, and one without a polygon.
+    places = {f"11{i:09d}": (-80 + i * 37 % 50 / 10, 35 + i // 50 / 10) for i in range(2500)}
+    rows = [(i, _square(*at)) for i, at in places.items()] + [("11999999999", None)]
+    other = [c.split() for c in outputs.GIS_SCHEMA.split(", ") if c.split()[0] not in (*BOUNDS, "geoid10", "crs", "state", "geometry")]
+    tracts = spark.createDataFrame(rows, "geoid10 string, geometry binary").withColumns({c: F.lit(None).cast(t) for c, t in other})
+    out = _fresh() + "/gis"
+    sink_geo_table(tracts, out, group_bytes=20_000)
+    found = outputs.read_map_window(spark, out, -78.05, 37.05, -77.55, 37.55)
+    assert {r.geoid10 for r in found.collect()} == {i for i, (x, y) in places.items() if -78.061 < x < -77.549 and 37.039 < y < 37.551}
+    assert spark.read.parquet(out).count() == 2501
+    groups = [g for f in Path(out).rglob("*.parquet") for g in _boxes_of_row_groups(pq.ParquetFile(f).metadata)]
+    read = [g for g in groups if g["west"][0] <= -77.55 and g["east"][1] >= -78.05 and g["south"][0] <= 37.55 and g["north"][1] >= 37.05]
+    assert len(groups) >= 8 and 1 <= len(read) <= len(groups) / 3
+
+
+def _boxes_of_row_groups(metadata):
+    for i in range(metadata.num_row_groups):
+        columns = [metadata.row_group(i).column(j) for j in range(metadata.num_columns)]
+        yield {c.path_in_schema: (c.statistics.min, c.statistics.max) for c in columns if c.path_in_schema in BOUNDS}
+
+
 def test_upsert_rerun_is_a_no_op(spark, root):
     d = str(root / "odd")
     out = _fresh()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tractshift.operators.reshape import alias_variables, pivot_wide, union_tables
+from tractshift.operators.reshape import alias_variables, arrange_columns, pivot_wide, union_tables
 from tractshift.sinks.writers import read_partitioned, write_partitioned
 from tractshift.sources.tables import scan_csv
 
@@ -38,6 +38,13 @@ def test_union_tables(spark):
     assert [tuple(r) for r in out] == [("11", "x", None), ("11", "x", None), ("24", "y", 5)]
 
 
+def test_arrange_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "a int, b int, c int, d int")
+    out = arrange_columns(df, ["c", "a"], drop=("b",), rename={"c": "key"})
+    assert out.columns == ["key", "a", "d"] and tuple(out.first()) == (3, 1, 4)
+    assert arrange_columns(df, []).columns == df.columns
+
+
 def test_alias_variables(spark):
     long = spark.createDataFrame([("B01003_001",), ("B99999_001",)], "variable string")
     assert [r[0] for r in alias_variables(long, {"totpop": "B01003_001"}).collect()] == ["totpop", None]

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
@@ -108,6 +108,13 @@ def polygon_bounds(geometry: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=BOUNDS, dtype="float64").astype("Float64")
 
 
+def place_order(bits: int = 16) -> Column:
+    """A number that is close for most polygons that are close, by the middle of their ``BOUNDS``: the bits of both axes in turn."""
+    x, y = (f"CAST(({a} + {b} + {width}) / {2 * width} * {(1 << bits) - 1} AS BIGINT)"
+            for a, b, width in (("west", "east", 360), ("south", "north", 180)))
+    return F.expr(" + ".join(f"shiftleft(shiftright({axis}, {i}) & 1L, {2 * i + odd})" for i in range(bits) for odd, axis in enumerate((x, y))))
+
+
 def pixel_rings(rings: list[np.ndarray], zoom: int) -> list[np.ndarray]:
     """The rings in pixels of a web map, 256 x 2^zoom wide and high, without points equal to the one before."""
     width, found = 256 << zoom, []

@@ -26,6 +26,7 @@ from tractshift.operators.measures import (
 from tractshift.operators.panel import exclusion_keys, flag_anomalous_tracts
 from tractshift.operators.ranking import percent_rank_approx
 from tractshift.operators.regional import regional_per_capita as regional_totals
+from tractshift.operators.reshape import union_tables
 from tractshift.plans import change as C
 from tractshift.session import materialize
 from tractshift.sources.extracts import current_cells
@@ -382,7 +383,7 @@ def tracts_without_boundary(spark: SparkSession, tables_dir: str, metros: Iterab
     no_tract = (polygons.join(retained, "geoid10", "left_anti")
                 .join(counties, F.substring(polygons["geoid10"], 1, 5) == counties["_c"], "left_semi")
                 .withColumn("side", F.lit("no_tract")))
-    return no_polygon.unionByName(no_tract)
+    return union_tables(no_polygon, no_tract)
 
 
 def boundary_geometry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,7 +409,7 @@ def extract_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     end = audits.extract_completeness(t.acs, SURVEY_YEAR, list(SURVEY_CODES.values()))
     base = audits.extract_completeness(t.decennial, DECENNIAL_YEAR, list(DECENNIAL_CODES.values()))
-    return end.unionByName(base)
+    return union_tables(end, base)
 
 
 def unmatched_base_tracts(spark: SparkSession, tables_dir: str) -> DataFrame:

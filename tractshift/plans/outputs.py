@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tractshift.config import DECENNIAL_YEAR, SURVEY_YEAR
 from tractshift.functions.codes import utc_instant
 from tractshift.operators.classify import LABEL_COLUMNS
+from tractshift.operators.geometry import BOUNDS
 from tractshift.operators.measures import row_measures
 from tractshift.operators.panel import exclude_tracts, exclusion_keys
+from tractshift.operators.reshape import arrange_columns
 from tractshift.plans import change as C
 from tractshift.plans import jobs
 from tractshift.session import shared_path
@@ -203,20 +205,29 @@ def export_change_delimited(spark: SparkSession, tables_dir: str, out_dir: str |
                             sep: str = ",") -> DataFrame:
     """Write the retained tracts' labels and per capita income as delimited text."""
     out = _out(spark, out_dir, "export_change_delimited")
-    result = jobs.neighborhood_change(spark, tables_dir).select(*EXPORT_COLUMNS)
+    result = C.labels_and_incomes(Tables.from_dir(spark, tables_dir)).select(*EXPORT_COLUMNS)
     sink_delimited(result, out, sep)
     return read_delimited(spark, out, EXPORT_COLUMNS, sep)
 
 
 GIS_SCHEMA = ("geoid10 string, crs string, nc_cats string, nc_cats_br string, catA_pci string, "
               "catB_pci string, catC_pci string, STATEFP string, COUNTYFP string, TRACTCE string, "
-              "NAMELSAD string, ALAND bigint, AWATER bigint, geometry binary, state string")
+              "NAMELSAD string, ALAND bigint, AWATER bigint, geometry binary, west double, south double, "
+              "east double, north double, state string")
 
 
 def tract_change_gis_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the classified tracts with polygons, partitioned by state, for GIS tools."""
     out = _out(spark, out_dir, "tract_change_gis_export")
     sink_geo_table(jobs.attach_geometry(spark, tables_dir), out)
-    back = read_partitioned(spark, out, GIS_SCHEMA)
-    return back.select("geoid10", "state", "crs", *LABEL_COLUMNS, "STATEFP", "COUNTYFP", "TRACTCE",
-                       "NAMELSAD", "ALAND", "AWATER", "geometry")
+    return arrange_columns(read_partitioned(spark, out, GIS_SCHEMA), ["geoid10", "state", "crs"], drop=tuple(BOUNDS))
+
+
+def read_map_window(spark: SparkSession, path: str, west: float, south: float, east: float, north: float) -> DataFrame:
+    """The tracts of a written GIS table whose polygon's box touches a window, in degrees.
+
+    Only row groups with such a box are read.  A window across the 180 degree meridian is two.
+    """
+    rows = read_partitioned(spark, path, GIS_SCHEMA)
+    touches = (F.col("west") <= east) & (F.col("east") >= west) & (F.col("south") <= north) & (F.col("north") >= south)
+    return arrange_columns(rows.where(touches), ["geoid10", "state", "crs"], drop=tuple(BOUNDS))

@@ -18,6 +18,7 @@ from tractshift.config import DEFAULT_METROS
 from tractshift.operators.geography import metro_states
 from tractshift.operators.geometry import attach_geometry, boundaries_for_states
 from tractshift.operators.panel import exclude_tracts, flag_anomalous_tracts
+from tractshift.operators.reshape import union_tables
 from tractshift.plans import change as C
 from tractshift.session import materialize, shared_path
 from tractshift.sinks.files import create_marker, names_in
@@ -68,15 +69,14 @@ def write_release(spark: SparkSession, release_dir: str, dataset: DataFrame, pol
 
 def release_summary(spark: SparkSession, release_dir: str) -> DataFrame:
     """Rows, columns and null values of each artifact of the current release."""
-    number, summary = current_release(spark, release_dir), None
+    number, parts = current_release(spark, release_dir), []
     for artifact in ARTIFACTS:
         rows = read_artifact(spark, release_dir, number, artifact)
         columns = [c for c in rows.columns if c != "state"]
         nulls = F.expr(" + ".join(f"count_if(`{c}` IS NULL)" for c in columns))
-        own = rows.agg(F.count("*").alias("n_rows"), nulls.alias("n_nulls")).select(
-            F.lit(artifact).alias("artifact"), "n_rows", F.lit(len(columns)).alias("n_columns"), "n_nulls")
-        summary = own if summary is None else summary.unionByName(own)
-    return summary
+        parts.append(rows.agg(F.count("*").alias("n_rows"), nulls.alias("n_nulls")).select(
+            F.lit(artifact).alias("artifact"), "n_rows", F.lit(len(columns)).alias("n_columns"), "n_nulls"))
+    return union_tables(*parts)
 
 
 def publish_change_release(spark: SparkSession, tables_dir: str, release_dir: str | None = None,
