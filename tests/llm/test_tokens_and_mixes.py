@@ -169,3 +169,37 @@ def test_long_dialogues_are_whole_for_each_speaker(spark):
             said = [[int(t.split(".")[0]) for t in r.text.split("\nt")[1:]] for r in own]
             assert said == [[*range(256)], [5, *range(256, 512)], [5, *range(512, 768)], [5, 600, *range(768, 1000)]]
             assert sum(r.n_own for r in own) == sum(t[0] == conv and t[2] == who for t in turns)
+
+
+def _fits(rule, host, path, address):
+    if rule.startswith("*"):
+        at = 0
+        for piece in rule.split("*"):
+            at = address.find(piece, at)
+            if at < 0:
+                return False
+            at += len(piece)
+        return True
+    of_host, _, rest = rule.partition("/")
+    return ("." + host).endswith("." + of_host) and path.startswith("/" + rest)
+
+
+def test_many_page_rules_match_a_plain_loop(spark):
+    # Made-up rules and addresses of few words, so that many fit.
+    draw = random.Random(4)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in ("", "x", "9")]
+    pick = lambda n, mark: mark.join(draw.choices(words, k=n))
+    rules = {pick(draw.randint(1, 2), ".") + "/" + draw.choice(["", pick(1, ""), pick(1, "") + "/"]) for _ in range(400)}
+    rules |= {"*" + draw.choice("/.?-") + pick(1, "") + draw.choice(["", "*", "*" + pick(1, ""), "/*"]) for _ in range(200)}
+    verdicts = {rule: draw.choice(["allow", "block"]) for rule in sorted(rules)}
+    urls = [(i, pick(draw.randint(1, 3), "."), "/" + pick(draw.randint(1, 3), draw.choice("/-")), draw.choice(["", "?" + pick(1, "")]))
+            for i in range(500)]
+    pages = spark.createDataFrame([(i, f"http://{h}{p}{q}#c") for i, h, p, q in urls], "page_id long, url string")
+    given = spark.createDataFrame([*verdicts.items(), (None, "block"), ("", "block")], "rule string, verdict string")
+    found = {r.page_id: (r.rule, r.pattern, r.verdict) for r in filter_urls(pages, given).collect()}
+    for i, h, p, q in urls:
+        fitting = [r for r in verdicts if _fits(r, h, p, f".{h}{p}{q}")]
+        site = max((r for r in fitting if r[0] != "*"), key=lambda r: (len(r), r), default=None)
+        pattern = None if site else max((r for r in fitting if r[0] == "*"), key=lambda r: (len(r), r), default=None)
+        assert found[i] == (site, pattern, verdicts.get(site or pattern, "allow")), (h, p, q)
+    assert filter_urls(pages.limit(0), given).count() == 0 and filter_urls(pages, given.limit(0)).where("verdict = 'block'").count() == 0
