@@ -97,7 +97,7 @@ def test_vector_search_against_brute_force(spark):
     odd = [(5000, None), (5100, [0.0] * 16), (5200, [float("nan")] + [1.0] * 15), (5300, [None] + [1.0] * 15), (5400, [1.0])]
     repeated = [rows[101]] * 30  # one row delivered often is one answer
     vectors = spark.createDataFrame(rows + repeated + odd, "vec_id long, embedding array<float>")
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), part_rows=400, block_rows=200).collect()
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), part_rows=400, block_rows=200, query_rows=7).collect()
     hits, exact = 0, x.astype(float)
     for query in range(0, 3000, 100):
         own = sorted((r for r in found if r.query_id == query), key=lambda r: r["rank"])
@@ -111,6 +111,15 @@ def test_vector_search_against_brute_force(spark):
     assert nearest_neighbours(vectors.where("vec_id > 4999"), vectors).count() in (0, 1)
 
 
+def test_few_vectors_are_all_answers(spark):
+    x = np.random.default_rng(8).normal(size=(15, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(vectors, vectors).count() == 150
+    few = vectors.where("vec_id < 4")
+    assert sorted((r.query_id, r.vec_id) for r in nearest_neighbours(few, few).collect()) == [(a, b) for a in range(4) for b in range(4) if a != b]
+    assert nearest_neighbours(vectors.limit(0), vectors).count() == nearest_neighbours(vectors, vectors.limit(0)).count() == 0
+
+
 def test_fingerprints(spark):
     random.seed(6)
     words = [f"w{i}" for i in range(4000)]

@@ -110,7 +110,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda c: c != 0), F.lit(False))
 
 
-def fit_router(vectors: DataFrame, parts: int, sample: int = 8192, degree: int = 10) -> Router:
+def fit_router(vectors: DataFrame, parts: int, sample: int = 16384, degree: int = 10) -> Router:
     """Learn the partition from at most ``sample`` vectors, chosen by a hash of vec_id."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toPandas()
     x = np.array(rows["embedding"].tolist(), float)
@@ -148,15 +148,16 @@ def nearest(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, ids: np.ndar
     return found
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, mass: float = 0.97,
-                       part_rows: int = 4096, block_rows: int = 16384) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, mass: float = 0.95,
+                       part_rows: int = 4096, block_rows: int = 16384, query_rows: int = 65536) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries`` (vec_id, embedding).
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in double
     precision; ties go to the smaller vec_id, and a query's own id is no answer.  A query
-    goes to its likeliest parts until they hold ``mass`` of the probability.  There is a
-    part for each ``part_rows`` rows, 256 at most; a part with more than ``block_rows``
-    rows is searched in several blocks.
+    goes to its likeliest parts until they hold ``mass`` of the probability and enough rows
+    for an answer.  There is a part for each ``part_rows`` rows, from 2 to 256; a part with
+    more than ``block_rows`` rows is searched in several blocks, and no more than about
+    ``query_rows`` queries meet a block at once.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor
     does one of another length than most.  Repeated rows are one.  No usable vectors give
@@ -171,29 +172,38 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, mass
     if sizes is None:
         return empty
     same = F.size("embedding") == sizes["size"]
-    parts = 1 << max(0, min(8, int(np.log2(max(1, sizes["count"] / part_rows)))))
-    router = fit_router(clean(vectors).where(same), parts) if parts > 1 else None
+    parts = 1 << max(1, min(8, int(np.log2(max(1, sizes["count"] / part_rows)))))
+    router = fit_router(clean(vectors).where(same), parts)
 
-    def routed(batches: Iterator[pa.RecordBatch], wanted: float) -> Iterator[pa.RecordBatch]:
+    def routed(batches: Iterator[pa.RecordBatch], wanted: float, held: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Each vector once for its likeliest part and for those after it, until they have ``wanted`` of the probability and enough of ``held``."""
         for batch in batches:
             x = batch.column(1).flatten().to_numpy().reshape(len(batch), -1)
-            given = router.route(x) if router else np.ones((len(x), 1))
+            given = router.route(x)
             order = np.argsort(-given, 1, kind="stable")
             before = np.cumsum(np.take_along_axis(given, order, 1), 1) - np.take_along_axis(given, order, 1)
-            row, place = np.nonzero((before < wanted) | (np.arange(given.shape[1]) == 0))
+            rows_before = np.cumsum(held[order], 1) - held[order]
+            row, place = np.nonzero((before < wanted) | (rows_before < min(enough, held.sum())) | (np.arange(parts) == 0))
             at = pa.array(row)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(order[row, place])],
                                              ["vec_id", "embedding", "part"])
 
     fields = "vec_id long, embedding array<double>, part long"
-    placed = materialize(clean(vectors).where(same).mapInArrow(lambda b: routed(b, 0.0), fields), "placed")
-    # A hundredth of the rows of a part, or a common vector, may be anything: both sides are dealt into blocks.
-    counts = placed.groupBy("part").count().select(F.col("part"), F.ceil(F.col("count") / block_rows).alias("blocks"))
-    counts = F.broadcast(counts)  # one row for each part
+    enough = 2 * (k + 1)  # the numbers of different ids are estimates
+    none = np.zeros(parts, int)
+    placed = materialize(clean(vectors).where(same).mapInArrow(lambda b: routed(b, 0.0, none), fields), "placed")
+    counted = placed.groupBy("part").agg(F.count("*"), F.approx_count_distinct("vec_id")).collect()  # one row for each part
+    ids_held = none.copy()
+    for part, _, ids in counted:
+        ids_held[part] = ids
+    counts = F.broadcast(vectors.sparkSession.createDataFrame([(p, -(-n // block_rows)) for p, n, _ in counted], "part long, blocks long"))
+    # A hundredth of the rows of a part, or a common vector, may be anything: both sides are dealt out, by hashes of their ids.
+    groups = max(1, -(-queries.count() // query_rows))
     held = (placed.join(counts, "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-            .select("part", "block", "vec_id", "embedding"))
-    asked = (clean(queries).where(same).mapInArrow(lambda b: routed(b, mass), fields).join(counts, "part")
-             .select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "vec_id", "embedding"))
+            .select("part", "block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "vec_id", "embedding"))
+    asked = (clean(queries).where(same).mapInArrow(lambda b: routed(b, mass, ids_held), fields).join(counts, "part")
+             .select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+                     F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(groups)).cast("int").alias("group"), "vec_id", "embedding"))
 
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> np.ndarray:
@@ -207,7 +217,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, mass
         return pa.table({"query_id": np.repeat(own, [len(ids) for ids, _ in found]),
                          "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([s for _, s in found])})
 
-    found = asked.groupBy("part", "block").cogroup(held.groupBy("part", "block")).applyInArrow(search, RESULT)
+    found = asked.groupBy("part", "block", "group").cogroup(held.groupBy("part", "block", "group")).applyInArrow(search, RESULT)
     best = F.slice(F.array_sort(F.collect_set(F.struct("score", "vec_id"))), 1, k)  # k for each part and block
     return (found.groupBy("query_id").agg(best.alias("best"))
             .select("query_id", F.posexplode("best").alias("place", "one"))
