@@ -23,10 +23,10 @@ RESULT = "query_id long, vec_id long, score double"
 def near_graph(x: np.ndarray, degree: int) -> np.ndarray:
     """The ``degree`` nearest other rows of each row."""
     squares, found = (x * x).sum(1), []
-    for at in range(0, len(x), 1024):
-        far = squares[None, :] - 2 * x[at:at + 1024] @ x.T
+    for at in range(0, len(x), 256):
+        far = squares[None, :] - 2 * x[at:at + 256] @ x.T
         far[np.arange(len(far)), np.arange(at, at + len(far))] = np.inf
-        found.append(np.argpartition(far, degree - 1, 1)[:, :degree])
+        found.append(np.argpartition(far, degree - 1, 1)[:, :degree].copy())  # not a view that keeps the whole block
     return np.concatenate(found)
 
 
