@@ -65,7 +65,7 @@ def index_rules(rules: DataFrame, addresses: DataFrame, shelves: int) -> DataFra
     """One row: ``shelves`` lists of rules, each rule filed by its word that is rarest in ``addresses``."""
     words = rules.select("rule", F.explode(rule_words(F.col("rule"))).alias("word"))
     used = (addresses.select(F.explode(_words(F.col("address"))).alias("word"))
-            .join(words.select("word").distinct(), "word", "left_semi").groupBy("word").count())
+            .join(F.broadcast(words.select("word").distinct()), "word", "left_semi").groupBy("word").count())
     rarest = (words.join(used, "word", "left").groupBy("rule")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word"))["word"].alias("word")))
     filed = (rules.join(rarest, "rule", "left").withColumn("word", F.coalesce("word", F.lit("")))
