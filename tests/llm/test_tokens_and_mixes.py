@@ -171,6 +171,16 @@ def test_long_dialogues_are_whole_for_each_speaker(spark):
             assert sum(r.n_own for r in own) == sum(t[0] == conv and t[2] == who for t in turns)
 
 
+def test_parts_repeat_only_the_first_and_latest_instruction(spark):
+    # Made-up turns: every second one is an instruction.
+    turns = [(1, i, "system" if i % 2 == 0 else "ann", f"t{i}.") for i in range(40)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_per_part=4).collect()
+    told = {r.part: [f"t{i}." for i in range(40) if f"\nt{i}.<" in r.text] for r in rows}
+    own = {part: [f"t{i}." for i in range(4 * part, 4 * part + 4)] for part in range(10)}
+    assert told == {part: (["t0.", f"t{4 * part - 2}."] if part else []) + own[part] for part in range(10)}
+    assert all(r.n_own == 2 and r.speaker == "ann" for r in rows) and len(rows) == 10
+
+
 def _fits(rule, host, path, address):
     if rule.startswith("*"):
         at = 0

@@ -7,7 +7,7 @@ model learns to say.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM, UNNAMED = "system", "unknown"
@@ -30,8 +30,9 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
 
     A conversation goes on in a new part every ``turns_per_part`` turn numbers, so one of any
     length is rendered whole, but never by one task.  Every part is rendered for everyone who
-    speaks anywhere in the conversation, and begins with the instructions of the parts before
-    it, which ``n_turns`` counts too.  A null turn number comes first, in part 0; a null role is
+    speaks anywhere in the conversation.  It begins with the first and the latest instruction
+    of the parts before it, which ``n_turns`` counts too; each instruction is in its own part in
+    any case, and a dialogue full of them doesn't grow with its square.  A null turn number comes first, in part 0; a null role is
     the speaker ``unknown``; a null text is an empty turn.  Turns delivered twice count once.
     Instructions alone give no row.
     """
@@ -40,12 +41,15 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 256) -> DataFram
         F.struct("turn", _plain("role", UNNAMED), _plain("text", "")).alias("one"))
     # What the parts of a longer conversation share goes to each of them as one more row.
     role = F.col("one.role")
-    shared = turns.groupBy("conv_id").agg(
-        F.collect_set("part").alias("parts"), F.collect_set(F.when(role != SYSTEM, role)).alias("speakers"),
-        F.collect_set(F.when(role == SYSTEM, F.struct("part", "one"))).alias("told"))
-    shared = shared.where(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "speakers", "told")
-    earlier = F.transform(F.filter("told", lambda one: one["part"] < F.col("part")), lambda one: one["one"])
-    shared = shared.select("conv_id", "part", "speakers", earlier.alias("told"))
+    told = F.when(role == SYSTEM, F.col("one"))
+    by_part = turns.groupBy("conv_id", "part").agg(
+        F.collect_set(F.when(role != SYSTEM, role)).alias("roles"), F.min(told).alias("first"), F.max(told).alias("last"))
+    whole = Window.partitionBy("conv_id")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shared = by_part.select(
+        "conv_id", "part", F.count("*").over(whole).alias("n_parts"), F.collect_set("roles").over(whole).alias("roles"),
+        F.array_distinct(F.array_compact(F.array(F.min("first").over(before), F.max("last").over(before)))).alias("told"))
+    shared = shared.where("n_parts > 1").select("conv_id", "part", F.array_distinct(F.flatten("roles")).alias("speakers"), "told")
     parts = turns.unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part").agg(
         F.collect_set("one").alias("own"), F.first("speakers", ignorenulls=True).alias("speakers"),
         F.first("told", ignorenulls=True).alias("told"))
