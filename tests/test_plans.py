@@ -1,7 +1,11 @@
 """Checks on physical plans: pushdown, no Python in the analysis, no global window."""
 
+import tempfile
+
 from tractshift.operators.ranking import percent_rank_exact
-from tractshift.plans import jobs
+from tractshift.plans import change, jobs, streams
+from tractshift.session import materialize
+from tractshift.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -48,3 +52,17 @@ def test_estimated_rank_shuffles_no_rows(spark):
     final = _plan(ranked).split("Initial Plan")[0]
     shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("hashpartitioning(_k" in line for line in shuffles)
+
+
+def _broadcast_joins(df) -> list[str]:
+    df.collect()
+    return [line for line in _plan(df).split("Initial Plan")[0].splitlines() if "BroadcastHashJoin" in line]
+
+
+
+def test_stored_panel_is_not_joined_by_broadcast(spark, root):
+    directory = str(root / "sf0.001")
+    t = Tables.from_dir(spark, directory)
+    _, touched = streams._touched_tables(spark, directory, tempfile.mkdtemp(prefix="run-", dir="/tmp"), t.acs, "acs_estimates")
+    panel = t.acs.selectExpr("GEOID AS geoid10").distinct()
+    assert not _broadcast_joins(panel.join(touched, "geoid10", "left_anti"))
