@@ -66,3 +66,9 @@ def test_stored_panel_is_not_joined_by_broadcast(spark, root):
     _, touched = streams._touched_tables(spark, directory, tempfile.mkdtemp(prefix="run-", dir="/tmp"), t.acs, "acs_estimates")
     panel = t.acs.selectExpr("GEOID AS geoid10").distinct()
     assert not _broadcast_joins(panel.join(touched, "geoid10", "left_anti"))
+
+
+def test_reallocation_counts_sources_without_holding_them(spark, root):
+    moved = jobs.reallocate_variable(spark, str(root / "sf0.001"))
+    keys = [line.split("keys=[")[1].split("]")[0] for line in _plan(moved).splitlines() if "keys=[" in line]
+    assert keys and not any("trtid10" in k and "GEOID" in k for k in keys)
