@@ -1,8 +1,11 @@
 """The WKB polygon audit on hand-made polygons (all made up for the test)."""
 
+import math
 import struct
 
-from tractshift.operators.geometry import boundary_geometry_audit
+import pyarrow as pa
+
+from tractshift.operators.geometry import POINTS_AT_ONCE, boundary_geometry_audit, draw_shapes
 
 
 def _polygon(rings, order="<", gtype=3):
@@ -35,3 +38,13 @@ def test_audit(spark):
                                      "NAMELSAD string, ALAND bigint, AWATER bigint, year int, geometry binary")
     got = {r["GEOID"]: (r["n_rings"], r["n_points"], r["valid"]) for r in boundary_geometry_audit(df).collect()}
     assert got == {k: v[1:] for k, v in cases.items()}
+
+
+def test_large_shapes_leave_in_small_batches():
+    circle = [(math.cos(i * math.pi / 2000), math.sin(i * math.pi / 2000)) for i in range(4000)]
+    ids = [f"t{i}" for i in range(200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array([_polygon([circle + circle[:1]])] * 200)], ["geoid10", "geometry"])
+    found = list(draw_shapes(iter([batch]), (12,)))
+    points = [sum(len(ring) for shape in b.column("shape") for ring in shape) for b in found]
+    assert max(points) < POINTS_AT_ONCE + 4001 and sum(points) > 2 * POINTS_AT_ONCE
+    assert [x for b in found for x in b.column("geoid10").to_pylist()] == ids

@@ -128,27 +128,50 @@ def pixel_rings(rings: list[np.ndarray], zoom: int) -> list[np.ndarray]:
     return found
 
 
+#: Shapes leave a Python worker as soon as they have so many points together.
+POINTS_AT_ONCE = 1 << 18
+_SHAPE_TYPES = {"geoid10": pa.string(), **dict.fromkeys(("zoom", "west", "north", "east", "south"), pa.int32())}
+
+
+def _lists(lengths: list[int] | np.ndarray, values: pa.Array) -> pa.Array:
+    """``values`` cut into lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+
+
+def _shape_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of plain values and a shape, an array of points for each ring."""
+    *plain, shapes = zip(*rows) if rows else [()] * (len(_SHAPE_TYPES) + 1)
+    rings = [ring for shape in shapes for ring in shape]
+    points = np.concatenate([np.empty((0, 2), np.int32), *rings])
+    pairs = pa.FixedSizeListArray.from_arrays(pa.array(points.ravel()), 2).cast(pa.list_(pa.int32()))
+    shape = _lists([len(x) for x in shapes], _lists([len(x) for x in rings], pairs))
+    return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(plain, _SHAPE_TYPES.values())), shape], [*_SHAPE_TYPES, "shape"])
+
+
+def draw_shapes(batches: Iterator[pa.RecordBatch], zooms: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """``map_shapes`` of batches of ids and polygons, holding a bounded number of points however large the polygons are."""
+    for batch in batches:
+        rows, n_points = [], 0
+        for geoid, blob in zip(*batch.columns):
+            rings = _rings(blob.as_py())
+            if not rings or not _closed(rings):
+                continue
+            for zoom in zooms:
+                shape = pixel_rings(rings, zoom)
+                tiles = np.concatenate(shape) // 256
+                rows.append((geoid.as_py(), zoom, *tiles.min(0).tolist(), *tiles.max(0).tolist(), shape))
+                n_points += len(tiles)
+                if n_points >= POINTS_AT_ONCE:
+                    yield _shape_batch(rows)
+                    rows, n_points = [], 0
+        yield _shape_batch(rows)
+
+
 def map_shapes(polygons: DataFrame, zooms: tuple[int, ...]) -> DataFrame:
     """geoid10, zoom, the least and greatest tile of each valid polygon, and its shape in pixels."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for geoid, blob in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rings = _rings(blob.as_py())
-                if not rings or not _closed(rings):
-                    continue
-                for zoom in zooms:
-                    shape = pixel_rings(rings, zoom)
-                    tiles = np.concatenate(shape) // 256
-                    rows.append((geoid, zoom, *tiles.min(0).tolist(), *tiles.max(0).tolist(), [r.tolist() for r in shape]))
-            columns = zip(*rows) if rows else [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
-
-    types = {"geoid10": pa.string(), **dict.fromkeys(("zoom", "west", "north", "east", "south"), pa.int32()),
-             "shape": pa.list_(pa.list_(pa.list_(pa.int32())))}
     return polygons.select("geoid10", "geometry").mapInArrow(
-        draw, "geoid10 string, zoom int, west int, north int, east int, south int, shape array<array<array<int>>>")
+        lambda batches: draw_shapes(batches, zooms),
+        "geoid10 string, zoom int, west int, north int, east int, south int, shape array<array<array<int>>>")
 
 
 def boundary_geometry_audit(boundaries: DataFrame) -> DataFrame:
