@@ -59,6 +59,13 @@ def _broadcast_joins(df) -> list[str]:
     return [line for line in _plan(df).split("Initial Plan")[0].splitlines() if "BroadcastHashJoin" in line]
 
 
+def test_touched_tracts_and_crosswalk_are_not_broadcast(spark, root):
+    t = Tables.from_dir(spark, str(root / "sf0.001"))
+    assert not _broadcast_joins(change.touched_tracts(t, t.acs, t.decennial))
+    joins = _broadcast_joins(change.panel_for_tracts(t, materialize(t.acs.selectExpr("GEOID AS geoid10").distinct(), "touched")))
+    # Only the lists of counties and of excluded tracts are.
+    assert joins and all("[state#" in line or "LeftAnti" in line for line in joins)
+
 
 def test_stored_panel_is_not_joined_by_broadcast(spark, root):
     directory = str(root / "sf0.001")
