@@ -176,9 +176,10 @@ def parities(shingles: np.ndarray, bits: int) -> np.ndarray:
     """For each of ``bits`` classes of hashes, a power of two, whether an odd number of ``shingles`` is in it.
 
     Shingles that two sets share cancel out, so the sets differ in at least as many
-    elements as these bits do.
+    elements as these bits do.  The classes go by the upper half of a hash: hashes that are
+    near one another by their lower bits would share a few classes and cancel out.
     """
-    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    odd = np.bincount(((shingles >> np.uint64(32)) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool))
 
 
