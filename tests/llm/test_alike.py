@@ -59,6 +59,34 @@ def test_no_documents_and_no_alike_documents(spark):
     assert shingle_join.shingle_components(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_keep_their_groups(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join(words[:59])
+    rows = [(4, text), (4, text), (2, near), (7, "other words"), (7, None), (None, "no id"), (None, None)]
+    found = shingle_join.shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [
+        (4, 56, 2), (4, 56, 2), (2, 55, 2), (7, 1, 7), (7, 0, 7), (None, 1, None), (None, 0, None)]))
+
+
+def test_only_keys_with_others_to_meet_are_compared_again(spark):
+    random.seed(9)
+    groups = {s: sorted(random.sample(range(1000), random.choice([1, 2, 2, 3, 9]))) for s in range(400)}
+    rows = [(s, k) for s, keys in groups.items() for k in keys for _ in range(random.choice([1, 2]))]
+    signed = spark.createDataFrame(rows, "signature long, key long")
+    paired = {(s, k, keys[0]) for s, keys in groups.items() for k in keys[1:]}
+    needed = {(s, k) for s, keys in groups.items() if len(keys) > 2 for k in keys[1:]}
+    for rows_held in (10_000, 3):  # groups end within a batch, or go on in others
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_held)
+        try:
+            found = shingle_join._with_pivots(signed, 1).collect()
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        later = {(r.signature, r.key) for r in found if r.later}
+        assert {(r.signature, r.key, r.pivot) for r in found} - {(s, k, k) for s, k in later} == paired
+        assert needed <= later
+        assert rows_held == 3 or len(later) < len(needed) + 20
+
+
 def test_alike_sets_share_a_signature():
     random.seed(4)
     for size in [*range(1, 40), 63, 64, 127, 128, 200, 900]:

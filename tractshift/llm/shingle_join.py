@@ -113,20 +113,22 @@ def _pairs(signed: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
 
 
 def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
-    """Pair the keys of each signature (signature, weight, key, root) with its first ``pivots`` keys.
-
-    Those of most weight are first.  Keys of one root are not paired, nor are those that
-    their sizes and ``coarse`` sketches, where given, tell apart.  Works on the sorted stream of a
-    partition, holds no signature's keys together and passes pairs on as they grow in number.
-    ``later`` marks keys beyond the first ``pivots``, which are returned in any case, beside
-    themselves if they have no other pair.
+    """Pair the keys of each signature (signature, key) with its first ``pivots`` keys.
+
+    Where weight, root, size and ``coarse`` sketch are given as well, those of most weight are
+    first, and keys of one root are not paired, nor are those that sizes and sketches tell apart.
+    Works on the sorted stream of a partition, holds no signature's keys together and passes
+    pairs on as they grow in number.  ``later`` marks keys beyond the first ``pivots``, which are
+    returned in any case, beside themselves if they have no other pair.  One that is alone
+    there has nothing left to be compared with and is mostly not marked.
     """
 
     sketched = "coarse" in signed.columns
+    order = ["signature", F.desc("weight"), "key"] if sketched else ["signature", "key"]
     names = ["signature", "key", "pivot", "later"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 4 if sketched else 3), np.int64)  # the last signature's first keys
+        held = np.empty((0, 4 if sketched else 2), np.int64)  # the last signature's first keys
         held_sketches = np.empty((0, COARSE_BYTES // 8), np.uint64)
         for batch in batches:
             rows = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns[:held.shape[1]]])])
@@ -142,28 +144,33 @@ def _with_pivots(signed: DataFrame, pivots: int) -> DataFrame:
             first[1:] = rows[1:, 0] != rows[:-1, 0]
             start = np.flatnonzero(first)[np.cumsum(first) - 1]
             place = np.arange(len(rows)) - start
-            alone, found, waiting = new & (place >= pivots), [], 0
+            # The batches before and after may hold more of the first and of the last signature.
+            some = (place > pivots) | (start < len(held))
+            some[:-1] |= ~first[1:]
+            some[-1] = True
+            later = (place >= pivots) & some
+            alone, found, waiting = new & later, [], 0
             for pivot in range(min(pivots, int(place.max()))):
                 at = np.flatnonzero((place > pivot) & new)
                 of = start[at] + pivot
-                at, of = (x[rows[at, 2] != rows[of, 2]] for x in (at, of))
                 if sketched:
+                    at, of = (x[rows[at, 2] != rows[of, 2]] for x in (at, of))
                     differ = np.bitwise_count(sketches[at] ^ sketches[of]).sum(1, dtype=np.int64)
                     at, of = (x[_may_be_alike(differ, rows[at, 3] + rows[of, 3])] for x in (at, of))
                 alone[at] = False
                 found.append((at, of))
                 waiting += len(at)
                 if waiting >= PAIRS_HELD:
-                    yield _paired(rows, place >= pivots, found, names)
+                    yield _paired(rows, later, found, names)
                     found, waiting = [], 0
             found.append((np.flatnonzero(alone),) * 2)
-            yield _paired(rows, place >= pivots, found, names)
+            yield _paired(rows, later, found, names)
             held = rows[start[-1]:start[-1] + pivots]
             if sketched:
                 held_sketches = sketches[start[-1]:start[-1] + pivots]
 
-    return (signed.repartition("signature").sortWithinPartitions("signature", F.desc("weight"), "key")
-            .select("signature", "key", "root", *(["size", "coarse"] if sketched else []))
+    return (signed.repartition("signature").sortWithinPartitions(*order)
+            .select("signature", "key", *(["root", "size", "coarse"] if sketched else []))
             .mapInArrow(pair, "signature long, key long, pivot long, later boolean"))
 
 
@@ -255,7 +262,6 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     facts = materialize(docs.mapInArrow(_described, "doc_id long, n_shingles long, key long, key2 long"), "sets")
     classes = (facts.where("n_shingles > 0").groupBy("key", "key2").agg(F.min("doc_id").alias("class")))
     signed = docs.select("text").mapInArrow(_signed, "signature long, key long")
-    signed = signed.withColumns({"root": F.col("key"), "weight": F.lit(0)})
     pivots, *more = PIVOTS
     shared = materialize(_with_pivots(signed, pivots), "shared")
 
@@ -282,8 +288,8 @@ def shingle_components(docs: DataFrame) -> DataFrame:
             roots = materialize(found.union(found.select("root", "root")).distinct().toDF("doc_id", "root"), "roots")
 
         # Keys that share a signature, but aren't in one group and haven't been compared.
-        rest = (shared.where("later").select("signature", "key").distinct().join(members, "key").join(roots, "doc_id", "left")
-                .select("signature", "key", F.coalesce("root", "doc_id").alias("root")))
+        rooted = members.join(roots, "doc_id", "left").select("key", F.coalesce("root", "doc_id").alias("root"))
+        rest = shared.where("later").select("signature", "key").distinct().join(rooted, "key")
         apart = rest.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         rest = materialize(rest.join(apart, "signature", "left_semi"), "rest")
         if rest.isEmpty():
