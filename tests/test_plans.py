@@ -2,6 +2,7 @@
 
 import tempfile
 
+from tractshift.operators import audits
 from tractshift.operators.ranking import percent_rank_exact
 from tractshift.plans import change, jobs, streams
 from tractshift.session import materialize
@@ -31,6 +32,21 @@ def test_rank_never_uses_one_partition(spark):
     assert "Window" in plan
 
 
+def test_repeated_cells_are_found_with_one_shuffle_of_the_extracts(spark, root, monkeypatch):
+    plans = []
+
+    def planned(df, name):
+        plans.append(_plan(df))
+        return materialize(df, name)
+
+    monkeypatch.setattr(audits, "materialize", planned)
+    rest = _plan(jobs.duplicate_cell_conflicts(spark, str(root / "sf0.001")))
+    assert [p.count("acs_estimates.parquet") for p in plans] == [1, 0]
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    # All other rows are dropped before anything is shuffled again.
+    assert "BroadcastHashJoin" in rest and "SortMergeJoin" not in rest
+
+
 def test_movers_take_the_top_k_before_the_shuffle(spark, root):
     df = jobs.metro_rank_movers(spark, str(root / "sf0.001"), k=3)
     df.collect()
